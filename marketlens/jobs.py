@@ -9,8 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import approx, customers, fulfilment, geography, payments, products, rfm, sales, summary
+import uuid
+
+from marketlens.plans import (
+    approx,
+    customers,
+    fulfilment,
+    geography,
+    maintenance,
+    payments,
+    products,
+    quality,
+    rfm,
+    sales,
+    summary,
+)
+from marketlens.sources import loading, publish
 from marketlens.sources.files import read_tables
+from marketlens.sources.storage import new_work_dir
 
 
 
@@ -317,3 +333,55 @@ def approx_delivery_days_quantiles(spark: SparkSession, source: str) -> DataFram
 def approx_heavy_hitter_products(spark: SparkSession, source: str) -> DataFrame:
     """Products holding at least ``share`` of all item lines, with their line counts."""
     return approx.approx_heavy_hitter_products(read_tables(spark, source))
+
+
+def validate_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Failing-row counts of the seventeen data-quality checks over the raw tables."""
+    return quality.validate_tables(read_tables(spark, source))
+
+
+def quarantine_invalid_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Split orders into clean and quarantined tables (written to a fresh work folder); returns the quarantine."""
+    work = new_work_dir(spark, "quarantine")
+    return quality.quarantine_invalid_orders(read_tables(spark, source), f"{work}/clean_orders", f"{work}/quarantine")
+
+
+def ingest_raw_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Load the eight raw extracts as typed tables into a fresh warehouse folder; rows per table."""
+    return loading.ingest_raw_tables(spark, source, new_work_dir(spark, "warehouse"))
+
+
+def register_sql_views(spark: SparkSession, source: str) -> DataFrame:
+    """Register the eight datasets as SQL views and count each through SQL."""
+    return loading.register_sql_views(spark, read_tables(spark, source))
+
+
+def load_tables_jdbc(spark: SparkSession, source: str) -> DataFrame:
+    """Load the eight datasets into an in-process database over JDBC; rows read back per table."""
+    url = loading.in_process_database_url(f"marketlens_{uuid.uuid4().hex[:12]}")
+    return loading.load_tables_jdbc(spark, read_tables(spark, source), url, loading.DERBY_PROPERTIES)
+
+
+def read_tables_jdbc(spark: SparkSession, source: str) -> DataFrame:
+    """Load store_orders into an in-process database, then scan it back in parallel ranges."""
+    url = loading.in_process_database_url(f"marketlens_{uuid.uuid4().hex[:12]}")
+    tables = read_tables(spark, source)
+    loading.write_jdbc_table(tables.store_orders, url, "store_orders", loading.DERBY_PROPERTIES)
+    return loading.read_tables_jdbc(spark, url, properties=loading.DERBY_PROPERTIES)
+
+
+def publish_dashboard_datasets(spark: SparkSession, source: str) -> DataFrame:
+    """Materialise the fourteen dashboard result sets into a fresh folder; rows per dataset."""
+    return publish.publish_dashboard_datasets(spark, read_tables(spark, source), new_work_dir(spark, "dashboard"))
+
+
+def build_person_dimension(spark: SparkSession, source: str) -> DataFrame:
+    """Write the person dimension to a fresh folder and return it."""
+    target = new_work_dir(spark, "person-dimension")
+    return maintenance.build_person_dimension(spark, read_tables(spark, source), target)
+
+
+def upsert_review_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the reviews twice into a fresh review table; the second merge changes nothing."""
+    table = new_work_dir(spark, "reviews")
+    return maintenance.upsert_review_snapshot(spark, read_tables(spark, source), table)
