@@ -180,10 +180,3 @@ FROM (SELECT *, row_number() OVER (
       FROM order_reviews)
 WHERE rn = 1
 """
-
-MONTHLY_SALES_INCREMENTAL_MERGE_SQL = """
-SELECT date_trunc('month', o.order_purchase_timestamp) AS month,
-       CAST(sum(p.payment_value) AS DECIMAL(22,2)) AS total_sales
-FROM order_payments p JOIN store_orders o ON p.order_id = o.order_id
-GROUP BY 1
-"""
