@@ -16,6 +16,7 @@ from marketlens.plans import (
     customers,
     fulfilment,
     geography,
+    learning,
     maintenance,
     payments,
     products,
@@ -385,3 +386,18 @@ def upsert_review_snapshot(spark: SparkSession, source: str) -> DataFrame:
     """Merge the reviews twice into a fresh review table; the second merge changes nothing."""
     table = new_work_dir(spark, "reviews")
     return maintenance.upsert_review_snapshot(spark, read_tables(spark, source), table)
+
+
+def customer_rfm_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """K-means clusters of persons by recency, frequency and spend."""
+    return learning.customer_rfm_clusters(read_tables(spark, source))
+
+
+def late_delivery_classifier(spark: SparkSession, source: str) -> DataFrame:
+    """Late-arrival probability of recent delivered orders from a model trained on earlier ones."""
+    return learning.late_delivery_classifier(read_tables(spark, source))
+
+
+def monthly_sales_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly payment totals with a linear-trend forecast of the next three months."""
+    return learning.monthly_sales_forecast(read_tables(spark, source))
