@@ -34,7 +34,10 @@ def round_share_half_up(part: Column, whole: Column, unit: int = 1) -> Column:
     """
     a = (part * unit).cast("decimal(38,0)")
     b = (whole * unit).cast("decimal(38,0)")
-    hundredths = F.floor((a * 200 + b) / (b * 2))
+    numerator = a * 200 + b
+    denominator = b * 2
+    # Exact integer quotient: subtract the remainder first, so the division has no fraction to round.
+    hundredths = (numerator - F.pmod(numerator, denominator)) / denominator
     return F.when(b != 0, (hundredths.cast("decimal(20,0)") / 100).cast("decimal(5,2)"))
 
 
