@@ -56,7 +56,6 @@ def approx_heavy_hitter_products(t: Tables, share: float = 0.01) -> DataFrame:
     the hottest product reaches the shuffle as one row per task; the counts are exact,
     which is within any approximation bound.
     """
-    lines = t.order_items.select("product_id")
-    total = lines.agg(F.count(F.lit(1)).alias("n")).scalar()
-    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
+    per_product = t.order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
+    total = per_product.agg(F.sum("approx_lines")).scalar()
     return per_product.where(F.col("approx_lines") >= F.lit(share) * total)

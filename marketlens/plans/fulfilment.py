@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import money_sum, ratio
+from marketlens.functions.numeric import ratio
 from marketlens.functions.time import MICROS_PER_DAY, elapsed_hours, elapsed_micros, month_start, whole_days
 from marketlens.operators.joins import payment_totals
 from marketlens.schema import ORDER_TIMESTAMPS, Tables
@@ -151,11 +151,6 @@ def review_score_by_lateness(t: Tables) -> DataFrame:
     )
 
 
-def order_payment_value(t: Tables) -> DataFrame:
-    """Per paid order: ``order_id`` and its payment total (a reusable building block)."""
-    return payment_totals(t.order_payments).select("order_id", F.col("paid").alias("order_value"))
-
-
 _DAYS = "CASE WHEN {e} IS NULL OR {s} IS NULL THEN NULL ELSE sign(epoch_us({e}) - epoch_us({s})) * (abs(epoch_us({e}) - epoch_us({s})) // 86400000000) END"
 
 

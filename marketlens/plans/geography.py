@@ -1,7 +1,7 @@
 """Regional breakdowns by geolocation state, reproducing the zip-prefix fan-out exactly.
 
 Customers meet geolocation on the zip prefix, and a prefix has many location rows
-(repeated rows too), so the project's row-by-row join counts an order once per
+(repeated rows too), so the reports' row-by-row join counts an order once per
 matching location row. Here geolocation is first reduced to ``(prefix, state, w)``
 and the order-side facts are aggregated per prefix; a count then becomes ``sum(n * w)``
 and a sum ``sum(x * w)``. The result equals the row-by-row join, but the shuffle holds
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import SUM_MONEY, ratio, round_share_half_up
 from marketlens.functions.time import age_hours, whole_days
-from marketlens.operators.joins import bounded_broadcast, translate_categories, with_category, zip_weights
+from marketlens.operators.joins import translate_categories, with_category, zip_weights
 from marketlens.plans.fulfilment import avg_delivery_days, delivered_orders
 from marketlens.schema import Tables
 
@@ -32,8 +32,13 @@ def geolocation_zip_weights(t: Tables) -> DataFrame:
 
 
 def _weights(t: Tables) -> DataFrame:
-    weights = zip_weights(t.geolocation).withColumnRenamed(GEO_ZIP, ZIP)
-    return bounded_broadcast(weights)
+    """Zip weights keyed like the customers' prefix.
+
+    No broadcast hint: the weights are an aggregate whose size is only known after it
+    runs, so adaptive execution broadcasts them when the materialised stage is small
+    and keeps a shuffle join otherwise.
+    """
+    return zip_weights(t.geolocation).withColumnRenamed(GEO_ZIP, ZIP)
 
 
 def _with_zip(t: Tables, orders: DataFrame, *customer_columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ aggregation: the shuffle carries one row per method and partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import money_sum, ratio
@@ -57,15 +57,12 @@ def payment_method_share(t: Tables) -> DataFrame:
     per_type = t.order_payments.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("payment_value").alias("_value")
     )
-    totals = t.order_payments.agg(
-        F.count(F.lit(1)).alias("_all_rows"), F.sum("payment_value").alias("_all_value")
-    )
-    all_rows = totals.select("_all_rows").scalar()
-    all_value = totals.select("_all_value").scalar()
+    # One row per payment method reaches this window, so the single window partition stays tiny.
+    everything = Window.partitionBy()
     return per_type.select(
         "payment_type",
-        ratio(F.col("_rows"), all_rows).alias("count_share"),
-        ratio(F.col("_value"), all_value).alias("value_share"),
+        ratio(F.col("_rows"), F.sum("_rows").over(everything)).alias("count_share"),
+        ratio(F.col("_value"), F.sum("_value").over(everything)).alias("value_share"),
     )
 
 

@@ -5,9 +5,10 @@ category drop out; labels pass through exactly as stored. The lookup is broadcas
 only after a bounded row count proves it small.
 
 The payment-credited figures (``category_sales``, ``top_categories``) give every item
-line of an order the order's whole payment total, as the project defines them. Rather
+line of an order the order's whole payment total, by definition of these reports. Rather
 than materialising the items-by-payments join, payments are summed per order and
-items are counted per (order, category); the product of the two is the same total.
+each item line meets its order's single total row, so the credit per line is the order's
+total and no items-by-payments rows are formed.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ def categorised_items(t: Tables, *columns: str) -> DataFrame:
 
 def category_sales(t: Tables) -> DataFrame:
     """Payment total per English category, each order's payments credited once per item line."""
-    lines = categorised_items(t, "order_id").groupBy("order_id", CATEGORY).agg(F.count(F.lit(1)).alias("_lines"))
-    paid = payment_totals(t.order_payments.select("order_id", "payment_value"))
-    credited = lines.join(paid, "order_id").select(CATEGORY, (F.col("paid") * F.col("_lines")).alias("_credit"))
+    lines = categorised_items(t, "order_id")
+    paid = payment_totals(t.order_payments.select("order_id", "payment_value")).select("order_id", "paid")
+    credited = lines.join(paid, "order_id").select(CATEGORY, "paid")
     return (
         credited.groupBy(CATEGORY)
-        .agg(F.sum("_credit").cast(SUM_MONEY).alias("total_sales"))
+        .agg(F.sum("paid").cast(SUM_MONEY).alias("total_sales"))
         .orderBy(F.col("total_sales").desc(), F.col(CATEGORY).asc())
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.schema import SCHEMAS, Tables
+from marketlens.sources.storage import checkpoint_root
 
 DELIVERED_AT = "order_delivered_customer_date"
 
@@ -60,6 +61,27 @@ def _orphans(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> Dat
     return missing.agg(F.count(F.lit(1)).alias("n"))
 
 
+def _row_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows with ``k``, how many times each occurs: one shuffle serves several checks."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("k"))
+
+
+def _copies_checks(table: str, copies: DataFrame, orders: DataFrame, null_column: str) -> DataFrame:
+    """repeated_row, orphan_order and a NULL check, all from the distinct-row counts of one table."""
+    known = orders.select("order_id").distinct().withColumn("_known", F.lit(True))
+    flagged = copies.join(known, "order_id", "left")
+    counted = flagged.agg(
+        F.sum(F.col("k") - 1).alias("c0"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("k"))).alias("c1"),
+        F.sum(F.when(F.col(null_column).isNull(), F.col("k"))).alias("c2"),
+    )
+    null_check = "null_type" if null_column == "payment_type" else "null_score"
+    unpivoted = counted.selectExpr(f"stack(3, 'repeated_row', c0, 'orphan_order', c1, '{null_check}', c2) AS (check, n)")
+    return unpivoted.select(
+        F.lit(table).alias("table_name"), "check", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failing_rows")
+    )
+
+
 def validate_tables(t: Tables) -> DataFrame:
     """One row per (table, check) for the seventeen data-quality checks, zero counts included."""
     orders = t.store_orders
@@ -78,12 +100,8 @@ def validate_tables(t: Tables) -> DataFrame:
         _check("customers", "repeated_key", _repeated_key(t.customers, "customer_id")),
         _check("order_items", "orphan_order", _orphans(t.order_items, "order_id", orders, "order_id")),
         _check("order_items", "orphan_product", _orphans(t.order_items, "product_id", t.products, "product_id")),
-        _check("order_payments", "repeated_row", _repeated_rows(t.order_payments)),
-        _check("order_payments", "orphan_order", _orphans(t.order_payments, "order_id", orders, "order_id")),
-        _row_checks("order_payments", t.order_payments, {"null_type": F.col("payment_type").isNull()}),
-        _check("order_reviews", "repeated_row", _repeated_rows(t.order_reviews)),
-        _check("order_reviews", "orphan_order", _orphans(t.order_reviews, "order_id", orders, "order_id")),
-        _row_checks("order_reviews", t.order_reviews, {"null_score": F.col("review_score").isNull()}),
+        _copies_checks("order_payments", _row_copies(t.order_payments), orders, "payment_type"),
+        _copies_checks("order_reviews", _row_copies(t.order_reviews), orders, "review_score"),
         _row_checks("products", t.products, {"null_category": F.col("product_category_name").isNull()}),
         _check(
             "products",
@@ -129,6 +147,7 @@ def quarantine_invalid_orders(t: Tables, clean_target: str, quarantine_target: s
     The classification is checkpointed once, so both tables come from the same pass
     and together hold every order exactly once.
     """
+    checkpoint_root(t.store_orders.sparkSession)
     classified = classify_orders(t).checkpoint(eager=True)
     columns = [f.name for f in SCHEMAS["store_orders"].fields]
     classified.where(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(clean_target)

@@ -8,7 +8,6 @@ import uuid
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.operators.merge import commit_version, committed_versions
 from marketlens.plans.maintenance import merge_reviews
