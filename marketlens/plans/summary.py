@@ -127,16 +127,29 @@ def executive_summary(t: Tables) -> DataFrame:
         )
         return metric(name, picked, "v")
 
-    segment_share = rfm.rfm_segment_share(t)
+    def segment_rows(frame: DataFrame) -> DataFrame:
+        # The three segment figures come from one evaluation of the segment shares.
+        wanted = [
+            ("loyal_customer_share", "Loyal Customers", "customer_share"),
+            ("at_risk_order_share", "At Risk", "order_share"),
+            ("at_risk_spend_share", "At Risk", "spend_share"),
+        ]
+        picked = frame.agg(
+            *[
+                F.coalesce(F.max(F.when(F.col("rfm_segment") == label, F.col(column))), F.lit(0.0)).alias(f"v{i}")
+                for i, (_, label, column) in enumerate(wanted)
+            ]
+        )
+        pairs = ", ".join(f"'{name}', v{i}" for i, (name, _, _) in enumerate(wanted))
+        return picked.selectExpr(f"stack({len(wanted)}, {pairs}) AS (metric, value)")
+
     parts = [
         metric("total_sales", sales.total_sales(t), "total_sales"),
         share("credit_card_count_share", payments.payment_method_share(t), "payment_type", "credit_card", "count_share"),
         metric("delivery_success_rate", fulfilment.delivery_success_rate(t), "delivery_success_rate"),
         metric("avg_delivery_days", fulfilment.avg_delivery_days(t), "avg_delivery_days"),
         metric("repeat_customer_ratio", customers.repeat_customer_ratio(t), "repeat_customer_ratio"),
-        share("loyal_customer_share", segment_share, "rfm_segment", "Loyal Customers", "customer_share"),
-        share("at_risk_order_share", segment_share, "rfm_segment", "At Risk", "order_share"),
-        share("at_risk_spend_share", segment_share, "rfm_segment", "At Risk", "spend_share"),
+        segment_rows(rfm.rfm_segment_share(t)),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -180,3 +193,32 @@ SELECT o.customer_state, count(*) AS orders, count(*) FILTER (WHERE o.order_stat
 FROM o LEFT JOIN p ON o.order_id = p.order_id LEFT JOIN r ON o.order_id = r.order_id
 GROUP BY 1
 """
+
+
+def _scalar_sql(sql: str, column: str) -> str:
+    return f"(SELECT CAST({column} AS DOUBLE) FROM ({sql}) AS part)"
+
+
+def _share_sql(sql: str, key: str, label: str, column: str) -> str:
+    return f"(SELECT coalesce(max(CASE WHEN {key} = '{label}' THEN CAST({column} AS DOUBLE) END), 0.0) FROM ({sql}) AS part)"
+
+
+EXECUTIVE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{metric}' AS metric, {value} AS value"
+    for metric, value in [
+        ("total_sales", _scalar_sql(sales.TOTAL_SALES_SQL, "total_sales")),
+        (
+            "credit_card_count_share",
+            _share_sql(payments.PAYMENT_METHOD_SHARE_SQL, "payment_type", "credit_card", "count_share"),
+        ),
+        ("delivery_success_rate", _scalar_sql(fulfilment.DELIVERY_SUCCESS_RATE_SQL, "delivery_success_rate")),
+        ("avg_delivery_days", _scalar_sql(fulfilment.AVG_DELIVERY_DAYS_SQL, "avg_delivery_days")),
+        ("repeat_customer_ratio", _scalar_sql(customers.REPEAT_CUSTOMER_RATIO_SQL, "repeat_customer_ratio")),
+        (
+            "loyal_customer_share",
+            _share_sql(rfm.RFM_SEGMENT_SHARE_SQL, "rfm_segment", "Loyal Customers", "customer_share"),
+        ),
+        ("at_risk_order_share", _share_sql(rfm.RFM_SEGMENT_SHARE_SQL, "rfm_segment", "At Risk", "order_share")),
+        ("at_risk_spend_share", _share_sql(rfm.RFM_SEGMENT_SHARE_SQL, "rfm_segment", "At Risk", "spend_share")),
+    ]
+)

@@ -68,3 +68,18 @@ def publish_dashboard_datasets(
         counts.append((name, spark.read.parquet(final).count()))
     schema = StructType([StructField("dataset", StringType(), False), StructField("rows_written", LongType(), False)])
     return spark.createDataFrame(counts, schema)
+
+
+def _dataset_sql(name: str) -> str:
+    modules = (customers, fulfilment, geography, payments, products, rfm, sales, summary)
+    for module in modules:
+        sql = getattr(module, f"{name.upper()}_SQL", None)
+        if sql is not None:
+            return sql
+    raise KeyError(name)
+
+
+PUBLISH_DASHBOARD_DATASETS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, count(*) AS rows_written FROM ({_dataset_sql(name)}) AS part"
+    for name in DASHBOARD_DATASETS
+)
