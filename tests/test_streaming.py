@@ -36,11 +36,14 @@ def test_monthly_and_hourly_sales_survive_restart(spark, scratch):
         (dt.datetime(2018, 1, 1), Decimal("20.00")),
         (dt.datetime(2018, 3, 1), Decimal("5.00")),
     ]
-    hourly = jobs.stream_hourly_sales(spark, glob, orders, f"{scratch}/h", f"{scratch}/hc")
-    assert sorted(map(tuple, hourly.collect())) == [
+    expected_hours = [
         (dt.datetime(2018, 1, 5, 10), dt.datetime(2018, 1, 5, 11), Decimal("20.00")),
         (dt.datetime(2018, 3, 1, 9), dt.datetime(2018, 3, 1, 10), Decimal("5.00")),
     ]
+    hourly = jobs.stream_hourly_sales(spark, glob, orders, f"{scratch}/h", f"{scratch}/hc")
+    assert sorted(map(tuple, hourly.collect())) == expected_hours
+    bounded = jobs.stream_hourly_sales(spark, glob, orders, f"{scratch}/hb", f"{scratch}/hbc", lateness="3650 days")
+    assert sorted(map(tuple, bounded.collect())) == expected_hours
 
 
 def test_status_counts_and_upsert_take_the_last_row(spark, scratch):
