@@ -401,3 +401,13 @@ def late_delivery_classifier(spark: SparkSession, source: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Monthly payment totals with a linear-trend forecast of the next three months."""
     return learning.monthly_sales_forecast(read_tables(spark, source))
+
+
+def payment_installments_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Payment rows, value and shares per method and number of installments."""
+    return payments.payment_installments_profile(read_tables(spark, source))
+
+
+def delivery_time_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Mean delivery days and late share of delivered orders per English category."""
+    return products.delivery_time_by_category(read_tables(spark, source))

@@ -66,6 +66,38 @@ def payment_method_share(t: Tables) -> DataFrame:
     )
 
 
+def payment_installments_profile(t: Tables) -> DataFrame:
+    """Per payment method and number of installments: rows, total, mean value and share of the method's value.
+
+    Shows how much of each method's value is paid in instalments, the usual reason
+    cards dominate. NULL methods and installment counts are their own groups.
+    """
+    cells = t.order_payments.groupBy("payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("num_payments"),
+        F.sum("payment_value").alias("_value"),
+    )
+    # Cells per method are few (installment counts), so this window's partitions are tiny.
+    per_type = Window.partitionBy("payment_type")
+    return cells.select(
+        "payment_type",
+        "payment_installments",
+        "num_payments",
+        F.col("_value").cast("decimal(22,2)").alias("total_value"),
+        ratio(F.col("_value"), F.col("num_payments")).alias("avg_value"),
+        ratio(F.col("_value"), F.sum("_value").over(per_type)).alias("share_of_type_value"),
+    ).orderBy(F.col("payment_type").asc_nulls_last(), F.col("payment_installments").asc_nulls_last())
+
+
+PAYMENT_INSTALLMENTS_PROFILE_SQL = """
+SELECT payment_type, payment_installments, count(*) AS num_payments,
+       CAST(sum(payment_value) AS DECIMAL(22,2)) AS total_value,
+       CAST(sum(payment_value) AS DOUBLE) / count(*) AS avg_value,
+       CASE WHEN sum(sum(payment_value)) OVER (PARTITION BY payment_type) <> 0
+            THEN CAST(sum(payment_value) AS DOUBLE)
+                 / CAST(sum(sum(payment_value)) OVER (PARTITION BY payment_type) AS DOUBLE) END AS share_of_type_value
+FROM order_payments GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""
+
 PAYMENT_METHOD_TOTALS_SQL = """
 SELECT payment_type, count(*) AS num_payments,
        CAST(sum(payment_value) AS DECIMAL(22,2)) AS total_payment_value

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import SUM_MONEY, money_sum
-from marketlens.functions.time import month_start
+from marketlens.functions.numeric import SUM_MONEY, money_sum, ratio
+from marketlens.functions.time import month_start, whole_days
 from marketlens.operators.joins import payment_totals, translate_categories, with_category
 from marketlens.schema import Tables
 
@@ -75,6 +75,35 @@ def category_monthly_sales(t: Tables) -> DataFrame:
     )
 
 
+def delivery_time_by_category(t: Tables) -> DataFrame:
+    """Per English category: delivered orders containing it, their mean whole delivery days and late share.
+
+    An order counts once per category it contains, however many of its lines are in
+    that category, so large orders do not outweigh small ones. Only delivered orders
+    with a delivery date count; late means delivered after the estimated date.
+    """
+    delivered = t.store_orders.where(
+        (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
+    ).select(
+        "order_id",
+        whole_days("order_purchase_timestamp", "order_delivered_customer_date").alias("_days"),
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("_late"),
+    )
+    pairs = categorised_items(t, "order_id").select("order_id", CATEGORY).distinct()
+    joined = pairs.join(delivered, "order_id")
+    per_category = joined.groupBy(F.col(CATEGORY).alias("category")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum("_days").alias("_days"),
+        F.count_if("_late").alias("_late"),
+    )
+    return per_category.select(
+        "category",
+        "delivered_orders",
+        ratio(F.col("_days"), F.col("delivered_orders")).alias("avg_delivery_days"),
+        ratio(F.col("_late"), F.col("delivered_orders")).alias("late_rate"),
+    ).orderBy(F.col("avg_delivery_days").desc(), "category")
+
+
 _CATEGORY_JOIN = """
 FROM order_items i
 JOIN products pr ON i.product_id = pr.product_id
@@ -113,3 +142,17 @@ SELECT tr.product_category_name_english AS category,
 JOIN store_orders o ON i.order_id = o.order_id
 GROUP BY 1, 2
 """
+
+DELIVERY_TIME_BY_CATEGORY_SQL = f"""
+WITH pairs AS (SELECT DISTINCT i.order_id, tr.product_category_name_english AS category {_CATEGORY_JOIN}),
+d AS (
+  SELECT order_id,
+         sign(epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp))
+           * (abs(epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) // 86400000000) AS days,
+         order_delivered_customer_date > order_estimated_delivery_date AS late
+  FROM store_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL)
+SELECT category, count(*) AS delivered_orders, CAST(sum(days) AS DOUBLE) / count(*) AS avg_delivery_days,
+       CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_rate
+FROM pairs JOIN d ON pairs.order_id = d.order_id
+GROUP BY 1 ORDER BY 3 DESC, 1
+"""

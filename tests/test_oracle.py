@@ -29,7 +29,7 @@ SORTED = {
     "top_categories", "category_performance", "purchase_frequency", "monthly_satisfaction", "state_sales",
     "customer_density", "state_delivery_time", "state_category_sales", "state_category_share",
     "top_zip_prefixes", "fast_delivery_states", "rfm_segment_orders", "rfm_segment_spend", "at_risk_customers",
-    "monthly_kpi_trend",
+    "monthly_kpi_trend", "payment_installments_profile", "delivery_time_by_category",
 }
 
 
