@@ -30,15 +30,22 @@ def read_parquet_table(spark: SparkSession, path: str, dataset: str) -> DataFram
     return conform_table(spark.read.parquet(path), dataset)
 
 
-def read_csv_table(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+# Datasets whose free text may hold quoted line breaks. Only these are read in multi-line
+# mode, which cannot split a file across tasks; every other extract stays splittable.
+MULTILINE_DATASETS = frozenset({"order_reviews"})
+
+
+def read_csv_table(spark: SparkSession, path: str, dataset: str, multiline: bool | None = None) -> DataFrame:
     """Read a CSV extract with a header, as text, then conform it to the declared schema.
 
-    Handles a UTF-8 byte-order mark, CRLF line ends, a missing final newline and quoted
-    fields spanning lines. Blank fields become NULL; nothing is trimmed.
+    Handles a UTF-8 byte-order mark, CRLF line ends, a missing final newline and (for
+    free-text datasets, or when ``multiline`` is set) quoted fields spanning lines.
+    Blank fields become NULL; nothing is trimmed.
     """
+    spans_lines = dataset in MULTILINE_DATASETS if multiline is None else multiline
     raw = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", spans_lines)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("inferSchema", False)

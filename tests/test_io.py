@@ -133,3 +133,13 @@ def test_review_merge_is_idempotent_and_keeps_the_winner(spark, scratch):
     assert len(first) == 2
     assert committed_versions(spark, table) == [1, 2]
     assert commit_version(spark, table, 2, batch) is False
+
+
+def test_csv_review_text_may_span_lines(spark, scratch):
+    # Invented review with a quoted CRLF line break inside the message.
+    header = "review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp"
+    body = 'r1,o1,5,,"linha um\r\nlinha dois",2018-01-01 00:00:00,2018-01-02 10:00:00'
+    path = os.path.join(scratch, "order_reviews.csv")
+    write_bytes(path, (header + "\r\n" + body).encode("utf-8"))
+    rows = read_csv_table(spark, path, "order_reviews").collect()
+    assert len(rows) == 1 and rows[0].review_comment_message == "linha um\r\nlinha dois"
