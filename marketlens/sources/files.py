@@ -35,6 +35,12 @@ def read_parquet_table(spark: SparkSession, path: str, dataset: str) -> DataFram
 MULTILINE_DATASETS = frozenset({"order_reviews"})
 
 
+def line_separator(spark: SparkSession, path: str) -> str:
+    """``"\r\n"`` if the first line of the extract ends with CRLF, else ``"\n"`` (reads one line)."""
+    first = spark.read.option("lineSep", "\n").text(path).limit(1).collect()
+    return "\r\n" if first and first[0][0].endswith("\r") else "\n"
+
+
 def read_csv_table(spark: SparkSession, path: str, dataset: str, multiline: bool | None = None) -> DataFrame:
     """Read a CSV extract with a header, as text, then conform it to the declared schema.
 
@@ -43,8 +49,12 @@ def read_csv_table(spark: SparkSession, path: str, dataset: str, multiline: bool
     Blank fields become NULL; nothing is trimmed.
     """
     spans_lines = dataset in MULTILINE_DATASETS if multiline is None else multiline
+    reader = spark.read
+    if spans_lines:
+        # Name the line separator, so line breaks inside quoted text are kept as written.
+        reader = reader.option("lineSep", line_separator(spark, path))
     raw = (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("multiLine", spans_lines)
         .option("escape", '"')
         .option("encoding", "UTF-8")

@@ -143,3 +143,13 @@ def test_csv_review_text_may_span_lines(spark, scratch):
     write_bytes(path, (header + "\r\n" + body).encode("utf-8"))
     rows = read_csv_table(spark, path, "order_reviews").collect()
     assert len(rows) == 1 and rows[0].review_comment_message == "linha um\r\nlinha dois"
+
+
+def test_csv_review_text_with_lf_file_endings(spark, scratch):
+    # Invented review; this file uses LF line ends while the message keeps a CRLF.
+    header = "review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp"
+    body = 'r1,o1,5,,"a\r\nb",2018-01-01 00:00:00,2018-01-02 10:00:00\nr2,o2,4,,plain,2018-01-01 00:00:00,2018-01-02 10:00:00\n'
+    path = os.path.join(scratch, "order_reviews_lf.csv")
+    write_bytes(path, (header + "\n" + body).encode("utf-8"))
+    got = {r.review_id: r.review_comment_message for r in read_csv_table(spark, path, "order_reviews").collect()}
+    assert got == {"r1": "a\r\nb", "r2": "plain"}
