@@ -39,16 +39,28 @@ SCORE_COLUMNS = ("rfm_recency", "rfm_frequency", "rfm_monetary_value")
 TILES = 5
 
 
-def rfm_metrics(t: Tables) -> DataFrame:
-    """Per ``customer_id`` with a paid order and a customers row: last purchase, paid orders, spend."""
-    paid = payment_totals(t.order_payments.select("order_id", "payment_value"))
-    orders = t.store_orders.select("order_id", "customer_id", "order_purchase_timestamp").join(paid, "order_id")
+def customer_facts(t: Tables) -> DataFrame:
+    """RFM metrics plus ``all_orders``, every order of the customer id whatever its payments.
+
+    One pass over orders (payments joined left) yields both the paid-order metrics and the
+    order count the segment reports need, so they never join all orders again.
+    """
+    paid = payment_totals(t.order_payments.select("order_id", "payment_value")).select("order_id", "paid")
+    orders = t.store_orders.select("order_id", "customer_id", "order_purchase_timestamp").join(paid, "order_id", "left")
     known = orders.join(t.customers.select("customer_id"), "customer_id", "left_semi")
-    return known.groupBy("customer_id").agg(
-        F.max("order_purchase_timestamp").alias("last_purchase_date"),
-        F.count_distinct("order_id").alias("num_orders"),
+    is_paid = F.col("paid").isNotNull()
+    facts = known.groupBy("customer_id").agg(
+        F.max(F.when(is_paid, F.col("order_purchase_timestamp"))).alias("last_purchase_date"),
+        F.count_distinct(F.when(is_paid, F.col("order_id"))).alias("num_orders"),
         F.sum("paid").cast(SUM_MONEY).alias("total_spent"),
+        F.count(F.lit(1)).alias("all_orders"),
     )
+    return facts.where(F.col("num_orders") > 0)
+
+
+def rfm_metrics(t: Tables) -> DataFrame:
+    """Per ``customer_id`` with a paid order and a customers row: last purchase, paid orders, spend."""
+    return customer_facts(t).drop("all_orders")
 
 
 def score(metrics: DataFrame, tiles: int = TILES) -> DataFrame:
@@ -81,8 +93,8 @@ def segment_of(r: Column, f: Column, m: Column, rules=SEGMENT_RULES) -> Column:
 
 
 def labelled_customers(t: Tables) -> DataFrame:
-    """Scores plus ``rfm_segment``, with the metric columns kept for the segment reports."""
-    scored = score(rfm_metrics(t))
+    """Scores plus ``rfm_segment``, with the metric columns and ``all_orders`` kept for the segment reports."""
+    scored = score(customer_facts(t))
     return scored.withColumn("rfm_segment", segment_of(*[F.col(c) for c in SCORE_COLUMNS]))
 
 
@@ -91,16 +103,13 @@ def rfm_segments(t: Tables) -> DataFrame:
     return labelled_customers(t).select("customer_id", *SCORE_COLUMNS, "rfm_cell", "rfm_segment")
 
 
-def _segment_orders(labelled: DataFrame, t: Tables) -> DataFrame:
-    orders = t.store_orders.select("customer_id")
-    return labelled.select("customer_id", "rfm_segment").join(orders, "customer_id").groupBy("rfm_segment").agg(
-        F.count(F.lit(1)).alias("num_orders")
-    )
+def _segment_orders(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("rfm_segment").agg(F.sum("all_orders").alias("num_orders"))
 
 
 def rfm_segment_orders(t: Tables) -> DataFrame:
     """Orders of any status placed by each segment's customer ids; most first."""
-    return _segment_orders(labelled_customers(t), t).orderBy(F.col("num_orders").desc(), "rfm_segment")
+    return _segment_orders(labelled_customers(t)).orderBy(F.col("num_orders").desc(), "rfm_segment")
 
 
 def rfm_segment_spend(t: Tables) -> DataFrame:
@@ -114,11 +123,11 @@ def rfm_segment_share(t: Tables) -> DataFrame:
 
     The shares are taken over the segment rows (at most twelve), so the window is tiny.
     """
-    labelled = labelled_customers(t)
-    base = labelled.groupBy("rfm_segment").agg(
-        F.count(F.lit(1)).alias("_customers"), F.sum("total_spent").alias("_spend")
+    per_segment = labelled_customers(t).groupBy("rfm_segment").agg(
+        F.count(F.lit(1)).alias("_customers"),
+        F.sum("total_spent").alias("_spend"),
+        F.sum("all_orders").alias("num_orders"),
     )
-    per_segment = base.join(_segment_orders(labelled, t), "rfm_segment", "left")
     everything = Window.partitionBy()
     return per_segment.select(
         "rfm_segment",
