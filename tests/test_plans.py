@@ -48,3 +48,35 @@ def test_rfm_scores_never_window_over_all_customers(spark, data_root):
     text = plan_text(df)
     assert not re.search(r"\bntile\(", text)
     assert not re.search(r"row_number\(\)", text)
+
+
+# Exchanges in the large-data plan (static broadcasts off); a rise means a new shuffle.
+SHUFFLE_BUDGET = {
+    "monthly_sales": 4,
+    "hourly_sales": 4,
+    "category_sales": 6,
+    "category_performance": 5,
+    "purchase_frequency": 6,
+    "state_lifetime_value": 5,
+    "state_sales": 9,
+    "state_category_share": 13,
+    "top_zip_prefixes": 5,
+    "kpi_summary": 9,
+    "monthly_kpi_trend": 5,
+    "state_scorecard": 6,
+    "rfm_metrics": 6,
+    "payment_method_share": 2,
+    "delivery_vs_estimate": 3,
+}
+
+
+@pytest.mark.parametrize("name,budget", sorted(SHUFFLE_BUDGET.items()))
+def test_shuffle_budget(spark, data_root, name, budget):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    shuffles = len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition)", text))
+    assert shuffles <= budget, (name, shuffles)
