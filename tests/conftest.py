@@ -9,6 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+SCRATCH = tempfile.mkdtemp(prefix="marketlens-session-")
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -27,6 +29,8 @@ def spark() -> SparkSession:
         .appName("marketlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", os.path.join(SCRATCH, "warehouse"))
+        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={os.path.join(SCRATCH, 'derby.log')}")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "4g")
     )
