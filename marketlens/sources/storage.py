@@ -16,12 +16,15 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory; a private temporary one only when none is named.
 
-    A cluster names a shared folder in ``spark.checkpoint.dir``; a bare local session
-    (as in tests) gets a fresh folder so ``DataFrame.checkpoint`` still works.
+    A cluster names a shared folder in ``spark.checkpoint.dir`` (without one, cluster jobs
+    stop with an error); a bare local session, as in tests, gets a fresh temporary folder
+    so ``DataFrame.checkpoint`` still works.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage every executor can reach")
         current = tempfile.mkdtemp(prefix="marketlens-ckpt-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
