@@ -85,12 +85,6 @@ def upsert_latest(current: DataFrame, updates: DataFrame, keys: list[str], rank:
     return best_per_key(current.unionByName(updates), keys, rank)
 
 
-def replace_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``updates`` replace the rows of ``current`` with the same key; others are kept."""
-    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(updates)
-
-
 def add_by_key(current: DataFrame, increment: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Add ``increment``'s ``value`` to ``current`` per key, creating keys that are new."""
     both = current.unionByName(increment)

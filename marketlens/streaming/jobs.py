@@ -19,14 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from marketlens.functions.time import month_start
-from marketlens.operators.merge import (
-    best_per_key,
-    commit_version,
-    committed_versions,
-    read_current,
-    replace_by_key,
-    version_path,
-)
+from marketlens.operators.merge import best_per_key, commit_version, committed_versions, read_current, version_path
 from marketlens.schema import SCHEMAS
 
 PURCHASED = "order_purchase_timestamp"
@@ -182,11 +175,13 @@ def stream_orders_upsert(
 ) -> DataFrame:
     """Upsert the orders stream into a table keyed by ``order_id``; the last-arriving row wins.
 
-    Within a micro-batch, arrival order is (file modification time, file name, row
-    position); across batches, later batches replace earlier rows.
+    Merge on read: each micro-batch appends only its own last row per ``order_id`` as
+    table version ``batch_id`` (a batch re-run after a failure finds its version and
+    writes nothing), so a batch costs in proportion to the batch, not the table. The
+    current table is the row of the newest version per key, see :func:`current_orders`.
+    Within a micro-batch, arrival order is (file modification time, file name, row position).
     """
-    schema = SCHEMAS["store_orders"]
-    columns = schema.fieldNames()
+    columns = SCHEMAS["store_orders"].fieldNames()
     orders = read_landing(spark, orders_landing, "store_orders", max_files).select(
         *columns,
         F.col("_metadata.file_modification_time").alias("_mtime"),
@@ -194,23 +189,26 @@ def stream_orders_upsert(
         F.col("_metadata.row_index").alias("_row"),
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_versions(spark, table):
-            return
-        latest = best_per_key(batch, ["order_id"], [F.col("_mtime"), F.col("_file"), F.col("_row")]).select(*columns)
-        prior = [v for v in committed_versions(spark, table) if v < batch_id]
-        current = (
-            spark.read.schema(schema).parquet(version_path(table, prior[-1]))
-            if prior
-            else spark.createDataFrame([], schema)
-        )
-        commit_version(spark, table, batch_id, replace_by_key(current, latest, ["order_id"]))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        latest = best_per_key(batch, ["order_id"], [F.col("_mtime"), F.col("_file"), F.col("_row")])
+        commit_version(spark, table, batch_id, latest.select(*columns))
 
     query = (
         orders.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
+        .foreachBatch(append)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_current(spark, table, schema)
+    return current_orders(spark, table)
+
+
+def current_orders(spark: SparkSession, table: str) -> DataFrame:
+    """The upserted orders table: per ``order_id``, its row from the newest committed version."""
+    schema = SCHEMAS["store_orders"]
+    versions = committed_versions(spark, table)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema).parquet(*[version_path(table, v) for v in versions])
+    tagged = log.withColumn("_version", F.col("_metadata.file_path"))
+    return best_per_key(tagged, ["order_id"], [F.col("_version")]).select(*schema.fieldNames())
