@@ -22,10 +22,8 @@ def duck_views(source: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalise(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.9g}")
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     if isinstance(value, decimal.Decimal):
         return value.normalize() if value == value.to_integral_value() else value
     if isinstance(value, dt.datetime):
