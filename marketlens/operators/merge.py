@@ -19,22 +19,36 @@ from pyspark.sql.types import StructType
 from marketlens.sources.storage import is_complete, list_children, move_into_place, remove_own
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of ``table`` whose write committed, ascending."""
+def _committed(spark: SparkSession, table: str, pattern: re.Pattern) -> list[int]:
     found = []
     for name in list_children(spark, table):
-        match = _VERSION.match(name)
+        match = pattern.match(name)
         if match and is_complete(spark, f"{table.rstrip('/')}/{name}"):
             found.append(int(match.group(1)))
     return sorted(found)
 
 
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers of ``table`` whose write committed, ascending."""
+    return _committed(spark, table, _VERSION)
+
+
+def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
+    """Versions up to which ``table`` has a committed compacted snapshot, ascending."""
+    return _committed(spark, table, _SNAPSHOT)
+
+
 def version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/v={version:010d}"
 
 
+def snapshot_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/snapshot={version:010d}"
+
+
 def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The newest committed version of ``table``, or an empty frame of ``schema``."""
     versions = committed_versions(spark, table)
@@ -49,10 +63,14 @@ def commit_version(spark: SparkSession, table: str, version: int, df: DataFrame)
     Returns True when this call committed it. The write goes to a staging folder made
     by this call and is renamed into place, so a version is absent or complete.
     """
-    final = version_path(table, version)
+    return commit_folder(spark, table, version_path(table, version), df)
+
+
+def commit_folder(spark: SparkSession, table: str, final: str, df: DataFrame) -> bool:
+    """Write ``df`` to ``final`` inside ``table`` by staging and renaming, unless already committed."""
     if is_complete(spark, final):
         return False
-    staged = f"{table.rstrip('/')}/_staging-{version:010d}-{uuid.uuid4().hex[:12]}"
+    staged = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(staged)
     if not move_into_place(spark, staged, final):
         remove_own(spark, staged)

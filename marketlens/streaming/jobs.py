@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from marketlens.functions.time import month_start
-from marketlens.operators.merge import best_per_key, commit_version, committed_versions, read_current, version_path
+from marketlens.operators.merge import (
+    best_per_key,
+    commit_folder,
+    commit_version,
+    committed_snapshots,
+    committed_versions,
+    read_current,
+    snapshot_path,
+    version_path,
+)
 from marketlens.schema import SCHEMAS
 
 PURCHASED = "order_purchase_timestamp"
@@ -204,11 +213,32 @@ def stream_orders_upsert(
 
 
 def current_orders(spark: SparkSession, table: str) -> DataFrame:
-    """The upserted orders table: per ``order_id``, its row from the newest committed version."""
+    """The upserted orders table: per ``order_id``, its row from the newest committed version.
+
+    Reads the newest compacted snapshot (if any) and only the versions after it.
+    """
     schema = SCHEMAS["store_orders"]
-    versions = committed_versions(spark, table)
-    if not versions:
+    snapshots = committed_snapshots(spark, table)
+    base = snapshots[-1] if snapshots else -1
+    paths = [snapshot_path(table, base)] if snapshots else []
+    paths += [version_path(table, v) for v in committed_versions(spark, table) if v > base]
+    if not paths:
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema).parquet(*[version_path(table, v) for v in versions])
-    tagged = log.withColumn("_version", F.col("_metadata.file_path"))
+    log = spark.read.schema(schema).parquet(*paths)
+    source = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:v|snapshot)=(\d+)/", 1).cast("long")
+    tagged = log.withColumn("_version", source)
     return best_per_key(tagged, ["order_id"], [F.col("_version")]).select(*schema.fieldNames())
+
+
+def compact_orders(spark: SparkSession, table: str) -> bool:
+    """Fold every committed version into one snapshot, so later reads skip the older versions.
+
+    Idempotent and atomic: the snapshot is named by the newest version it covers and
+    appears by rename. Old versions are left in place for the operator's retention policy.
+    Returns True when a new snapshot was written.
+    """
+    versions = committed_versions(spark, table)
+    snapshots = committed_snapshots(spark, table)
+    if not versions or (snapshots and snapshots[-1] >= versions[-1]):
+        return False
+    return commit_folder(spark, table, snapshot_path(table, versions[-1]), current_orders(spark, table))

@@ -56,8 +56,13 @@ def test_status_counts_and_upsert_take_the_last_row(spark, scratch):
          "store_orders", landing, 1)
     table = jobs.stream_orders_upsert(spark, glob, f"{scratch}/t", f"{scratch}/tc")
     assert sorted((r.order_id, r.order_status) for r in table.collect()) == [("o1", "delivered"), ("o2", "created")]
+    assert jobs.compact_orders(spark, f"{scratch}/t") is True
+    assert jobs.compact_orders(spark, f"{scratch}/t") is False
+    land(spark, [order("o2", "shipped", dt.datetime(2018, 1, 2))], "store_orders", landing, 2)
+    table = jobs.stream_orders_upsert(spark, glob, f"{scratch}/t", f"{scratch}/tc")
+    assert sorted((r.order_id, r.order_status) for r in table.collect()) == [("o1", "delivered"), ("o2", "shipped")]
     counts = jobs.stream_order_status_counts(spark, glob, f"{scratch}/s", f"{scratch}/sc")
-    assert sorted(map(tuple, counts.collect())) == [("created", 2), ("delivered", 1), ("shipped", 1)]
+    assert sorted(map(tuple, counts.collect())) == [("created", 2), ("delivered", 1), ("shipped", 2)]
 
 
 def test_review_dedup_emits_each_key_once(spark, scratch):
