@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.schema import SCHEMAS, Tables
+from marketlens.sources.storage import path_exists
 
 
 def dataset_path(source: str, dataset: str, fmt: str = "parquet") -> str:
@@ -69,7 +70,11 @@ def read_csv_table(spark: SparkSession, path: str, dataset: str, multiline: bool
 
 
 def read_table(spark: SparkSession, source: str, dataset: str, fmt: str = "parquet") -> DataFrame:
+    """One dataset under ``source``: ``<dataset>.<fmt>``, or a ``<dataset>`` folder as written by ingest."""
     path = dataset_path(source, dataset, fmt)
+    folder = os.path.join(source, dataset)
+    if not path_exists(spark, path) and path_exists(spark, folder):
+        path = folder
     if fmt == "parquet":
         return read_parquet_table(spark, path, dataset)
     if fmt == "csv":

@@ -153,3 +153,14 @@ def test_csv_review_text_with_lf_file_endings(spark, scratch):
     write_bytes(path, (header + "\n" + body).encode("utf-8"))
     got = {r.review_id: r.review_comment_message for r in read_csv_table(spark, path, "order_reviews").collect()}
     assert got == {"r1": "a\r\nb", "r2": "plain"}
+
+
+def test_ingested_tables_read_back_by_name(spark, data_root, scratch):
+    from compare import rows_of_spark, same_multiset
+    from marketlens.plans import sales
+
+    source = os.path.join(data_root, "sf0.001")
+    target = os.path.join(scratch, "typed")
+    loading.ingest_raw_tables(spark, source, target)
+    again = sales.monthly_sales(read_tables(spark, target))
+    assert same_multiset(rows_of_spark(again), rows_of_spark(sales.monthly_sales(read_tables(spark, source))))
