@@ -164,3 +164,22 @@ def test_ingested_tables_read_back_by_name(spark, data_root, scratch):
     loading.ingest_raw_tables(spark, source, target)
     again = sales.monthly_sales(read_tables(spark, target))
     assert same_multiset(rows_of_spark(again), rows_of_spark(sales.monthly_sales(read_tables(spark, source))))
+
+
+def test_csv_ingest_round_trips_every_table(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    typed = read_tables(spark, source)
+    extracts = os.path.join(scratch, "csv")
+    for name in DATASETS:
+        (
+            typed[name].coalesce(1).write.option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .csv(os.path.join(extracts, f"{name}.csv"))
+        )
+    target = os.path.join(scratch, "loaded")
+    loading.ingest_raw_tables(spark, extracts, target, fmt="csv")
+    loaded = read_tables(spark, target)
+    for name in DATASETS:
+        assert loaded[name].exceptAll(typed[name]).count() == 0, name
+        assert typed[name].exceptAll(loaded[name]).count() == 0, name
