@@ -1,10 +1,15 @@
 """Keyed merges into tables kept as numbered, immutable versions on shared storage.
 
-Spark cannot overwrite a Parquet folder it is reading, so a merged table is written as
-a new version folder ``<table>/v=<number>`` next to the old one and becomes current
-when its rename commits. Versions are numbered by the caller (an increment or
-micro-batch id), which makes every merge idempotent: a version that already exists
-was committed before, so a restarted job skips it instead of applying it twice.
+Spark cannot overwrite a Parquet folder it is reading, so a table changes by adding a
+version folder ``<table>/v=<number>`` that becomes visible when its rename commits.
+Versions are numbered by the caller (an increment or micro-batch id), which makes every
+merge idempotent: a version that already exists was committed before, so a restarted
+job skips it instead of applying it twice.
+
+Two layouts use this. A full-state table (monthly totals) writes its whole new state
+as each version and reads the newest. A merge-on-read table (keyed upserts) writes only
+the changed rows as each version and reads the winning row per key across the newest
+``snapshot=<number>`` (written by :func:`compact`) and the versions after it.
 """
 
 from __future__ import annotations
@@ -78,6 +83,27 @@ def commit_folder(spark: SparkSession, table: str, final: str, df: DataFrame) ->
     return True
 
 
+def log_paths(spark: SparkSession, table: str) -> list[str]:
+    """Folders holding a merge-on-read table: its newest snapshot and every later version."""
+    snapshots = committed_snapshots(spark, table)
+    base = snapshots[-1] if snapshots else -1
+    paths = [snapshot_path(table, base)] if snapshots else []
+    return paths + [version_path(table, v) for v in committed_versions(spark, table) if v > base]
+
+
+def compact(spark: SparkSession, table: str, current: DataFrame) -> bool:
+    """Write ``current`` (the table as read now) as a snapshot covering every committed version.
+
+    Idempotent and atomic: the snapshot is named by the newest version it covers and
+    appears by rename; later reads skip the versions it covers. Returns True if written.
+    """
+    versions = committed_versions(spark, table)
+    snapshots = committed_snapshots(spark, table)
+    if not versions or (snapshots and snapshots[-1] >= versions[-1]):
+        return False
+    return commit_folder(spark, table, snapshot_path(table, versions[-1]), current)
+
+
 def best_per_key(df: DataFrame, keys: list[str], rank: list[Column]) -> DataFrame:
     """One row per key: the row with the greatest ``rank`` tuple (NULL ranks lowest).
 
@@ -94,15 +120,6 @@ def best_per_key(df: DataFrame, keys: list[str], rank: list[Column]) -> DataFram
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
-def upsert_latest(current: DataFrame, updates: DataFrame, keys: list[str], rank: list[Column]) -> DataFrame:
-    """Merge ``updates`` into ``current``: per key the winning row by ``rank`` across both.
-
-    A stored row is replaced only by a row that beats it, so merging the same rows
-    again changes nothing.
-    """
-    return best_per_key(current.unionByName(updates), keys, rank)
-
-
 def add_by_key(current: DataFrame, increment: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Add ``increment``'s ``value`` to ``current`` per key, creating keys that are new."""
     both = current.unionByName(increment)

@@ -18,10 +18,12 @@ from marketlens.functions.numeric import SUM_MONEY
 from marketlens.functions.time import month_start
 from marketlens.operators.merge import (
     add_by_key,
+    best_per_key,
     commit_version,
     committed_versions,
+    compact,
+    log_paths,
     read_current,
-    upsert_latest,
     version_path,
 )
 from marketlens.schema import SCHEMAS, Tables
@@ -126,21 +128,33 @@ def review_rank() -> list:
 
 
 def merge_reviews(spark: SparkSession, table: str, batch: DataFrame, version: int) -> DataFrame:
-    """Merge a batch of review rows into the review table as ``version``; idempotent per version.
-
-    Per (review_id, order_id) the stored row is replaced only by a row that beats it,
-    so re-merging a batch already absorbed leaves the table unchanged.
+    """Merge a batch of review rows into the review table as ``version``; returns the table after it.
+
+    Merge on read: the batch's winning row per (review_id, order_id) is appended as an
+    immutable version (skipped if that version is already committed), and reading takes
+    the winning row per key across the snapshot and versions. Because the winner is a
+    maximum, a stored row is replaced only by a row that beats it, and re-merging a
+    batch already absorbed leaves the table unchanged. A merge writes in proportion to
+    its batch, not to the table.
     """
     schema = SCHEMAS["order_reviews"]
-    prior = [v for v in committed_versions(spark, table) if v < version]
-    current = (
-        spark.read.schema(schema).parquet(version_path(table, prior[-1]))
-        if prior
-        else spark.createDataFrame([], schema)
-    )
-    merged = upsert_latest(current, batch.select(*schema.fieldNames()), REVIEW_KEYS, review_rank())
-    commit_version(spark, table, version, merged)
-    return spark.read.schema(schema).parquet(version_path(table, version))
+    winners = best_per_key(batch.select(*schema.fieldNames()), REVIEW_KEYS, review_rank())
+    commit_version(spark, table, version, winners)
+    return current_reviews(spark, table)
+
+
+def current_reviews(spark: SparkSession, table: str) -> DataFrame:
+    """The review table: per (review_id, order_id), the winning row across all merged batches."""
+    schema = SCHEMAS["order_reviews"]
+    paths = log_paths(spark, table)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return best_per_key(spark.read.schema(schema).parquet(*paths), REVIEW_KEYS, review_rank())
+
+
+def compact_reviews(spark: SparkSession, table: str) -> bool:
+    """Fold the merged batches of the review table into one snapshot (atomic, idempotent)."""
+    return compact(spark, table, current_reviews(spark, table))
 
 
 def upsert_review_snapshot(spark: SparkSession, t: Tables, table: str) -> DataFrame:

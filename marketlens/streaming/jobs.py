@@ -21,12 +21,11 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from marketlens.functions.time import month_start
 from marketlens.operators.merge import (
     best_per_key,
-    commit_folder,
     commit_version,
-    committed_snapshots,
     committed_versions,
+    compact,
+    log_paths,
     read_current,
-    snapshot_path,
     version_path,
 )
 from marketlens.schema import SCHEMAS
@@ -218,10 +217,7 @@ def current_orders(spark: SparkSession, table: str) -> DataFrame:
     Reads the newest compacted snapshot (if any) and only the versions after it.
     """
     schema = SCHEMAS["store_orders"]
-    snapshots = committed_snapshots(spark, table)
-    base = snapshots[-1] if snapshots else -1
-    paths = [snapshot_path(table, base)] if snapshots else []
-    paths += [version_path(table, v) for v in committed_versions(spark, table) if v > base]
+    paths = log_paths(spark, table)
     if not paths:
         return spark.createDataFrame([], schema)
     log = spark.read.schema(schema).parquet(*paths)
@@ -237,8 +233,4 @@ def compact_orders(spark: SparkSession, table: str) -> bool:
     appears by rename. Old versions are left in place for the operator's retention policy.
     Returns True when a new snapshot was written.
     """
-    versions = committed_versions(spark, table)
-    snapshots = committed_snapshots(spark, table)
-    if not versions or (snapshots and snapshots[-1] >= versions[-1]):
-        return False
-    return commit_folder(spark, table, snapshot_path(table, versions[-1]), current_orders(spark, table))
+    return compact(spark, table, current_orders(spark, table))

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from marketlens.operators.merge import commit_version, committed_versions
-from marketlens.plans.maintenance import merge_reviews
+from marketlens.plans.maintenance import compact_reviews, current_reviews, merge_reviews
 from marketlens.schema import DATASETS, SCHEMAS, Tables
 from marketlens.sources import loading, publish
 from marketlens.sources.files import read_csv_table, read_tables
@@ -133,6 +133,8 @@ def test_review_merge_is_idempotent_and_keeps_the_winner(spark, scratch):
     assert len(first) == 2
     assert committed_versions(spark, table) == [1, 2]
     assert commit_version(spark, table, 2, batch) is False
+    assert compact_reviews(spark, table) is True and compact_reviews(spark, table) is False
+    assert sorted(map(tuple, current_reviews(spark, table).collect()), key=str) == first
 
 
 def test_csv_review_text_may_span_lines(spark, scratch):
