@@ -185,3 +185,17 @@ def test_csv_ingest_round_trips_every_table(spark, data_root, scratch):
     for name in DATASETS:
         assert loaded[name].exceptAll(typed[name]).count() == 0, name
         assert typed[name].exceptAll(loaded[name]).count() == 0, name
+
+
+def test_ad_hoc_sql_over_registered_views(spark, data_root):
+    from compare import rows_of_spark, same_multiset
+    from marketlens.plans import payments, sales
+
+    t = read_tables(spark, os.path.join(data_root, "sf0.001"))
+    loading.register_sql_views(spark, t)
+    counts = spark.sql("SELECT payment_type, count(payment_type) AS num_payments FROM order_payments GROUP BY payment_type")
+    assert same_multiset(rows_of_spark(counts), rows_of_spark(payments.payment_method_counts(t)))
+    total = spark.sql(
+        "SELECT CAST(sum(p.payment_value) AS DECIMAL(22,2)) FROM order_payments p JOIN orders o ON p.order_id = o.order_id"
+    ).first()[0]
+    assert total == sales.total_sales(t).first().total_sales
