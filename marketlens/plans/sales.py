@@ -2,8 +2,9 @@
 
 "Sales" here are payments: ``order_payments`` joined to ``store_orders`` on ``order_id``,
 every status included, repeated payment rows counting each time. Only the two
-columns each side needs are scanned; the join shuffles on ``order_id`` and the time
-grouping aggregates partially before its (tiny) shuffle.
+columns each side needs are scanned. Totals sum payments per order first (see
+:func:`paid_orders`), so the join on ``order_id`` meets one row per order on each side,
+and the time grouping aggregates partially before its (tiny) shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import SUM_MONEY, money_sum, ratio
 from marketlens.functions.time import is_weekend, period_start, weekday_name, weekday_number
+from marketlens.operators.joins import payment_totals
 from marketlens.schema import Tables
 
 PURCHASED = "order_purchase_timestamp"
@@ -24,10 +26,24 @@ def paid_purchases(t: Tables) -> DataFrame:
     return t.order_payments.select("order_id", "payment_value").join(orders, "order_id", "inner")
 
 
+def paid_orders(t: Tables) -> DataFrame:
+    """One row per order with payments: its payment total as ``payment_value`` and its purchase time.
+
+    Payments are summed per order before the join: repeated payment rows collapse in
+    map-side partial aggregation, so even an order holding a large share of all payment
+    rows cannot skew the join, and the join reuses the aggregation's partitioning.
+    Sums over these rows equal sums over the row-by-row join.
+    """
+    paid = payment_totals(t.order_payments.select("order_id", "payment_value")).select(
+        "order_id", F.col("paid").alias("payment_value")
+    )
+    return paid.join(t.store_orders.select("order_id", PURCHASED), "order_id", "inner")
+
+
 def period_sales(t: Tables, grain: str, name: str) -> DataFrame:
     """Payment total per purchase ``grain`` (month, week, day or hour), named ``name``, ascending."""
     return (
-        paid_purchases(t)
+        paid_orders(t)
         .groupBy(period_start(PURCHASED, grain).alias(name))
         .agg(money_sum("payment_value").alias("total_sales"))
         .orderBy(name)
@@ -54,7 +70,7 @@ def hourly_sales(t: Tables) -> DataFrame:
 
     Sorted by weekday, then hour of day; the hour start breaks the remaining ties.
     """
-    per_hour = paid_purchases(t).groupBy(period_start(PURCHASED, "hour").alias("hours")).agg(
+    per_hour = paid_orders(t).groupBy(period_start(PURCHASED, "hour").alias("hours")).agg(
         money_sum("payment_value").alias("total_sales")
     )
     return per_hour.select(
@@ -67,7 +83,7 @@ def hourly_sales(t: Tables) -> DataFrame:
 
 def weekday_hour_sales(t: Tables) -> DataFrame:
     """The sales heatmap: payment total per weekday name and hour of day, Sunday first."""
-    cells = paid_purchases(t).groupBy(
+    cells = paid_orders(t).groupBy(
         F.dayofweek(PURCHASED).alias("_dow"),
         weekday_name(PURCHASED).alias("day_of_week"),
         F.hour(PURCHASED).alias("hour_of_day"),
@@ -85,7 +101,7 @@ def payment_month_rows(t: Tables) -> DataFrame:
 
 def total_sales(t: Tables, fx_rate: float = 5.57) -> DataFrame:
     """Overall payment total, without any item fan-out, and the total divided by ``fx_rate``."""
-    total = paid_purchases(t).agg(money_sum("payment_value").alias("total_sales"))
+    total = paid_orders(t).agg(money_sum("payment_value").alias("total_sales"))
     return total.select(
         "total_sales",
         (F.col("total_sales").cast("double") / F.lit(float(fx_rate))).alias("total_sales_converted"),
@@ -97,7 +113,7 @@ def peak_sales_periods(t: Tables, n: int = 1) -> DataFrame:
 
     Day totals are computed once; month totals are rolled up from them.
     """
-    days = paid_purchases(t).groupBy(period_start(PURCHASED, "day").alias("period")).agg(
+    days = paid_orders(t).groupBy(period_start(PURCHASED, "day").alias("period")).agg(
         F.sum("payment_value").alias("total_sales")
     )
     months = days.groupBy(period_start("period", "month").alias("period")).agg(
@@ -115,7 +131,7 @@ def peak_sales_periods(t: Tables, n: int = 1) -> DataFrame:
 
 def weekday_weekend_sales(t: Tables) -> DataFrame:
     """Weekday against weekend payment totals, with the mean over days that had sales."""
-    days = paid_purchases(t).groupBy(F.to_date(PURCHASED).alias("day")).agg(
+    days = paid_orders(t).groupBy(F.to_date(PURCHASED).alias("day")).agg(
         F.sum("payment_value").alias("day_total")
     )
     typed = days.withColumn("day_type", F.when(is_weekend("day"), "weekend").otherwise("weekday"))
@@ -130,7 +146,7 @@ def weekday_weekend_sales(t: Tables) -> DataFrame:
 
 def peak_sales_hours(t: Tables, n: int = 3) -> DataFrame:
     """The ``n`` hours of day with the highest Monday-to-Friday payment totals; ties go to the earlier hour."""
-    weekdays = paid_purchases(t).where(F.dayofweek(PURCHASED).between(2, 6))
+    weekdays = paid_orders(t).where(F.dayofweek(PURCHASED).between(2, 6))
     per_hour = weekdays.groupBy(F.hour(PURCHASED).alias("hour_of_day")).agg(
         money_sum("payment_value").alias("total_sales")
     )
