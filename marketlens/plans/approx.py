@@ -19,7 +19,7 @@ DELIVERED_AT = "order_delivered_customer_date"
 
 def approx_distinct_persons_by_month(t: Tables, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct buying persons per purchase month (relative standard deviation ``rsd``)."""
-    orders = t.store_orders.select("customer_id", month_start(PURCHASED).alias("month"))
+    orders = t.store_orders.select("customer_id", month_start(PURCHASED).alias("month")).distinct()
     people = t.customers.select("customer_id", "customer_unique_id")
     return (
         orders.join(people, "customer_id")

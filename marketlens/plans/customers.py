@@ -19,17 +19,15 @@ from marketlens.schema import Tables
 PURCHASED = "order_purchase_timestamp"
 
 
-def _orders_of_people(t: Tables, *order_columns: str) -> DataFrame:
-    """Orders that have a customers row, with the person (``customer_unique_id``)."""
-    people = t.customers.select("customer_id", "customer_unique_id")
-    return t.store_orders.select("order_id", "customer_id", *order_columns).join(people, "customer_id")
-
-
 def purchase_frequency(t: Tables) -> DataFrame:
     """Joined payment rows per person (not orders: a three-part payment counts three); most first."""
     rows = payment_totals(t.order_payments.select("order_id", "payment_value")).select("order_id", "payment_rows")
-    per_person = rows.join(_orders_of_people(t), "order_id").groupBy("customer_unique_id").agg(
-        F.sum("payment_rows").alias("purchases_frequency")
+    per_id = rows.join(t.store_orders.select("order_id", "customer_id"), "order_id").groupBy("customer_id").agg(
+        F.sum("payment_rows").alias("_rows")
+    )
+    people = t.customers.select("customer_id", "customer_unique_id")
+    per_person = per_id.join(people, "customer_id").groupBy("customer_unique_id").agg(
+        F.sum("_rows").alias("purchases_frequency")
     )
     return per_person.orderBy(F.col("purchases_frequency").desc(), "customer_unique_id")
 
@@ -46,11 +44,11 @@ def order_value(t: Tables) -> DataFrame:
 
 def _item_rows_per_person(t: Tables) -> DataFrame:
     lines = t.order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
-    return (
-        lines.join(_orders_of_people(t), "order_id")
-        .groupBy("customer_unique_id")
-        .agg(F.sum("_lines").alias("n"))
+    per_id = lines.join(t.store_orders.select("order_id", "customer_id"), "order_id").groupBy("customer_id").agg(
+        F.sum("_lines").alias("_lines")
     )
+    people = t.customers.select("customer_id", "customer_unique_id")
+    return per_id.join(people, "customer_id").groupBy("customer_unique_id").agg(F.sum("_lines").alias("n"))
 
 
 def repeat_customer_ratio(t: Tables) -> DataFrame:
@@ -109,12 +107,13 @@ def avg_lifetime_value(t: Tables) -> DataFrame:
 
 def monthly_satisfaction(t: Tables) -> DataFrame:
     """Mean review score and scored responses per month of review creation."""
-    scored = t.order_reviews.where(F.col("review_score").isNotNull()).select(
-        "order_id", "review_score", "review_creation_date"
+    scored = t.order_reviews.where(F.col("review_score").isNotNull())
+    per_order = scored.groupBy("order_id", month_start("review_creation_date").alias("month_reviewed")).agg(
+        F.sum("review_score").alias("_score"), F.count(F.lit(1)).alias("_responses")
     )
-    known = scored.join(t.store_orders.select("order_id"), "order_id", "left_semi")
-    per_month = known.groupBy(month_start("review_creation_date").alias("month_reviewed")).agg(
-        F.sum("review_score").alias("_score"), F.count(F.lit(1)).alias("num_responses")
+    known = per_order.join(t.store_orders.select("order_id"), "order_id", "left_semi")
+    per_month = known.groupBy("month_reviewed").agg(
+        F.sum("_score").alias("_score"), F.sum("_responses").alias("num_responses")
     )
     return per_month.select(
         "month_reviewed", ratio(F.col("_score"), F.col("num_responses")).alias("avg_review_score"), "num_responses"
@@ -123,16 +122,19 @@ def monthly_satisfaction(t: Tables) -> DataFrame:
 
 def customer_growth(t: Tables) -> DataFrame:
     """Orders with a customers row per purchase month (not distinct or first-time buyers)."""
-    known = t.store_orders.select("customer_id", PURCHASED).join(
-        t.customers.select("customer_id"), "customer_id", "left_semi"
+    per_id = t.store_orders.groupBy("customer_id", month_start(PURCHASED).alias("month")).agg(
+        F.count(F.lit(1)).alias("_orders")
     )
-    return known.groupBy(month_start(PURCHASED).alias("month")).agg(F.count(F.lit(1)).alias("num_customers"))
+    known = per_id.join(t.customers.select("customer_id"), "customer_id", "left_semi")
+    return known.groupBy("month").agg(F.sum("_orders").alias("num_customers"))
 
 
 def person_repeat_rate(t: Tables) -> DataFrame:
     """Share of persons with two or more distinct orders, counted by person."""
-    per_person = _orders_of_people(t).groupBy("customer_unique_id").agg(
-        F.count_distinct("order_id").alias("_orders")
+    per_id = t.store_orders.groupBy("customer_id").agg(F.count_distinct("order_id").alias("_orders"))
+    people = t.customers.select("customer_id", "customer_unique_id")
+    per_person = per_id.join(people, "customer_id").groupBy("customer_unique_id").agg(
+        F.sum("_orders").alias("_orders")
     )
     summary = per_person.agg(
         F.count(F.lit(1)).alias("persons"), F.count_if(F.col("_orders") >= 2).alias("repeat_persons")

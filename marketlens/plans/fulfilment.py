@@ -120,12 +120,13 @@ def _delivered_with_date(t: Tables) -> DataFrame:
 
 def late_delivery_rate_by_state(t: Tables) -> DataFrame:
     """Per customer state: delivered orders with a date, how many arrived after the estimate, and the rate."""
-    orders = _delivered_with_date(t).select(
-        "customer_id", (F.col(DELIVERED_AT) > F.col("order_estimated_delivery_date")).alias("_late")
+    per_id = _delivered_with_date(t).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.count_if(F.col(DELIVERED_AT) > F.col("order_estimated_delivery_date")).alias("_late"),
     )
-    joined = orders.join(t.customers.select("customer_id", "customer_state"), "customer_id")
+    joined = per_id.join(t.customers.select("customer_id", "customer_state"), "customer_id")
     per_state = joined.groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("delivered_orders"), F.count_if("_late").alias("late_orders")
+        F.sum("_orders").alias("delivered_orders"), F.sum("_late").alias("late_orders")
     )
     return per_state.withColumn("late_rate", ratio(F.col("late_orders"), F.col("delivered_orders")))
 

@@ -38,10 +38,13 @@ def payment_method_aov_monthly(t: Tables) -> DataFrame:
     delivered = t.store_orders.where(F.col("order_status") == "delivered").select(
         "order_id", month_start("order_purchase_timestamp").alias("month")
     )
-    joined = t.order_payments.select("order_id", "payment_type", "payment_value").join(delivered, "order_id")
-    per_cell = joined.groupBy("payment_type", "month").agg(
+    per_order = t.order_payments.groupBy("order_id", "payment_type").agg(
         F.sum("payment_value").alias("_total"), F.count(F.lit(1)).alias("_rows")
     )
+    joined = per_order.join(delivered, "order_id")
+    per_cell = joined.groupBy("payment_type", "month").agg(
+        F.sum("_total").alias("_total"), F.sum("_rows").alias("_rows")
+    )
     return per_cell.select(
         "payment_type", "month", ratio(F.col("_total"), F.col("_rows")).alias("avg_order_value")
     ).orderBy("month", F.col("payment_type").asc_nulls_last())
