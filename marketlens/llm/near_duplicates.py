@@ -5,11 +5,11 @@ one for each band of their signature. Links are then made in two passes:
 
 1. Each document is compared with one pivot, the first document of the buckets it shares
    most. This joins large groups of near copies at a cost linear in their size.
-2. In buckets that still hold several components, blocks of signatures are compared with
-   each other, and pairs from different components that look similar enough are confirmed.
+2. In buckets that still hold several components, signatures tell which documents may belong
+   to another component than their own, and the shingle sets of these are compared.
 
-No pair of one component is looked at in the second pass, and pairs leave a task only if
-their signatures agree. With 32 bands of 4 minima, two documents of similarity 0.8 share no
+No pair of one component is looked at in the second pass, and a task returns one link at
+most for each component that it joins. With 32 bands of 4 minima, two documents of similarity 0.8 share no
 bucket with a probability of 5 in 100 million.
 """
 
@@ -31,9 +31,13 @@ BANDS = 32
 ROWS = 4
 #: Documents of one bucket whose signatures meet in one task at a time.
 BLOCK = 1024
-#: A pair below the wanted similarity by this much in its signature isn't confirmed: with
-#: 128 minima that is over seven standard deviations at a similarity of 0.8.
-MARGIN = 0.26
+#: A pair below the wanted similarity by this much in its signature isn't looked at closely:
+#: with 128 minima that is over five standard deviations at a similarity of 0.8.
+MARGIN = 0.2
+#: Minima that are compared before the others, with twice the margin.
+FIRST = 32
+#: Bits of the map that tells which documents' shingles are needed.
+MAP_BITS = 2**24
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -91,7 +95,30 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(run, schema)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def only_needed(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose doc_id is in ``ids``, and a few others, without a shuffle.
+
+    The ids travel as a map of hashed bits, two megabytes however many there are.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    spots = ids.select((place + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part"))
+    found = spots.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect()
+    bits = np.zeros(MAP_BITS, bool)
+    for row in found:
+        part = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
+        first = (row["part"] - 1) * len(part)
+        bits[first : first + len(part)] = part
+    shared = table.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    @F.pandas_udf("boolean")
+    def needed(at: pd.Series) -> pd.Series:
+        at = at.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+
+    return table.where(needed(place))
+
+
+def confirmed(pairs: DataFrame, sketched: DataFrame, similarity: int) -> DataFrame:
     """The pairs u, v whose shingle sets have at least ``similarity`` percent in common."""
 
     @F.pandas_udf("boolean")
@@ -105,8 +132,9 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
                 out[i] = 100 * shared >= similarity * (n + m - shared)
         return pd.Series(out)
 
-    one = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"), F.col("n_shingles").alias("n"))
-    two = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"), F.col("n_shingles").alias("m"))
+    sets = sketched.select("doc_id", "shingles", "n_shingles")
+    one = only_needed(sets, pairs.select(F.col("u").alias("doc_id"))).toDF("u", "a", "n")
+    two = only_needed(sets, pairs.select(F.col("v").alias("doc_id"))).toDF("v", "b", "m")
     return pairs.join(one, "u").join(two, "v").where(alike("a", "b", "n", "m")).select("u", "v")
 
 
@@ -119,39 +147,69 @@ def pivot_pairs(buckets: DataFrame) -> DataFrame:
     return shared.groupBy(F.col("doc_id").alias("u")).agg(F.max_by("v", F.struct("count", -F.col("v"))).alias("v"))
 
 
-def remaining_pairs(buckets: DataFrame, unique: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
-    """Similar-looking pairs of one bucket whose documents are in different components so far."""
-    labelled = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
+def _outside_largest(component: np.ndarray) -> np.ndarray:
+    """Rows outside the most common component; any link between two has one such end."""
+    names, which, count = np.unique(component, return_inverse=True, return_counts=True)
+    return np.flatnonzero(which != count.argmax())
+
+
+def remaining_links(buckets: DataFrame, sketched: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
+    """Links between documents of one bucket that are in different components so far."""
+    component = groups.select(F.col("node").alias("doc_id"), "component")
+    labelled = buckets.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     labelled = written(labelled, "buckets")
     mixed = labelled.groupBy("band").agg(
         F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members")
     )
     mixed = written(mixed.where("lo < hi").select("band", "members"), "mixed")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = labelled.join(mixed, "band").withColumn("blocks", blocks)
+    placed = labelled.join(mixed, "band").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = placed.join(unique.select("doc_id", "signature"), "doc_id").select("*", meets.alias("other"))
+    placed = written(placed.select("band", "doc_id", "component", "block", "blocks"), "placed")
+    signs = only_needed(sketched.select("doc_id", "signature"), placed)
+    met = placed.join(signs, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select(
+        "band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "doc_id", "component", "signature"
+    )
     floor = similarity / 100 - MARGIN
 
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+    def near(pdf: pd.DataFrame) -> pd.DataFrame:
+        """The rows that look similar to a row of another component."""
         signs = np.frombuffer(b"".join(pdf["signature"]), np.uint32).reshape(len(pdf), -1)
-        ids, parts, block = pdf["doc_id"].to_numpy(), pdf["component"].to_numpy(), pdf["block"].to_numpy()
-        out = []
-        for i in range(len(pdf) - 1):
-            later = np.flatnonzero(parts[i + 1 :] != parts[i]) + i + 1
-            if pdf["one"].iat[0] != pdf["two"].iat[0]:
-                later = later[block[later] != block[i]]
-            near = later[(signs[later] == signs[i]).mean(axis=1) >= floor]
-            out.append(np.column_stack((np.full(len(near), ids[i]), ids[near])))
-        found = np.concatenate(out) if out else np.zeros((0, 2), np.int64)
-        return pd.DataFrame({"u": found.max(axis=1, initial=0), "v": found.min(axis=1, initial=2**62)})
-
-    met = placed.withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
-    met = met.select("band", "one", "two", "block", "doc_id", "component", "signature")
-    return met.groupBy("band", "one", "two").applyInPandas(compare, "u long, v long").distinct()
+        component = pdf["component"].to_numpy()
+        hit = np.zeros(len(pdf), bool)
+        start = np.ascontiguousarray(signs[:, :FIRST])
+        for i in _outside_largest(component):
+            some = np.flatnonzero((start == start[i]).sum(axis=1) >= FIRST * (floor - MARGIN))
+            some = some[component[some] != component[i]]
+            some = some[(signs[some] == signs[i]).mean(axis=1) >= floor]
+            hit[some] = True
+            hit[i] |= len(some) > 0
+        return pdf.loc[hit, ["band", "one", "two", "doc_id", "component"]]
+
+    def link(pdf: pd.DataFrame) -> pd.DataFrame:
+        """One confirmed link for each two components that have any, as far as they join anew."""
+        sets = [np.frombuffer(s, np.uint32) for s in pdf["shingles"]]
+        ids, size = pdf["doc_id"].to_numpy(), pdf["n_shingles"].to_numpy()
+        component = pdf["component"].to_numpy().copy()
+        names, every = np.unique(np.concatenate(sets), return_inverse=True)
+        begins = np.append(0, np.cumsum([len(s) for s in sets]))
+        marked = np.zeros(len(names), bool)
+        links = []
+        for i in _outside_largest(component):
+            own = every[begins[i] : begins[i + 1]]
+            marked[own] = True
+            shared = np.add.reduceat(marked[every], begins[:-1], dtype=np.int64)
+            marked[own] = False
+            for j in np.flatnonzero(100 * shared >= similarity * (size + size[i] - shared)):
+                if component[j] != component[i]:
+                    links.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+                    component[component == component[j]] = component[i]
+        return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
+
+    by = ["band", "one", "two"]
+    close = written(met.groupBy(*by).applyInPandas(near, "band long, one int, two int, doc_id long, component long"), "close")
+    sets = only_needed(sketched.select("doc_id", "shingles", "n_shingles"), close)
+    return close.join(sets, "doc_id").groupBy(*by).applyInPandas(link, "u long, v long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
@@ -164,15 +222,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     sketched = written(sketches(docs, words), "sketches")
     members = sketched.where("n_shingles > 0").select("doc_id", "set_id")
     first = written(members.groupBy("set_id").agg(F.min("doc_id").alias("first")), "sets")
-    unique = sketched.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    unique = written(unique.select("doc_id", "n_shingles", "signature", "bands", "shingles"), "unique")
-    every = unique.select("doc_id", F.explode("bands").alias("band"))
+    every = sketched.select("doc_id", "bands").join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    every = written(every.select("doc_id", F.explode("bands").alias("band")), "bands")
     shared = written(every.groupBy("band").count().where("count > 1").select("band"), "shared")
     buckets = written(every.join(shared, "band"), "buckets")
-    links = written(confirmed(pivot_pairs(buckets), unique, similarity), "confirmed")
+    links = written(confirmed(written(pivot_pairs(buckets), "pairs"), sketched, similarity), "confirmed")
     groups = written(components(links), "groups")
-    rest = confirmed(remaining_pairs(buckets, unique, groups, similarity), unique, similarity)
-    rest = written(rest, "confirmed")
+    rest = written(remaining_links(buckets, sketched, groups, similarity), "confirmed")
     if not rest.isEmpty():
         groups = written(components(links.union(rest)), "groups")
     merged = first.join(groups.withColumnRenamed("node", "first"), "first", "left")
