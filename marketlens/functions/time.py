@@ -44,11 +44,13 @@ def month_start(ts: Column | str) -> Column:
 
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour days from ``start`` to ``end``, truncated toward zero; NULL if either is NULL."""
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    return F.extract(F.lit("DAY"), _col(end) - _col(start)).cast("long")
 
 
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Microseconds between two zone-less times; subtracting them involves no session zone."""
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def elapsed_hours(start: Column | str, end: Column | str) -> Column:

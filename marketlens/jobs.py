@@ -23,6 +23,7 @@ from marketlens.plans import (
     quality,
     rfm,
     sales,
+    sellers,
     summary,
 )
 from marketlens.sources import loading, publish
@@ -411,3 +412,18 @@ def payment_installments_profile(spark: SparkSession, source: str) -> DataFrame:
 def delivery_time_by_category(spark: SparkSession, source: str) -> DataFrame:
     """Mean delivery days and late share of delivered orders per English category."""
     return products.delivery_time_by_category(read_tables(spark, source))
+
+
+def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """Sales, freight share and late deliveries of every seller."""
+    return sellers.seller_scorecard(read_tables(spark, source))
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift."""
+    return products.products_bought_together(read_tables(spark, source))
+
+
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each month's new customers come back, and what they spend."""
+    return customers.customer_cohort_retention(read_tables(spark, source))

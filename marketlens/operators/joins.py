@@ -12,23 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row limit for lookups that may be broadcast; about 32 MiB of narrow rows.
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if ``df`` provably holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check runs ``df.limit(max_rows + 1).count()``, which stops reading once the
-    limit is passed, so it is cheap even when the side turns out to be large. Beyond the
-    bound the join falls back to a shuffle join, where adaptive execution may still
-    choose a broadcast from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def zip_weights(geolocation: DataFrame) -> DataFrame:
     """One row per (zip prefix, state) with ``w``, the number of geolocation rows holding it.
 
@@ -41,14 +24,10 @@ def zip_weights(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def translate_categories(
-    df: DataFrame,
-    translation: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def translate_categories(df: DataFrame, translation: DataFrame) -> DataFrame:
     """Inner-join ``product_category_name`` to its English label; NULL and unknown codes drop out."""
     lookup = translation.select("product_category_name", "product_category_name_english")
-    return df.join(bounded_broadcast(lookup, max_rows), "product_category_name", "inner")
+    return df.join(lookup, "product_category_name", "inner")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def customer_growth(t: Tables) -> DataFrame:
 
 def person_repeat_rate(t: Tables) -> DataFrame:
     """Share of persons with two or more distinct orders, counted by person."""
-    per_id = t.store_orders.groupBy("customer_id").agg(F.count_distinct("order_id").alias("_orders"))
+    per_id = t.store_orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
     people = t.customers.select("customer_id", "customer_unique_id")
     per_person = per_id.join(people, "customer_id").groupBy("customer_unique_id").agg(
         F.sum("_orders").alias("_orders")
@@ -222,3 +222,51 @@ SELECT count(*) AS persons, count(*) FILTER (WHERE k >= 2) AS repeat_persons,
        CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE k >= 2) AS DOUBLE) / count(*) END AS repeat_rate
 FROM p
 """
+
+
+def customer_cohort_retention(t: Tables) -> DataFrame:
+    """Per month of a person's first order and month since: persons who ordered, and payments.
+
+    Orders are reduced to one row per person and month before cohorts are formed.
+    """
+    paid = payment_totals(t.order_payments.select("order_id", "payment_value"))
+    people = t.customers.select("customer_id", "customer_unique_id")
+    orders = t.store_orders.select("order_id", "customer_id", month_start(PURCHASED).alias("month"))
+    monthly = (
+        orders.join(people, "customer_id")
+        .join(paid, "order_id", "left")
+        .groupBy("customer_unique_id", "month")
+        .agg(F.sum("paid").alias("paid"))
+    )
+    first = monthly.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = (
+        monthly.join(first, "customer_unique_id")
+        .groupBy("cohort_month", since.cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active_persons"), F.sum("paid").cast("decimal(22,2)").alias("payment_total"))
+    )
+    size = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return active.join(size, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_persons",
+        ratio(F.col("active_persons"), F.col("cohort_size")).alias("retention"),
+        "payment_total",
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH bought AS (
+    SELECT customer_unique_id AS person, order_id, date_trunc('month', order_purchase_timestamp)::TIMESTAMP AS month
+    FROM store_orders JOIN customers USING (customer_id)
+), cohorts AS (SELECT person, min(month) AS cohort_month FROM bought GROUP BY person),
+paid AS (SELECT order_id, sum(payment_value) AS paid FROM order_payments GROUP BY order_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+    any_value(cohort_size) AS cohort_size, count(DISTINCT person) AS active_persons,
+    CAST(count(DISTINCT person) AS DOUBLE) / any_value(cohort_size) AS retention,
+    CAST(sum(paid) AS DECIMAL(22,2)) AS payment_total
+FROM bought JOIN cohorts USING (person) JOIN sizes USING (cohort_month) LEFT JOIN paid USING (order_id)
+GROUP BY cohort_month, months_since
+"""

@@ -156,3 +156,40 @@ SELECT category, count(*) AS delivered_orders, CAST(sum(days) AS DOUBLE) / count
 FROM pairs JOIN d ON pairs.order_id = d.order_id
 GROUP BY 1 ORDER BY 3 DESC, 1
 """
+
+
+def products_bought_together(t: Tables) -> DataFrame:
+    """Pairs of products with common orders, and how far chance alone would explain them.
+
+    ``lift`` is the number of common orders over the number expected if products were
+    bought independently. An order's products meet each other within the order only.
+    """
+    held = t.order_items.select("order_id", "product_id").distinct()
+    orders = held.groupBy("product_id").agg(F.count("*").alias("n"))
+    every = t.order_items.agg(F.count_distinct("order_id").alias("every"))
+    pairs = (
+        held.toDF("order_id", "product_a")
+        .join(held.toDF("order_id", "product_b"), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("orders_together"))
+    )
+    counted = pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
+    expected = F.col("orders_a").cast("double") * F.col("orders_b")
+    lift = F.col("orders_together").cast("double") * F.col("every") / expected
+    return counted.join(F.broadcast(every)).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")
+    )
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_items),
+counts AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+    any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+    CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM order_items)
+        / (CAST(any_value(x.n) AS DOUBLE) * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN counts x ON x.product_id = a.product_id JOIN counts y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""

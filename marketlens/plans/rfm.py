@@ -51,7 +51,7 @@ def customer_facts(t: Tables) -> DataFrame:
     is_paid = F.col("paid").isNotNull()
     facts = known.groupBy("customer_id").agg(
         F.max(F.when(is_paid, F.col("order_purchase_timestamp"))).alias("last_purchase_date"),
-        F.count_distinct(F.when(is_paid, F.col("order_id"))).alias("num_orders"),
+        F.count_if(is_paid).alias("num_orders"),
         F.sum("paid").cast(SUM_MONEY).alias("total_spent"),
         F.count(F.lit(1)).alias("all_orders"),
     )

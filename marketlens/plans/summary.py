@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import SUM_MONEY, ratio
@@ -121,9 +121,14 @@ def executive_summary(t: Tables) -> DataFrame:
     def metric(name: str, frame: DataFrame, column: str) -> DataFrame:
         return frame.select(F.lit(name).alias("metric"), F.col(column).cast("double").alias("value"))
 
+    def of_group(key: str, label: str, column: str) -> Column:
+        """The group's figure, which may be NULL; 0 only if there is no such group."""
+        known = F.count_if(F.col(key) == label) > 0
+        return F.when(known, F.max(F.when(F.col(key) == label, F.col(column)))).otherwise(0.0)
+
     def share(name: str, frame: DataFrame, key: str, label: str, column: str) -> DataFrame:
         picked = frame.agg(
-            F.coalesce(F.max(F.when(F.col(key) == label, F.col(column))), F.lit(0.0)).alias("v")
+            of_group(key, label, column).alias("v")
         )
         return metric(name, picked, "v")
 
@@ -136,7 +141,7 @@ def executive_summary(t: Tables) -> DataFrame:
         ]
         picked = frame.agg(
             *[
-                F.coalesce(F.max(F.when(F.col("rfm_segment") == label, F.col(column))), F.lit(0.0)).alias(f"v{i}")
+                of_group("rfm_segment", label, column).alias(f"v{i}")
                 for i, (_, label, column) in enumerate(wanted)
             ]
         )
@@ -200,7 +205,8 @@ def _scalar_sql(sql: str, column: str) -> str:
 
 
 def _share_sql(sql: str, key: str, label: str, column: str) -> str:
-    return f"(SELECT coalesce(max(CASE WHEN {key} = '{label}' THEN CAST({column} AS DOUBLE) END), 0.0) FROM ({sql}) AS part)"
+    figure = f"max(CASE WHEN {key} = '{label}' THEN CAST({column} AS DOUBLE) END)"
+    return f"(SELECT CASE WHEN count(*) FILTER ({key} = '{label}') > 0 THEN {figure} ELSE 0.0 END FROM ({sql}) AS part)"
 
 
 EXECUTIVE_SUMMARY_SQL = "\nUNION ALL\n".join(

@@ -36,24 +36,20 @@ def read_parquet_table(spark: SparkSession, path: str, dataset: str) -> DataFram
 MULTILINE_DATASETS = frozenset({"order_reviews"})
 
 
-def line_separator(spark: SparkSession, path: str) -> str:
-    """``"\r\n"`` if the first line of the extract ends with CRLF, else ``"\n"`` (reads one line)."""
-    first = spark.read.option("lineSep", "\n").text(path).limit(1).collect()
-    return "\r\n" if first and first[0][0].endswith("\r") else "\n"
-
-
 def read_csv_table(spark: SparkSession, path: str, dataset: str, multiline: bool | None = None) -> DataFrame:
     """Read a CSV extract with a header, as text, then conform it to the declared schema.
 
-    Handles a UTF-8 byte-order mark, CRLF line ends, a missing final newline and (for
+    Handles UTF-8 byte-order marks, LF and CRLF line ends, also of different files of one
+    extract, a missing final newline and (for
     free-text datasets, or when ``multiline`` is set) quoted fields spanning lines.
     Blank fields become NULL; nothing is trimmed.
     """
     spans_lines = dataset in MULTILINE_DATASETS if multiline is None else multiline
     reader = spark.read
     if spans_lines:
-        # Name the line separator, so line breaks inside quoted text are kept as written.
-        reader = reader.option("lineSep", line_separator(spark, path))
+        # One separator for every file, so line breaks inside quoted text are kept as written;
+        # where lines end with CRLF, the carriage return is left on the last column.
+        reader = reader.option("lineSep", "\n")
     raw = (
         reader.option("header", True)
         .option("multiLine", spans_lines)
@@ -65,7 +61,10 @@ def read_csv_table(spark: SparkSession, path: str, dataset: str, multiline: bool
         .csv(path)
     )
     # A byte-order mark can survive in the first header name on some readers.
-    raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
+    raw = raw.toDF(*[c.lstrip("﻿").rstrip("\r") for c in raw.columns])
+    if spans_lines:
+        last = raw.columns[-1]
+        raw = raw.withColumn(last, F.nullif(F.regexp_replace(F.col(last), "\\r$", ""), F.lit("")))
     return conform_table(raw, dataset)
 
 

@@ -7,9 +7,8 @@ micro-batch result is committed as table version ``batch_id``; a batch re-run af
 a failure finds its version committed and writes nothing twice, so a stopped job
 restarted from its checkpoint neither loses nor double-counts rows.
 
-No watermark is set by default: late rows, however late, still update their month
-or hour. The state is one row per month, hour or status, so it stays small; pass
-``lateness`` to bound it when a lateness limit is acceptable.
+No watermark is set: late rows, however late, still update their month or hour. The
+state is one row per month, hour or status, so it stays small.
 """
 
 from __future__ import annotations
@@ -93,57 +92,17 @@ def stream_hourly_sales(
     table: str,
     checkpoint: str,
     max_files: int = 1,
-    lateness: str | None = None,
 ) -> DataFrame:
     """Event-time hourly payment totals (tumbling one-hour windows on the purchase time)."""
     payments = read_landing(spark, payments_landing, "order_payments", max_files)
     purchases = orders.select("order_id", PURCHASED)
     joined = payments.join(purchases, "order_id")
-    if lateness:
-        # Watermarks need a zoned timestamp: use the UTC instant with the same wall clock.
-        joined = joined.withColumn("_event", _as_instant(F.col(PURCHASED))).withWatermark("_event", lateness)
-        totals = joined.groupBy(F.window("_event", "1 hour").alias("w")).agg(
-            F.sum("payment_value").cast("decimal(22,2)").alias("total_sales")
-        )
-        flat = totals.select(
-            _as_wall_clock(F.col("w.start")).alias("window_start"),
-            _as_wall_clock(F.col("w.end")).alias("window_end"),
-            "total_sales",
-        )
-    else:
-        totals = joined.groupBy(F.window(PURCHASED, "1 hour").alias("w")).agg(
-            F.sum("payment_value").cast("decimal(22,2)").alias("total_sales")
-        )
-        flat = totals.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_sales"
-        )
-    _run_to_table(spark, flat, table, checkpoint, "complete" if lateness is None else "update")
-    if lateness is None:
-        return read_current(spark, table, HOURLY_SCHEMA)
-    return _latest_per_window(spark, table)
-
-
-def _epoch_ntz():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _as_instant(wall_clock):
-    """The UTC instant whose wall clock equals a zone-less timestamp (no session zone involved)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall_clock))
-
-
-def _as_wall_clock(instant):
-    """Inverse of :func:`_as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
-
-
-def _latest_per_window(spark: SparkSession, table: str) -> DataFrame:
-    versions = committed_versions(spark, table)
-    if not versions:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    frames = spark.read.schema(HOURLY_SCHEMA).parquet(*[version_path(table, v) for v in versions])
-    tagged = frames.withColumn("_v", F.col("_metadata.file_path"))
-    return best_per_key(tagged, ["window_start"], [F.col("_v")]).drop("_v")
+    totals = joined.groupBy(F.window(PURCHASED, "1 hour").alias("w")).agg(
+        F.sum("payment_value").cast("decimal(22,2)").alias("total_sales")
+    )
+    flat = totals.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_sales")
+    _run_to_table(spark, flat, table, checkpoint, "complete")
+    return read_current(spark, table, HOURLY_SCHEMA)
 
 
 def stream_order_status_counts(

@@ -65,3 +65,18 @@ def test_period_starts_ignore_session_zone(spark):
 def test_share_rounds_half_away_from_zero(spark, part, whole, unit, expected):
     df = spark.createDataFrame([(part, whole)], "a decimal(22,2), b decimal(22,2)")
     assert df.select(round_share_half_up(F.col("a"), F.col("b"), unit)).first()[0] == expected
+
+
+def test_durations_do_not_pass_through_the_session_zone(spark):
+    """On 15 October 2017 clocks in São Paulo skipped an hour; times without a zone don't."""
+    row = [(dt.datetime(2017, 10, 14, 12), dt.datetime(2017, 10, 15, 12))]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.createDataFrame(row, "a timestamp_ntz, b timestamp_ntz")
+        got = df.select(
+            whole_days("a", "b"), elapsed_hours("a", "b"), age_hours("a", "b"), whole_days("b", "a")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert tuple(got) == (1, 24.0, 24.0, -1)

@@ -13,7 +13,7 @@ from marketlens.operators.merge import commit_version, committed_versions
 from marketlens.plans.maintenance import compact_reviews, current_reviews, merge_reviews
 from marketlens.schema import DATASETS, SCHEMAS, Tables
 from marketlens.sources import loading, publish
-from marketlens.sources.files import read_csv_table, read_tables
+from marketlens.sources.files import read_csv_table, read_table, read_tables
 
 
 def write_bytes(path: str, data: bytes) -> None:
@@ -199,3 +199,19 @@ def test_ad_hoc_sql_over_registered_views(spark, data_root):
         "SELECT CAST(sum(p.payment_value) AS DECIMAL(22,2)) FROM order_payments p JOIN orders o ON p.order_id = o.order_id"
     ).first()[0]
     assert total == sales.total_sales(t).first().total_sales
+
+
+def test_csv_files_of_one_extract_may_end_lines_differently(spark, scratch):
+    """Reviews made up for the test, with quoted and unquoted text in each file."""
+    folder = os.path.join(scratch, "order_reviews.csv")
+    os.makedirs(folder)
+    head = "review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp"
+    rows = ['{0}1,o,5,,plain,2018-01-01 00:00:00,2018-01-02 03:04:05', '{0}2,o,1,,"two\r\nlines, ""quoted""\nend",2018-01-01 00:00:00,2018-01-02 03:04:05']
+    for name, end, mark, final in (("a", "\n", "", True), ("b", "\r\n", "\ufeff", True), ("c", "\r\n", "", False), ("d", "\n", "\ufeff", False)):
+        text = mark + end.join([head] + [r.format(name) for r in rows]) + end * final
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    got = read_table(spark, scratch, "order_reviews", "csv").collect()
+    want = {f"{n}1": "plain" for n in "abcd"} | {f"{n}2": 'two\r\nlines, "quoted"\nend' for n in "abcd"}
+    assert {r.review_id: r.review_comment_message for r in got} == want
+    assert {r.review_answer_timestamp.second for r in got} == {5} and len(got) == 8

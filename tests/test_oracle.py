@@ -10,7 +10,7 @@ import pytest
 from compare import duck_views, rows_of_duck, rows_of_spark, same_multiset
 from marketlens.sources.files import read_tables
 
-MODULES = ["sales", "payments", "fulfilment", "products", "customers", "geography", "rfm", "summary", "quality"]
+MODULES = ["sales", "payments", "fulfilment", "products", "customers", "geography", "rfm", "summary", "quality", "sellers"]
 WRITERS = {"quarantine_invalid_orders"}
 
 CASES = []

@@ -42,8 +42,6 @@ def test_monthly_and_hourly_sales_survive_restart(spark, scratch):
     ]
     hourly = jobs.stream_hourly_sales(spark, glob, orders, f"{scratch}/h", f"{scratch}/hc")
     assert sorted(map(tuple, hourly.collect())) == expected_hours
-    bounded = jobs.stream_hourly_sales(spark, glob, orders, f"{scratch}/hb", f"{scratch}/hbc", lateness="3650 days")
-    assert sorted(map(tuple, bounded.collect())) == expected_hours
 
 
 def test_status_counts_and_upsert_take_the_last_row(spark, scratch):
