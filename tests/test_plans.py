@@ -50,16 +50,16 @@ def test_rfm_scores_never_window_over_all_customers(spark, data_root):
     assert not re.search(r"row_number\(\)", text)
 
 
-# Exchanges in the large-data plan (static broadcasts off); a rise means a new shuffle.
+# Exchanges in the large-data plan (static broadcasts off, so small lookups shuffle too); a rise means a new shuffle.
 SHUFFLE_BUDGET = {
     "monthly_sales": 4,
     "hourly_sales": 4,
-    "category_sales": 6,
-    "category_performance": 5,
+    "category_sales": 8,
+    "category_performance": 7,
     "purchase_frequency": 6,
     "state_lifetime_value": 5,
     "state_sales": 9,
-    "state_category_share": 13,
+    "state_category_share": 15,
     "top_zip_prefixes": 5,
     "kpi_summary": 9,
     "monthly_kpi_trend": 5,
