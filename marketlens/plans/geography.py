@@ -100,14 +100,14 @@ def state_delivery_time(t: Tables) -> DataFrame:
 
 def _state_category_totals(t: Tables) -> DataFrame:
     items = t.order_items.select("order_id", "product_id", "price")
-    labelled = translate_categories(with_category(items, t.products), t.product_category_name_translation)
     orders = t.store_orders.select("order_id", "customer_id")
-    located = _with_zip(t, labelled.join(orders, "order_id"))
-    per_zip = located.groupBy(ZIP, F.col("product_category_name_english").alias("category")).agg(
+    per_zip = _with_zip(t, items.join(orders, "order_id")).groupBy(ZIP, "product_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("price").alias("_price")
     )
-    weighted = per_zip.join(_weights(t), ZIP)
-    return weighted.groupBy(F.col("geolocation_state").alias("state"), "category").agg(
+    weighted = with_category(per_zip.join(_weights(t), ZIP), t.products)
+    labelled = translate_categories(weighted, t.product_category_name_translation)
+    category = F.col("product_category_name_english").alias("category")
+    return labelled.groupBy(F.col("geolocation_state").alias("state"), category).agg(
         F.sum(F.col("_lines") * F.col("w")).cast("long").alias("num_orders"),
         F.sum(F.col("_price") * F.col("w")).cast(SUM_MONEY).alias("total_sales"),
     )
@@ -162,7 +162,7 @@ def region_delivery_hours(t: Tables, prefix: str = "BR-") -> DataFrame:
     """Distinct (prefixed state, calendar-age delivery hours) pairs over delivered orders."""
     orders = delivered_orders(t).select("customer_id", age_hours(PURCHASED, DELIVERED_AT).alias("delivery_hours"))
     pairs = _weights(t).select(ZIP, "geolocation_state")
-    located = _with_zip(t, orders).join(pairs, ZIP)
+    located = _with_zip(t, orders).select(ZIP, "delivery_hours").distinct().join(pairs, ZIP)
     return located.select(
         F.concat(F.lit(prefix), F.col("geolocation_state")).alias("region"), "delivery_hours"
     ).distinct()

@@ -1,8 +1,8 @@
 """Category performance: revenue, quantities and payment totals per English category.
 
 Categories come from an inner lookup join, so products with a NULL or untranslated
-category drop out; labels pass through exactly as stored. The lookup is broadcast
-only after a bounded row count proves it small.
+category drop out; labels pass through exactly as stored. Item lines are summed per product
+before they meet the products, so a product with a large share of all lines is one row there.
 
 The payment-credited figures (``category_sales``, ``top_categories``) give every item
 line of an order the order's whole payment total, by definition of these reports. Rather
@@ -30,13 +30,19 @@ def categorised_items(t: Tables, *columns: str) -> DataFrame:
     return translate_categories(with_category(items, t.products), t.product_category_name_translation)
 
 
+def labelled_products(t: Tables, per_product: DataFrame) -> DataFrame:
+    """Rows summed per product, with each product's English category."""
+    return translate_categories(with_category(per_product, t.products), t.product_category_name_translation)
+
+
 def category_sales(t: Tables) -> DataFrame:
     """Payment total per English category, each order's payments credited once per item line."""
-    lines = categorised_items(t, "order_id")
     paid = payment_totals(t.order_payments.select("order_id", "payment_value")).select("order_id", "paid")
-    credited = lines.join(paid, "order_id").select(CATEGORY, "paid")
+    lines = t.order_items.select("order_id", "product_id").join(paid, "order_id")
+    per_product = lines.groupBy("product_id").agg(F.sum("paid").alias("paid"))
     return (
-        credited.groupBy(CATEGORY)
+        labelled_products(t, per_product)
+        .groupBy(CATEGORY)
         .agg(F.sum("paid").cast(SUM_MONEY).alias("total_sales"))
         .orderBy(F.col("total_sales").desc(), F.col(CATEGORY).asc())
     )
@@ -56,10 +62,11 @@ def category_performance(t: Tables, n: int = 10) -> DataFrame:
     items = t.order_items.select("order_id", "product_id", "order_item_id", "price").join(
         delivered, "order_id", "left_semi"
     )
-    labelled = translate_categories(with_category(items, t.products), t.product_category_name_translation)
-    per_category = labelled.groupBy(F.col(CATEGORY).alias("category")).agg(
-        money_sum("price").alias("total_revenue"),
-        F.sum(F.col("order_item_id").cast("long")).alias("total_quantity"),
+    per_product = items.groupBy("product_id").agg(
+        F.sum("price").alias("_price"), F.sum(F.col("order_item_id").cast("long")).alias("_quantity")
+    )
+    per_category = labelled_products(t, per_product).groupBy(F.col(CATEGORY).alias("category")).agg(
+        money_sum("_price").alias("total_revenue"), F.sum("_quantity").alias("total_quantity")
     )
     return per_category.orderBy(
         F.col("total_revenue").desc(), F.col("total_quantity").desc(), F.col("category").asc()
@@ -69,9 +76,12 @@ def category_performance(t: Tables, n: int = 10) -> DataFrame:
 def category_monthly_sales(t: Tables) -> DataFrame:
     """Item revenue and item lines per English category and purchase month, any status."""
     orders = t.store_orders.select("order_id", month_start("order_purchase_timestamp").alias("month"))
-    lines = categorised_items(t, "order_id", "price").join(orders, "order_id")
-    return lines.groupBy(F.col(CATEGORY).alias("category"), "month").agg(
-        money_sum("price").alias("revenue"), F.count(F.lit(1)).alias("item_lines")
+    lines = t.order_items.select("order_id", "product_id", "price").join(orders, "order_id")
+    per_product = lines.groupBy("product_id", "month").agg(
+        F.sum("price").alias("_price"), F.count(F.lit(1)).alias("_lines")
+    )
+    return labelled_products(t, per_product).groupBy(F.col(CATEGORY).alias("category"), "month").agg(
+        money_sum("_price").alias("revenue"), F.sum("_lines").alias("item_lines")
     )
 
 
