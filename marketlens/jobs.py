@@ -1,15 +1,16 @@
 """Runnable jobs: one function per analysis, taking a Spark session and the folder of the datasets.
 
 Each job reads the Parquet datasets under ``source`` (``<source>/<dataset>.parquet``),
-runs one analysis and returns its lazy DataFrame; nothing is collected. Jobs that
-write tables take or create their own target folders.
+runs one analysis and returns its DataFrame. Most are lazy; the RFM, learning and writing
+jobs run Spark jobs while they are built. Jobs that write create their own target folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
     approx,
@@ -26,320 +27,85 @@ from marketlens.plans import (
     sellers,
     summary,
 )
+from marketlens.schema import Tables
 from marketlens.sources import loading, publish
 from marketlens.sources.files import read_tables
 from marketlens.sources.storage import new_work_dir
 
 
-
-def monthly_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Payment total per calendar month of purchase; months without payments are absent."""
-    return sales.monthly_sales(read_tables(spark, source))
-
-
-def weekly_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Payment total per purchase week; weeks start on Monday 00:00."""
-    return sales.weekly_sales(read_tables(spark, source))
-
-
-def daily_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Payment total per calendar day of purchase."""
-    return sales.daily_sales(read_tables(spark, source))
-
-
-def hourly_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Payment total per calendar hour of purchase, with weekday (Sunday = 0) and hour of day."""
-    return sales.hourly_sales(read_tables(spark, source))
-
-
-def weekday_hour_sales(spark: SparkSession, source: str) -> DataFrame:
-    """The sales heatmap: payment total per weekday name and hour of day, Sunday first."""
-    return sales.weekday_hour_sales(read_tables(spark, source))
-
-
-def payment_month_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Every joined payment with its purchase month, unaggregated (a chart's raw points)."""
-    return sales.payment_month_rows(read_tables(spark, source))
-
-
-def total_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Overall payment total, without any item fan-out, and the total divided by ``fx_rate``."""
-    return sales.total_sales(read_tables(spark, source))
-
-
-def peak_sales_periods(spark: SparkSession, source: str) -> DataFrame:
-    """The ``n`` best months and the ``n`` best days by payment total; ties go to the earlier period."""
-    return sales.peak_sales_periods(read_tables(spark, source))
-
-
-def weekday_weekend_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Weekday against weekend payment totals, with the mean over days that had sales."""
-    return sales.weekday_weekend_sales(read_tables(spark, source))
-
-
-def peak_sales_hours(spark: SparkSession, source: str) -> DataFrame:
-    """The ``n`` hours of day with the highest Monday-to-Friday payment totals; ties go to the earlier hour."""
-    return sales.peak_sales_hours(read_tables(spark, source))
-
-
-def payment_method_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Row count and payment total per method (NULL is its own group), largest total first."""
-    return payments.payment_method_totals(read_tables(spark, source))
-
-
-def payment_method_aov(spark: SparkSession, source: str) -> DataFrame:
-    """Mean payment value per payment row (not per order) for each method, highest first."""
-    return payments.payment_method_aov(read_tables(spark, source))
-
-
-def payment_method_aov_monthly(spark: SparkSession, source: str) -> DataFrame:
-    """Mean payment value per method and purchase month, over delivered orders; by month."""
-    return payments.payment_method_aov_monthly(read_tables(spark, source))
-
-
-def payment_method_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Non-NULL type count per method: the NULL group is present and shows 0."""
-    return payments.payment_method_counts(read_tables(spark, source))
-
-
-def payment_method_share(spark: SparkSession, source: str) -> DataFrame:
-    """Each method's share of payment rows and of payment value, as fractions of the whole."""
-    return payments.payment_method_share(read_tables(spark, source))
-
-
-def processing_time(spark: SparkSession, source: str) -> DataFrame:
-    """Whole days from purchase to delivery per delivered order; longest first, unknown first."""
-    return fulfilment.processing_time(read_tables(spark, source))
-
-
-def approval_to_delivery(spark: SparkSession, source: str) -> DataFrame:
-    """Whole days from payment approval to delivery per delivered order; longest first, unknown first."""
-    return fulfilment.approval_to_delivery(read_tables(spark, source))
-
-
-def delivery_vs_estimate(spark: SparkSession, source: str) -> DataFrame:
-    """Whole days each delivered order arrived after its estimate (negative is early), with its state."""
-    return fulfilment.delivery_vs_estimate(read_tables(spark, source))
-
-
-def delivery_success_rate(spark: SparkSession, source: str) -> DataFrame:
-    """Delivered orders over all orders, by status alone; NULL when there are no orders."""
-    return fulfilment.delivery_success_rate(read_tables(spark, source))
-
-
-def monthly_delivery_success(spark: SparkSession, source: str) -> DataFrame:
-    """Orders, delivered orders and their ratio per purchase month."""
-    return fulfilment.monthly_delivery_success(read_tables(spark, source))
-
-
-def delivery_hours_vs_value(spark: SparkSession, source: str) -> DataFrame:
-    """Per delivered order with a payment: elapsed delivery hours and the order's payment total."""
-    return fulfilment.delivery_hours_vs_value(read_tables(spark, source))
-
-
-def avg_delivery_days(spark: SparkSession, source: str) -> DataFrame:
-    """Mean of whole purchase-to-delivery days over delivered orders with a delivery date."""
-    return fulfilment.avg_delivery_days(read_tables(spark, source))
-
-
-def avg_stage_days(spark: SparkSession, source: str) -> DataFrame:
-    """Mean elapsed days between two order timestamps over orders (any status) having both."""
-    return fulfilment.avg_stage_days(read_tables(spark, source))
-
-
-def late_delivery_rate_by_state(spark: SparkSession, source: str) -> DataFrame:
-    """Per customer state: delivered orders with a date, how many arrived after the estimate, and the rate."""
-    return fulfilment.late_delivery_rate_by_state(read_tables(spark, source))
-
-
-def review_score_by_lateness(spark: SparkSession, source: str) -> DataFrame:
-    """Mean review score of on-time against late delivered orders; every scored review row counts."""
-    return fulfilment.review_score_by_lateness(read_tables(spark, source))
-
-
-def category_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Payment total per English category, each order's payments credited once per item line."""
-    return products.category_sales(read_tables(spark, source))
-
-
-def top_categories(spark: SparkSession, source: str) -> DataFrame:
-    """The ``n`` categories with the highest payment-credited totals; ties by label."""
-    return products.top_categories(read_tables(spark, source))
-
-
-def category_performance(spark: SparkSession, source: str) -> DataFrame:
-    """Top ``n`` categories by item revenue over delivered orders, with the summed line numbers."""
-    return products.category_performance(read_tables(spark, source))
-
-
-def category_monthly_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Item revenue and item lines per English category and purchase month, any status."""
-    return products.category_monthly_sales(read_tables(spark, source))
-
-
-def purchase_frequency(spark: SparkSession, source: str) -> DataFrame:
-    """Joined payment rows per person (not orders: a three-part payment counts three); most first."""
-    return customers.purchase_frequency(read_tables(spark, source))
-
-
-def order_value(spark: SparkSession, source: str) -> DataFrame:
-    """Per order with items: item total with freight, number of item lines, and their mean."""
-    return customers.order_value(read_tables(spark, source))
-
-
-def repeat_customer_ratio(spark: SparkSession, source: str) -> DataFrame:
-    """Share of joined item rows held by persons with more than one item row."""
-    return customers.repeat_customer_ratio(read_tables(spark, source))
-
-
-def state_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
-    """Per customer state: orders, spend, mean payment row, purchase span and lifetime value."""
-    return customers.state_lifetime_value(read_tables(spark, source))
-
-
-def avg_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
-    """Plain mean over states of the state lifetime value; every state weighs the same."""
-    return customers.avg_lifetime_value(read_tables(spark, source))
-
-
-def monthly_satisfaction(spark: SparkSession, source: str) -> DataFrame:
-    """Mean review score and scored responses per month of review creation."""
-    return customers.monthly_satisfaction(read_tables(spark, source))
-
-
-def customer_growth(spark: SparkSession, source: str) -> DataFrame:
-    """Orders with a customers row per purchase month (not distinct or first-time buyers)."""
-    return customers.customer_growth(read_tables(spark, source))
-
-
-def person_repeat_rate(spark: SparkSession, source: str) -> DataFrame:
-    """Share of persons with two or more distinct orders, counted by person."""
-    return customers.person_repeat_rate(read_tables(spark, source))
-
-
-def geolocation_zip_weights(spark: SparkSession, source: str) -> DataFrame:
-    """One row per (zip prefix, state) pair of geolocation with ``w``, its number of rows."""
-    return geography.geolocation_zip_weights(read_tables(spark, source))
-
-
-def state_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Joined item rows and item revenue per geolocation state, the fan-out included; top sales first."""
-    return geography.state_sales(read_tables(spark, source))
-
-
-def customer_density(spark: SparkSession, source: str) -> DataFrame:
-    """Per geolocation state: joined rows with a known person, joined item rows and item revenue."""
-    return geography.customer_density(read_tables(spark, source))
-
-
-def state_delivery_time(spark: SparkSession, source: str) -> DataFrame:
-    """Fan-out-weighted mean of whole purchase-to-delivery days of delivered orders per state; fastest first."""
-    return geography.state_delivery_time(read_tables(spark, source))
-
-
-def state_category_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Joined item rows and item revenue per geolocation state and English category."""
-    return geography.state_category_sales(read_tables(spark, source))
-
-
-def state_category_share(spark: SparkSession, source: str) -> DataFrame:
-    """Each category's share of its state's revenue and item rows, rounded half away from zero."""
-    return geography.state_category_share(read_tables(spark, source))
-
-
-def top_zip_prefixes(spark: SparkSession, source: str) -> DataFrame:
-    """The ``n`` (state, zip prefix) pairs with the most joined order rows; ties by state, then prefix."""
-    return geography.top_zip_prefixes(read_tables(spark, source))
-
-
-def state_customers(spark: SparkSession, source: str) -> DataFrame:
-    """Distinct customer ids per prefixed geolocation state code; a prefix in two states counts in both."""
-    return geography.state_customers(read_tables(spark, source))
-
-
-def region_delivery_hours(spark: SparkSession, source: str) -> DataFrame:
-    """Distinct (prefixed state, calendar-age delivery hours) pairs over delivered orders."""
-    return geography.region_delivery_hours(read_tables(spark, source))
-
-
-def fast_delivery_states(spark: SparkSession, source: str) -> DataFrame:
-    """States whose fan-out mean delivery days are strictly below ``max_days`` (default: overall mean)."""
-    return geography.fast_delivery_states(read_tables(spark, source))
-
-
-def rfm_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """Per ``customer_id`` with a paid order and a customers row: last purchase, paid orders, spend."""
-    return rfm.rfm_metrics(read_tables(spark, source))
-
-
-def rfm_scores(spark: SparkSession, source: str) -> DataFrame:
-    """RFM metrics with recency, frequency and monetary quintiles and their cell code."""
-    return rfm.rfm_scores(read_tables(spark, source))
-
-
-def rfm_segments(spark: SparkSession, source: str) -> DataFrame:
-    """Each scored customer id with its three scores, cell code and segment label."""
-    return rfm.rfm_segments(read_tables(spark, source))
-
-
-def rfm_segment_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Orders of any status placed by each segment's customer ids; most first."""
-    return rfm.rfm_segment_orders(read_tables(spark, source))
-
-
-def rfm_segment_spend(spark: SparkSession, source: str) -> DataFrame:
-    """Payment total per segment; equals the segment's summed RFM spend."""
-    return rfm.rfm_segment_spend(read_tables(spark, source))
-
-
-def rfm_segment_share(spark: SparkSession, source: str) -> DataFrame:
-    """Each segment's share of scored customers, of their orders and of their spend."""
-    return rfm.rfm_segment_share(read_tables(spark, source))
-
-
-def at_risk_customers(spark: SparkSession, source: str) -> DataFrame:
-    """Customer ids labelled At Risk with their person, last purchase and spend; biggest spenders first."""
-    return rfm.at_risk_customers(read_tables(spark, source))
-
-
-def kpi_summary(spark: SparkSession, source: str) -> DataFrame:
-    """One row over the orders x payments x items x customers x products join (p x i rows per order)."""
-    return summary.kpi_summary(read_tables(spark, source))
-
-
-def monthly_kpi_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Per purchase month: orders, delivered orders, payment total and mean review score."""
-    return summary.monthly_kpi_trend(read_tables(spark, source))
-
-
-def state_scorecard(spark: SparkSession, source: str) -> DataFrame:
-    """One row per customer state: orders, delivered orders, payments, delivery days and review score."""
-    return summary.state_scorecard(read_tables(spark, source))
-
-
-def executive_summary(spark: SparkSession, source: str) -> DataFrame:
-    """The written findings' headline figures as (metric, value) rows; 0 where a share's group is absent."""
-    return summary.executive_summary(read_tables(spark, source))
-
-
-def approx_distinct_persons_by_month(spark: SparkSession, source: str) -> DataFrame:
-    """Approximate distinct buying persons per purchase month (relative standard deviation ``rsd``)."""
-    return approx.approx_distinct_persons_by_month(read_tables(spark, source))
-
-
-def approx_delivery_days_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Per customer state: delivered orders and approximate median and 90th percentile of delivery days."""
-    return approx.approx_delivery_days_quantiles(read_tables(spark, source))
-
-
-def approx_heavy_hitter_products(spark: SparkSession, source: str) -> DataFrame:
-    """Products holding at least ``share`` of all item lines, with their line counts."""
-    return approx.approx_heavy_hitter_products(read_tables(spark, source))
-
-
-def validate_tables(spark: SparkSession, source: str) -> DataFrame:
-    """Failing-row counts of the seventeen data-quality checks over the raw tables."""
-    return quality.validate_tables(read_tables(spark, source))
+def over_tables(analysis: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The analysis as a job that reads its tables from a folder."""
+
+    def job(spark: SparkSession, source: str) -> DataFrame:
+        return analysis(read_tables(spark, source))
+
+    job.__name__ = analysis.__name__
+    job.__doc__ = analysis.__doc__
+    return job
+
+
+monthly_sales = over_tables(sales.monthly_sales)
+weekly_sales = over_tables(sales.weekly_sales)
+daily_sales = over_tables(sales.daily_sales)
+hourly_sales = over_tables(sales.hourly_sales)
+weekday_hour_sales = over_tables(sales.weekday_hour_sales)
+payment_month_rows = over_tables(sales.payment_month_rows)
+total_sales = over_tables(sales.total_sales)
+peak_sales_periods = over_tables(sales.peak_sales_periods)
+weekday_weekend_sales = over_tables(sales.weekday_weekend_sales)
+peak_sales_hours = over_tables(sales.peak_sales_hours)
+payment_method_totals = over_tables(payments.payment_method_totals)
+payment_method_aov = over_tables(payments.payment_method_aov)
+payment_method_aov_monthly = over_tables(payments.payment_method_aov_monthly)
+payment_method_counts = over_tables(payments.payment_method_counts)
+payment_method_share = over_tables(payments.payment_method_share)
+processing_time = over_tables(fulfilment.processing_time)
+approval_to_delivery = over_tables(fulfilment.approval_to_delivery)
+delivery_vs_estimate = over_tables(fulfilment.delivery_vs_estimate)
+delivery_success_rate = over_tables(fulfilment.delivery_success_rate)
+monthly_delivery_success = over_tables(fulfilment.monthly_delivery_success)
+delivery_hours_vs_value = over_tables(fulfilment.delivery_hours_vs_value)
+avg_delivery_days = over_tables(fulfilment.avg_delivery_days)
+avg_stage_days = over_tables(fulfilment.avg_stage_days)
+late_delivery_rate_by_state = over_tables(fulfilment.late_delivery_rate_by_state)
+review_score_by_lateness = over_tables(fulfilment.review_score_by_lateness)
+category_sales = over_tables(products.category_sales)
+top_categories = over_tables(products.top_categories)
+category_performance = over_tables(products.category_performance)
+category_monthly_sales = over_tables(products.category_monthly_sales)
+purchase_frequency = over_tables(customers.purchase_frequency)
+order_value = over_tables(customers.order_value)
+repeat_customer_ratio = over_tables(customers.repeat_customer_ratio)
+state_lifetime_value = over_tables(customers.state_lifetime_value)
+avg_lifetime_value = over_tables(customers.avg_lifetime_value)
+monthly_satisfaction = over_tables(customers.monthly_satisfaction)
+customer_growth = over_tables(customers.customer_growth)
+person_repeat_rate = over_tables(customers.person_repeat_rate)
+geolocation_zip_weights = over_tables(geography.geolocation_zip_weights)
+state_sales = over_tables(geography.state_sales)
+customer_density = over_tables(geography.customer_density)
+state_delivery_time = over_tables(geography.state_delivery_time)
+state_category_sales = over_tables(geography.state_category_sales)
+state_category_share = over_tables(geography.state_category_share)
+top_zip_prefixes = over_tables(geography.top_zip_prefixes)
+state_customers = over_tables(geography.state_customers)
+region_delivery_hours = over_tables(geography.region_delivery_hours)
+fast_delivery_states = over_tables(geography.fast_delivery_states)
+rfm_metrics = over_tables(rfm.rfm_metrics)
+rfm_scores = over_tables(rfm.rfm_scores)
+rfm_segments = over_tables(rfm.rfm_segments)
+rfm_segment_orders = over_tables(rfm.rfm_segment_orders)
+rfm_segment_spend = over_tables(rfm.rfm_segment_spend)
+rfm_segment_share = over_tables(rfm.rfm_segment_share)
+at_risk_customers = over_tables(rfm.at_risk_customers)
+kpi_summary = over_tables(summary.kpi_summary)
+monthly_kpi_trend = over_tables(summary.monthly_kpi_trend)
+state_scorecard = over_tables(summary.state_scorecard)
+executive_summary = over_tables(summary.executive_summary)
+approx_distinct_persons_by_month = over_tables(approx.approx_distinct_persons_by_month)
+approx_delivery_days_quantiles = over_tables(approx.approx_delivery_days_quantiles)
+approx_heavy_hitter_products = over_tables(approx.approx_heavy_hitter_products)
+validate_tables = over_tables(quality.validate_tables)
 
 
 def quarantine_invalid_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -374,7 +140,8 @@ def read_tables_jdbc(spark: SparkSession, source: str) -> DataFrame:
 
 def publish_dashboard_datasets(spark: SparkSession, source: str) -> DataFrame:
     """Materialise the fourteen dashboard result sets into a fresh folder; rows per dataset."""
-    return publish.publish_dashboard_datasets(spark, read_tables(spark, source), new_work_dir(spark, "dashboard"))
+    target = new_work_dir(spark, "dashboard")
+    return publish.publish_dashboard_datasets(spark, read_tables(spark, source), target, run="first")
 
 
 def build_person_dimension(spark: SparkSession, source: str) -> DataFrame:
@@ -389,41 +156,11 @@ def upsert_review_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return maintenance.upsert_review_snapshot(spark, read_tables(spark, source), table)
 
 
-def customer_rfm_clusters(spark: SparkSession, source: str) -> DataFrame:
-    """K-means clusters of persons by recency, frequency and spend."""
-    return learning.customer_rfm_clusters(read_tables(spark, source))
-
-
-def late_delivery_classifier(spark: SparkSession, source: str) -> DataFrame:
-    """Late-arrival probability of recent delivered orders from a model trained on earlier ones."""
-    return learning.late_delivery_classifier(read_tables(spark, source))
-
-
-def monthly_sales_forecast(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly payment totals with a linear-trend forecast of the next three months."""
-    return learning.monthly_sales_forecast(read_tables(spark, source))
-
-
-def payment_installments_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Payment rows, value and shares per method and number of installments."""
-    return payments.payment_installments_profile(read_tables(spark, source))
-
-
-def delivery_time_by_category(spark: SparkSession, source: str) -> DataFrame:
-    """Mean delivery days and late share of delivered orders per English category."""
-    return products.delivery_time_by_category(read_tables(spark, source))
-
-
-def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
-    """Sales, freight share and late deliveries of every seller."""
-    return sellers.seller_scorecard(read_tables(spark, source))
-
-
-def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
-    """Pairs of products bought in the same order, with their lift."""
-    return products.products_bought_together(read_tables(spark, source))
-
-
-def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """How many of each month's new customers come back, and what they spend."""
-    return customers.customer_cohort_retention(read_tables(spark, source))
+customer_rfm_clusters = over_tables(learning.customer_rfm_clusters)
+late_delivery_classifier = over_tables(learning.late_delivery_classifier)
+monthly_sales_forecast = over_tables(learning.monthly_sales_forecast)
+payment_installments_profile = over_tables(payments.payment_installments_profile)
+delivery_time_by_category = over_tables(products.delivery_time_by_category)
+seller_scorecard = over_tables(sellers.seller_scorecard)
+products_bought_together = over_tables(products.products_bought_together)
+customer_cohort_retention = over_tables(customers.customer_cohort_retention)

@@ -1,9 +1,11 @@
-"""Publish dashboard result sets, one folder each, atomically and restartably.
+"""Publish dashboard result sets, one folder each, replaced as a whole and restartably.
 
 Each result is written to a fresh staging folder and renamed into place only once the
-write committed, so a dataset folder is either absent or complete. A run that stopped
-midway is finished by running it again: complete folders are kept, missing ones are
-written. Results are deterministic, so a kept folder equals what a fresh run writes.
+write committed, so a dataset folder is either absent or complete. Every folder records the
+run that wrote it. A run that stopped midway is finished by running it again under the same
+name: it keeps the folders it completed. A run with another name replaces them all. The
+replaced folder stays beside the new one as ``<dataset>.replaced-<id>`` for readers that
+still use it; removing those is left to the owner of the target.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlens.plans import customers, fulfilment, geography, payments, products, rfm, sales, summary
 from marketlens.schema import Tables
-from marketlens.sources.storage import is_complete, move_into_place, path_exists, remove_own
+from marketlens.sources.storage import is_complete, mark, move_into_place, path_exists, remove_own
 
 # The dashboard's result sets, in display order.
 DASHBOARD_DATASETS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -37,19 +39,24 @@ DASHBOARD_DATASETS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def publish_dataset(spark: SparkSession, build: Callable[[], DataFrame], final: str) -> bool:
-    """Write ``build()`` to ``final`` unless a complete copy is already there; True if written now.
+def publish_dataset(spark: SparkSession, build: Callable[[], DataFrame], final: str, run: str) -> bool:
+    """Write ``build()`` to ``final`` unless this run already did; True if written now.
 
-    ``build`` is only called when the folder is missing, so kept datasets cost nothing.
+    ``build`` is only called when there is something to write, so kept datasets cost nothing.
     """
-    if is_complete(spark, final):
+    label = f"_RUN-{run}"
+    if path_exists(spark, f"{final}/{label}"):
         return False
-    if path_exists(spark, final):
+    if path_exists(spark, final) and not is_complete(spark, final):
         raise RuntimeError(f"{final} exists but was not published by a committed write")
-    staged = f"{final.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    staged = f"{final}.staging-{uuid.uuid4().hex[:12]}"
     build().write.mode("errorifexists").parquet(staged)
+    mark(spark, staged, label)
+    if path_exists(spark, final):
+        move_into_place(spark, final, f"{final}.replaced-{uuid.uuid4().hex[:12]}")
     if not move_into_place(spark, staged, final):
         remove_own(spark, staged)
+        raise RuntimeError(f"another run published {final} at the same time")
     return True
 
 
@@ -57,14 +64,19 @@ def publish_dashboard_datasets(
     spark: SparkSession,
     t: Tables,
     target: str,
+    run: str,
     datasets: dict[str, Callable[[Tables], DataFrame]] | None = None,
 ) -> DataFrame:
-    """Materialise each dashboard result set under ``target/<name>``; returns rows per written folder."""
+    """Materialise each dashboard result set under ``target/<name>``; returns rows per written folder.
+
+    ``run`` names this refresh, for example by its date. Repeat the name to finish a refresh
+    that stopped, and take a new one to replace what is there. It becomes part of a file name.
+    """
     chosen = DASHBOARD_DATASETS if datasets is None else datasets
     counts = []
     for name, build in chosen.items():
         final = f"{target.rstrip('/')}/{name}"
-        publish_dataset(spark, lambda build=build: build(t), final)
+        publish_dataset(spark, lambda build=build: build(t), final, run)
         counts.append((name, spark.read.parquet(final).count()))
     schema = StructType([StructField("dataset", StringType(), False), StructField("rows_written", LongType(), False)])
     return spark.createDataFrame(counts, schema)

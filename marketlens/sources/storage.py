@@ -2,7 +2,7 @@
 
 Work folders live under the cluster's checkpoint directory (``spark.checkpoint.dir``),
 which every executor can reach. Folder moves go through the Hadoop FileSystem of the
-target path, so they work on HDFS, object stores and local disks alike.
+target path. They need a file system that renames folders atomically, as HDFS and local disks do.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -70,11 +71,24 @@ def move_into_place(spark: SparkSession, staged: str, final: str) -> bool:
         fs.mkdirs(parent)
     if fs.exists(dst):
         return False
-    if not fs.rename(src, dst):
-        raise OSError(f"could not publish {staged} as {final}")
+    sc = spark.sparkContext
+    files = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    no_options = sc._gateway.new_array(getattr(sc._jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(src), fs.makeQualified(dst), no_options)
+    except Py4JJavaError:
+        if fs.exists(src) and fs.exists(dst):
+            return False
+        raise
     return True
 
 
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Put an empty file into a folder; Spark's readers skip names that begin with ``_``."""
+    fs, path = _fs_and_path(spark, f"{folder.rstrip('/')}/{name}")
+    fs.create(path).close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself in the same run (staging leftovers)."""
     fs, hpath = _fs_and_path(spark, path)

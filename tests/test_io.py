@@ -104,15 +104,32 @@ def test_publish_finishes_only_missing_datasets(spark, data_root, scratch):
     target = os.path.join(scratch, "dashboard")
     chosen = {name: publish.DASHBOARD_DATASETS[name] for name in ("payment_method_counts", "customer_growth", "kpi_summary")}
     # A run that stopped after its first dataset.
-    publish.publish_dashboard_datasets(spark, t, target, {"payment_method_counts": chosen["payment_method_counts"]})
+    publish.publish_dashboard_datasets(spark, t, target, "monday", {"payment_method_counts": chosen["payment_method_counts"]})
     stamp = os.path.getmtime(os.path.join(target, "payment_method_counts", "_SUCCESS"))
-    counts = dict(map(tuple, publish.publish_dashboard_datasets(spark, t, target, chosen).collect()))
+    counts = dict(map(tuple, publish.publish_dashboard_datasets(spark, t, target, "monday", chosen).collect()))
     assert os.path.getmtime(os.path.join(target, "payment_method_counts", "_SUCCESS")) == stamp
     for name, build in chosen.items():
         assert counts[name] == build(t).count()
     assert not [p for p in os.listdir(target) if "staging" in p]
 
 
+def test_publish_replaces_an_earlier_run(spark, scratch):
+    def publish_types(run: str, *types: str) -> int:
+        rows = spark.createDataFrame([(kind,) for kind in types], "payment_type string")
+        return publish.publish_dashboard_datasets(spark, None, scratch, run, {"types": lambda _: rows}).first().rows_written
+
+    assert publish_types("monday", "boleto") == 1
+    assert publish_types("tuesday", "boleto", "voucher", "debit_card") == 3
+    # A repeated run keeps what it completed.
+    assert publish_types("tuesday", "boleto") == 3
+    kept = spark.read.parquet(os.path.join(scratch, "types"))
+    assert sorted(r.payment_type for r in kept.collect()) == ["boleto", "debit_card", "voucher"]
+    assert len([name for name in os.listdir(scratch) if "replaced" in name]) == 1
+    # A run that stopped after it moved the old folder aside.
+    os.rename(os.path.join(scratch, "types"), os.path.join(scratch, "types.replaced-by-hand"))
+    assert publish_types("wednesday", "boleto", "voucher") == 2
+
+
 def test_review_merge_is_idempotent_and_keeps_the_winner(spark, scratch):
     schema = SCHEMAS["order_reviews"]
     early, late = dt.datetime(2018, 1, 1), dt.datetime(2018, 2, 1)
