@@ -159,9 +159,15 @@ def remaining_links(buckets: DataFrame, sketched: DataFrame, groups: DataFrame,
     labelled = buckets.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     labelled = written(labelled, "buckets")
     mixed = labelled.groupBy("band").agg(
-        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members")
+        F.min("component").alias("lo"),
+        F.max("component").alias("hi"),
+        F.count("*").alias("members"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("total"),
+        F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("mask"),
     )
-    mixed = written(mixed.where("lo < hi").select("band", "members"), "mixed")
+    # Similar documents share several buckets; of those with the same members one is enough.
+    mixed = mixed.where("lo < hi").groupBy("members", "total", "mask").agg(F.min("band").alias("band"))
+    mixed = written(mixed.select("band", "members"), "mixed")
     placed = labelled.join(mixed, "band").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     placed = written(placed.select("band", "doc_id", "component", "block", "blocks"), "placed")
