@@ -55,21 +55,19 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: n_shingles, a 128-bit id of its shingle set, signature, band keys, shingles.
+    """Per document: n_shingles, a 128-bit id of its shingle set, signature and band keys.
 
-    ``shingles`` holds the set's hashes to 32 bits, sorted; a pair of documents with a
-    thousand shingles each has one clash in 4,000 pairs, which changes its similarity by a
-    thousandth. Null texts and texts without words have no shingles and null in the rest.
+    Null texts and texts without words have no shingles and null in the rest.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 sets = shingle_sets(part.column(1), words)
-                ids, signs, bands, kept = [], [], [], []
+                ids, signs, bands = [], [], []
                 for s in sets:
                     if not len(s):
-                        ids.append(None), signs.append(None), bands.append(None), kept.append(None)
+                        ids.append(None), signs.append(None), bands.append(None)
                         continue
                     sign = signature(s)
                     keys = np.zeros(BANDS, np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -78,7 +76,6 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                     ids.append(np.array([s.sum(), mix(s ^ np.uint64(0x5DEECE66D)).sum()]).tobytes())
                     signs.append(sign.tobytes())
                     bands.append(keys.view(np.int64))
-                    kept.append(np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
@@ -86,13 +83,29 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                         pa.array(ids, pa.binary()),
                         pa.array(signs, pa.binary()),
                         pa.array(bands, pa.list_(pa.int64())),
-                        pa.array(kept, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "signature", "bands", "shingles"],
+                    ["doc_id", "n_shingles", "set_id", "signature", "bands"],
                 )
 
-    schema = "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>, shingles binary"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(run, schema)
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>")
+
+
+def full_sets(docs: DataFrame, words: int) -> DataFrame:
+    """Per document: n_shingles and all its shingles, as sorted hashes of 32 bits.
+
+    A pair of documents with a thousand shingles each has one clash in 4,000 pairs, which
+    changes its similarity by a thousandth.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                sets = shingle_sets(part.column(1), words)
+                short = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
+                columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(short, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "shingles"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, shingles binary")
 
 
 def only_needed(table: DataFrame, ids: DataFrame) -> DataFrame:
@@ -118,7 +131,7 @@ def only_needed(table: DataFrame, ids: DataFrame) -> DataFrame:
     return table.where(needed(place))
 
 
-def confirmed(pairs: DataFrame, sketched: DataFrame, similarity: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs u, v whose shingle sets have at least ``similarity`` percent in common."""
 
     @F.pandas_udf("boolean")
@@ -132,7 +145,7 @@ def confirmed(pairs: DataFrame, sketched: DataFrame, similarity: int) -> DataFra
                 out[i] = 100 * shared >= similarity * (n + m - shared)
         return pd.Series(out)
 
-    sets = sketched.select("doc_id", "shingles", "n_shingles")
+    sets = sets.select("doc_id", "shingles", "n_shingles")
     one = only_needed(sets, pairs.select(F.col("u").alias("doc_id"))).toDF("u", "a", "n")
     two = only_needed(sets, pairs.select(F.col("v").alias("doc_id"))).toDF("v", "b", "m")
     return pairs.join(one, "u").join(two, "v").where(alike("a", "b", "n", "m")).select("u", "v")
@@ -153,7 +166,9 @@ def _outside_largest(component: np.ndarray) -> np.ndarray:
     return np.flatnonzero(which != count.argmax())
 
 
-def remaining_links(buckets: DataFrame, sketched: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
+def remaining_links(
+    buckets: DataFrame, sketched: DataFrame, sets: DataFrame, groups: DataFrame, similarity: int
+) -> DataFrame:
     """Links between documents of one bucket that are in different components so far."""
     component = groups.select(F.col("node").alias("doc_id"), "component")
     labelled = buckets.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -214,8 +229,7 @@ def remaining_links(buckets: DataFrame, sketched: DataFrame, groups: DataFrame,
 
     by = ["band", "one", "two"]
     close = written(met.groupBy(*by).applyInPandas(near, "band long, one int, two int, doc_id long, component long"), "close")
-    sets = only_needed(sketched.select("doc_id", "shingles", "n_shingles"), close)
-    return close.join(sets, "doc_id").groupBy(*by).applyInPandas(link, "u long, v long").distinct()
+    return close.join(only_needed(sets, close), "doc_id").groupBy(*by).applyInPandas(link, "u long, v long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
@@ -225,16 +239,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     percent of their union in common, and grouped by links of any length. Documents
     without words are linked with nothing. ``doc_id`` is a key; other columns aren't read.
     """
-    sketched = written(sketches(docs, words), "sketches")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    sketched = written(sketches(texts, words), "sketches")
     members = sketched.where("n_shingles > 0").select("doc_id", "set_id")
     first = written(members.groupBy("set_id").agg(F.min("doc_id").alias("first")), "sets")
     every = sketched.select("doc_id", "bands").join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     every = written(every.select("doc_id", F.explode("bands").alias("band")), "bands")
     shared = written(every.groupBy("band").count().where("count > 1").select("band"), "shared")
     buckets = written(every.join(shared, "band"), "buckets")
-    links = written(confirmed(written(pivot_pairs(buckets), "pairs"), sketched, similarity), "confirmed")
+    # Most documents share no bucket; only the others' full sets are ever compared.
+    sets = written(full_sets(only_needed(texts, buckets), words), "shingles")
+    links = written(confirmed(written(pivot_pairs(buckets), "pairs"), sets, similarity), "confirmed")
     groups = written(components(links), "groups")
-    rest = written(remaining_links(buckets, sketched, groups, similarity), "confirmed")
+    rest = written(remaining_links(buckets, sketched, sets, groups, similarity), "confirmed")
     if not rest.isEmpty():
         groups = written(components(links.union(rest)), "groups")
     merged = first.join(groups.withColumnRenamed("node", "first"), "first", "left")
