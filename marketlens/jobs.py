@@ -22,14 +22,16 @@ from marketlens.plans import (
     payments,
     products,
     quality,
+    reviews,
     rfm,
     sales,
     sellers,
+    shipping,
     summary,
 )
 from marketlens.schema import Tables
 from marketlens.sources import loading, publish
-from marketlens.sources.files import read_tables
+from marketlens.sources.files import dataset_path, read_tables
 from marketlens.sources.storage import new_work_dir
 
 
@@ -156,6 +158,21 @@ def upsert_review_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return maintenance.upsert_review_snapshot(spark, read_tables(spark, source), table)
 
 
+def build_order_facts(spark: SparkSession, source: str) -> DataFrame:
+    """Write the table of order facts to a fresh folder and return it."""
+    return maintenance.build_order_facts(spark, read_tables(spark, source), new_work_dir(spark, "order-facts"))
+
+
+def shipping_lanes(spark: SparkSession, source: str) -> DataFrame:
+    """Volume, freight, delivery time and lateness from each seller state to each customer state."""
+    return shipping.shipping_lanes(read_tables(spark, source), spark.read.parquet(dataset_path(source, "sellers")))
+
+
+def delivery_by_distance(spark: SparkSession, source: str) -> DataFrame:
+    """Delivery time, lateness and freight by the distance between seller and customer."""
+    return shipping.delivery_by_distance(read_tables(spark, source), spark.read.parquet(dataset_path(source, "sellers")))
+
+
 customer_rfm_clusters = over_tables(learning.customer_rfm_clusters)
 late_delivery_classifier = over_tables(learning.late_delivery_classifier)
 monthly_sales_forecast = over_tables(learning.monthly_sales_forecast)
@@ -164,3 +181,4 @@ delivery_time_by_category = over_tables(products.delivery_time_by_category)
 seller_scorecard = over_tables(sellers.seller_scorecard)
 products_bought_together = over_tables(products.products_bought_together)
 customer_cohort_retention = over_tables(customers.customer_cohort_retention)
+review_word_scores = over_tables(reviews.review_word_scores)

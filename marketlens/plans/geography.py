@@ -151,10 +151,13 @@ def top_zip_prefixes(t: Tables, n: int = 10) -> DataFrame:
 
 
 def state_customers(t: Tables, prefix: str = "BR-") -> DataFrame:
-    """Distinct customer ids per prefixed geolocation state code; a prefix in two states counts in both."""
+    """Customers per prefixed geolocation state code; a prefix in two states counts in both.
+
+    ``customer_id`` is a key and has one zip prefix, so counts per prefix add up exactly.
+    """
     pairs = _weights(t).select(ZIP, "geolocation_state")
-    joined = t.customers.select("customer_id", ZIP).join(pairs, ZIP)
-    per_state = joined.groupBy("geolocation_state").agg(F.count_distinct("customer_id").alias("num_customers"))
+    per_zip = t.customers.groupBy(ZIP).agg(F.count("customer_id").alias("_customers"))
+    per_state = per_zip.join(pairs, ZIP).groupBy("geolocation_state").agg(F.sum("_customers").alias("num_customers"))
     return per_state.select("num_customers", F.concat(F.lit(prefix), F.col("geolocation_state")).alias("state"))
 
 

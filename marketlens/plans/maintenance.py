@@ -1,5 +1,5 @@
-"""Tables that are built and kept current: the person dimension, the monthly sales table
-maintained from order increments, and a review table that absorbs repeated deliveries.
+"""Tables that are built and kept current: the person dimension, the order facts, the monthly
+sales table maintained from order increments, and a review table that absorbs repeated deliveries.
 
 Each writer is restartable: results go to committed, numbered versions (see
 :mod:`marketlens.operators.merge`), so a job stopped at any point and started again
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType, TimestampNTZType
 
-from marketlens.functions.numeric import SUM_MONEY
-from marketlens.functions.time import month_start
+from marketlens.functions.numeric import SUM_MONEY, money_sum, ratio
+from marketlens.functions.time import month_start, whole_days
 from marketlens.operators.merge import (
     add_by_key,
     best_per_key,
@@ -71,6 +71,52 @@ def build_person_dimension(spark: SparkSession, t: Tables, target: str) -> DataF
     return spark.read.parquet(target)
 
 
+def order_facts(t: Tables) -> DataFrame:
+    """One row per order with its buyer, items, payments, delivery and mean review score.
+
+    Items, payments and reviews are each reduced to one row per order before they meet, so
+    none multiplies another. Delivery figures are null for orders not known as delivered.
+    """
+    items = t.order_items.groupBy("order_id").agg(
+        F.count("*").alias("item_lines"),
+        money_sum("price").alias("items_value"),
+        money_sum("freight_value").alias("freight_value"),
+    )
+    paid = t.order_payments.groupBy("order_id").agg(money_sum("payment_value").alias("payment_total"))
+    scores = t.order_reviews.groupBy("order_id").agg(
+        ratio(F.sum("review_score"), F.count("review_score")).alias("avg_review_score")
+    )
+    people = t.customers.select("customer_id", "customer_unique_id", "customer_state")
+    joined = t.store_orders.join(people, "customer_id", "left")
+    for part in (items, paid, scores):
+        joined = joined.join(part, "order_id", "left")
+    arrived = F.col("order_delivered_customer_date")
+    known = (F.col("order_status") == "delivered") & arrived.isNotNull()
+    return joined.select(
+        "order_id",
+        "customer_unique_id",
+        "customer_state",
+        "order_status",
+        PURCHASED,
+        F.coalesce("item_lines", F.lit(0)).cast("long").alias("item_lines"),
+        "items_value",
+        "freight_value",
+        "payment_total",
+        "avg_review_score",
+        F.when(known, whole_days(PURCHASED, arrived)).alias("delivery_days"),
+        F.when(known, arrived > F.col("order_estimated_delivery_date")).alias("is_late"),
+    )
+
+
+def build_order_facts(spark: SparkSession, t: Tables, table: str) -> DataFrame:
+    """Write the order facts as the newest version of ``table``, which readers then see whole."""
+    facts = order_facts(t)
+    version = max(committed_versions(spark, table), default=0) + 1
+    if not commit_version(spark, table, version, facts):
+        raise RuntimeError(f"another run wrote version {version} of {table}")
+    return read_current(spark, table, facts.schema)
+
+
 MONTHLY_SALES_SCHEMA = StructType(
     [StructField("month", TimestampNTZType()), StructField("total_sales", DecimalType(22, 2))]
 )
@@ -183,6 +229,25 @@ SELECT customer_unique_id, count(DISTINCT customer_id) AS num_customer_ids, CAST
 FROM ranked GROUP BY 1
 """
 
+BUILD_ORDER_FACTS_SQL = """
+WITH items AS (
+  SELECT order_id, count(*) AS n, sum(price) AS price, sum(freight_value) AS freight FROM order_items GROUP BY 1),
+paid AS (SELECT order_id, sum(payment_value) AS total FROM order_payments GROUP BY 1),
+scores AS (
+  SELECT order_id, CAST(sum(review_score) AS DOUBLE) / nullif(count(review_score), 0) AS score FROM order_reviews GROUP BY 1)
+SELECT o.order_id, c.customer_unique_id, c.customer_state, o.order_status, o.order_purchase_timestamp,
+       coalesce(i.n, 0) AS item_lines, CAST(i.price AS DECIMAL(22,2)) AS items_value,
+       CAST(i.freight AS DECIMAL(22,2)) AS freight_value, CAST(p.total AS DECIMAL(22,2)) AS payment_total,
+       s.score AS avg_review_score,
+       CASE WHEN o.order_status = 'delivered' THEN CAST(trunc((epoch_us(o.order_delivered_customer_date)
+           - epoch_us(o.order_purchase_timestamp)) / 86400000000) AS BIGINT) END AS delivery_days,
+       CASE WHEN o.order_status = 'delivered'
+           THEN o.order_delivered_customer_date > o.order_estimated_delivery_date END AS is_late
+FROM store_orders o LEFT JOIN customers c ON o.customer_id = c.customer_id
+LEFT JOIN items i ON o.order_id = i.order_id LEFT JOIN paid p ON o.order_id = p.order_id
+LEFT JOIN scores s ON o.order_id = s.order_id
+"""
+
 UPSERT_REVIEW_SNAPSHOT_SQL = """
 SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
        review_creation_date, review_answer_timestamp

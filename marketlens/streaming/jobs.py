@@ -1,7 +1,6 @@
 """Structured Streaming jobs over landing folders of Parquet files.
 
-Each job reads new files from a landing folder (oldest first, ``max_files`` per
-micro-batch), keeps its progress and aggregation state in ``checkpoint``, and writes
+Each job reads the new files of a landing folder, keeps its progress and aggregation state in ``checkpoint``, and writes
 its result table on shared storage. Aggregations run in complete mode and every
 micro-batch result is committed as table version ``batch_id``; a batch re-run after
 a failure finds its version committed and writes nothing twice, so a stopped job
@@ -41,14 +40,16 @@ HOURLY_SCHEMA = StructType(
 STATUS_SCHEMA = StructType([StructField("order_status", StringType()), StructField("orders", LongType())])
 
 
-def read_landing(spark: SparkSession, landing: str, dataset: str, max_files: int = 1) -> DataFrame:
-    """Stream the files of ``dataset`` arriving under ``landing``, oldest first."""
-    return (
-        spark.readStream.schema(SCHEMAS[dataset])
-        .option("maxFilesPerTrigger", max_files)
-        .option("latestFirst", False)
-        .parquet(landing)
-    )
+def read_landing(spark: SparkSession, landing: str, dataset: str, max_files: int | None = None) -> DataFrame:
+    """Stream the files of ``dataset`` arriving under ``landing``.
+
+    All waiting files form one micro-batch, so static tables are joined once for all of
+    them; ``max_files`` splits a large backlog into batches, oldest files first.
+    """
+    reader = spark.readStream.schema(SCHEMAS[dataset])
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(landing)
 
 
 def _run_to_table(spark: SparkSession, result: DataFrame, table: str, checkpoint: str, mode: str = "complete"):
@@ -73,7 +74,7 @@ def stream_monthly_sales(
     orders: DataFrame,
     table: str,
     checkpoint: str,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep monthly payment totals current as payment files arrive; payments of unknown orders are ignored."""
     payments = read_landing(spark, payments_landing, "order_payments", max_files)
@@ -91,7 +92,7 @@ def stream_hourly_sales(
     orders: DataFrame,
     table: str,
     checkpoint: str,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Event-time hourly payment totals (tumbling one-hour windows on the purchase time)."""
     payments = read_landing(spark, payments_landing, "order_payments", max_files)
@@ -106,7 +107,7 @@ def stream_hourly_sales(
 
 
 def stream_order_status_counts(
-    spark: SparkSession, orders_landing: str, table: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, orders_landing: str, table: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Running count of orders per status over the orders stream."""
     orders = read_landing(spark, orders_landing, "store_orders", max_files)
@@ -116,7 +117,7 @@ def stream_order_status_counts(
 
 
 def stream_review_dedup(
-    spark: SparkSession, reviews_landing: str, sink: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, reviews_landing: str, sink: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Append each (review_id, order_id) once to the review table, however late a repeat arrives.
 
@@ -138,7 +139,7 @@ def stream_review_dedup(
 
 
 def stream_orders_upsert(
-    spark: SparkSession, orders_landing: str, table: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, orders_landing: str, table: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Upsert the orders stream into a table keyed by ``order_id``; the last-arriving row wins.
 
@@ -146,18 +147,18 @@ def stream_orders_upsert(
     table version ``batch_id`` (a batch re-run after a failure finds its version and
     writes nothing), so a batch costs in proportion to the batch, not the table. The
     current table is the row of the newest version per key, see :func:`current_orders`.
-    Within a micro-batch, arrival order is (file modification time, file name, row position).
+    Within a micro-batch, rows arrive in order of file path and position, so name landing
+    folders in order of arrival; files written in parallel have no reliable time order.
     """
     columns = SCHEMAS["store_orders"].fieldNames()
     orders = read_landing(spark, orders_landing, "store_orders", max_files).select(
         *columns,
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        latest = best_per_key(batch, ["order_id"], [F.col("_mtime"), F.col("_file"), F.col("_row")])
+        latest = best_per_key(batch, ["order_id"], [F.col("_file"), F.col("_row")])
         commit_version(spark, table, batch_id, latest.select(*columns))
 
     query = (

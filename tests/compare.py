@@ -15,7 +15,7 @@ from marketlens.schema import DATASETS
 
 def duck_views(source: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in DATASETS:
+    for name in (*DATASETS, "sellers"):
         path = os.path.join(source, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

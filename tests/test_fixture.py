@@ -10,7 +10,19 @@ from decimal import Decimal
 
 import pytest
 
-from marketlens.plans import customers, fulfilment, geography, products, sales, summary
+from marketlens.plans import (
+    customers,
+    fulfilment,
+    geography,
+    maintenance,
+    payments,
+    products,
+    reviews,
+    rfm,
+    sales,
+    shipping,
+    summary,
+)
 from marketlens.schema import SCHEMAS, Tables
 
 
@@ -66,7 +78,8 @@ def t(spark) -> Tables:
                 spark,
                 "order_items",
                 [
-                    {"order_id": o, "order_item_id": i, "product_id": p, "price": Decimal(pr), "freight_value": Decimal(f)}
+                    {"order_id": o, "order_item_id": i, "product_id": p, "price": Decimal(pr), "freight_value": Decimal(f),
+                     "seller_id": "s2" if o == "o3" else "s1"}
                     for o, i, p, pr, f in [
                         ("o1", 1, "p1", "40", "10"),
                         ("o1", 2, "p1", "40", "10"),
@@ -106,8 +119,8 @@ def t(spark) -> Tables:
                 spark,
                 "geolocation",
                 [
-                    {"geolocation_zip_code_prefix": z, "geolocation_state": s}
-                    for z, s in [("01001", "SP"), ("01001", "SP"), ("20000", "RJ"), ("20000", "SP")]
+                    {"geolocation_zip_code_prefix": z, "geolocation_state": s, "geolocation_lat": 0.0, "geolocation_lng": x}
+                    for z, s, x in [("01001", "SP", 0.0), ("01001", "SP", 0.0), ("20000", "RJ", 1.0), ("20000", "SP", 3.0)]
                 ],
             ),
         }
@@ -193,3 +206,83 @@ def test_heatmap_sorts_sunday_first(t):
         ("Monday", 14, Decimal("60.00")),
         ("Saturday", 10, Decimal("100.00")),
     ]
+
+
+def test_payment_methods(t):
+    assert rows(payments.payment_method_aov(t)) == [("credit_card", 65.0), ("boleto", 30.0), ("voucher", 30.0)]
+    shares = {("credit_card", 0.5, 130 / 190), ("boleto", 0.25, 30 / 190), ("voucher", 0.25, 30 / 190)}
+    assert set(rows(payments.payment_method_share(t))) == shares
+
+
+def test_peak_periods_and_hours(t):
+    assert rows(sales.peak_sales_periods(t)) == [
+        ("month", dt.datetime(2018, 1, 1), Decimal("100.00")),
+        ("day", dt.datetime(2018, 1, 20), Decimal("100.00")),
+    ]
+    assert rows(sales.peak_sales_hours(t)) == [(14, Decimal("60.00"))]
+
+
+def test_lateness_by_state_and_score(t):
+    assert rows(fulfilment.late_delivery_rate_by_state(t)) == [("SP", 2, 1, 0.5)]
+    got = {r.delivery: (r.avg_review_score, r.num_reviews) for r in fulfilment.review_score_by_lateness(t).collect()}
+    assert got == {"late": (5.0, 1), "on_time": (2.0, 1)}
+
+
+def test_monthly_trend_and_state_scorecard(t):
+    assert rows(summary.monthly_kpi_trend(t)) == [
+        (dt.datetime(2018, 1, 1), 1, 1, Decimal("100.00"), 5.0),
+        (dt.datetime(2018, 3, 1), 3, 2, Decimal("90.00"), 2.0),
+    ]
+    assert set(rows(summary.state_scorecard(t))) == {
+        ("SP", 2, 2, Decimal("130.00"), 24.5, 3.5),
+        ("RJ", 1, 1, Decimal("60.00"), None, None),
+        ("MG", 1, 0, None, None, None),
+    }
+
+
+def test_rfm_metrics_need_a_payment(t):
+    assert sorted(rows(rfm.rfm_metrics(t))) == [
+        ("c1", ts("2018-01-20 10:00"), 1, Decimal("100.00")),
+        ("c2", ts("2018-03-25 23:00"), 1, Decimal("30.00")),
+        ("c3", ts("2018-03-26 14:00"), 1, Decimal("60.00")),
+    ]
+
+
+def test_person_dimension_takes_the_latest_place(t):
+    assert sorted(rows(maintenance.person_dimension(t))) == [
+        ("u1", 2, 2, ts("2018-01-20 10:00"), ts("2018-03-25 23:00"), "01001", "SP"),
+        ("u2", 1, 1, ts("2018-03-26 14:00"), ts("2018-03-26 14:00"), "20000", "RJ"),
+        ("u3", 1, 1, ts("2018-03-27 09:00"), ts("2018-03-27 09:00"), "99999", "MG"),
+    ]
+
+
+def test_order_facts_multiply_nothing_and_are_replaced(spark, t, scratch):
+    empty = t.replace(store_orders=t.store_orders.where("order_id = 'o4'"))
+    assert maintenance.build_order_facts(spark, empty, f"{scratch}/facts").count() == 1
+    got = sorted(rows(maintenance.build_order_facts(spark, t, f"{scratch}/facts").drop("order_purchase_timestamp")))
+    money = [Decimal(x) for x in ("80.00", "20.00", "100.00", "25.00", "5.00", "30.00", "60.00", "0.00", "60.00")]
+    assert got == [
+        ("o1", "u1", "SP", "delivered", 2, *money[:3], 5.0, 49, True),
+        ("o2", "u1", "SP", "delivered", 1, *money[3:6], 2.0, 0, False),
+        ("o3", "u2", "RJ", "delivered", 1, *money[6:], None, None, None),
+        ("o4", "u3", "MG", "canceled", 0, None, None, None, None, None, None),
+    ]
+
+
+def test_shipments_by_lane_and_distance(spark, t):
+    sellers = spark.createDataFrame([("s1", "RJ", "20000")], "seller_id string, seller_state string, seller_zip_code_prefix string")
+    days = (49 * 24 + 2) / 24 / 2
+    assert rows(shipping.shipping_lanes(t, sellers)) == [
+        ("RJ", "SP", 2, Decimal("105.00"), Decimal("25.00"), pytest.approx(days), 0.5)
+    ]
+    # Two degrees of longitude on the equator are 222 km.
+    assert rows(shipping.delivery_by_distance(t, sellers)) == [(200, 2, pytest.approx(days), 0.5, 12.5)]
+
+
+def test_review_words_ignore_case_and_repeats(spark, t):
+    comments = [("r1", "a", 1, "Não chegou, NÃO!"), ("r1", "a", 1, "Não chegou, NÃO!"), ("r2", "b", 5, "chegou\r\n100%"), ("r3", "c", 3, "!")]
+    told = frame(spark, "order_reviews", [
+        {"review_id": r, "order_id": o, "review_score": s, "review_comment_message": m} for r, o, s, m in comments
+    ])
+    got = sorted(rows(reviews.review_word_scores(t.replace(order_reviews=told))))
+    assert got == [("chegou", 2, 3.0, 0.0), ("não", 1, 1.0, -2.0)]

@@ -8,9 +8,11 @@ import os
 import pytest
 
 from compare import duck_views, rows_of_duck, rows_of_spark, same_multiset
+from marketlens import jobs
+from marketlens.plans import maintenance, shipping
 from marketlens.sources.files import read_tables
 
-MODULES = ["sales", "payments", "fulfilment", "products", "customers", "geography", "rfm", "summary", "quality", "sellers"]
+MODULES = ["sales", "payments", "fulfilment", "products", "customers", "geography", "rfm", "summary", "quality", "sellers", "reviews"]
 WRITERS = {"quarantine_invalid_orders"}
 
 CASES = []
@@ -43,6 +45,15 @@ def sample(request, data_root):
     return folder
 
 
+@pytest.mark.parametrize("name", ["shipping_lanes", "delivery_by_distance", "build_order_facts"])
+def test_jobs_match_duckdb(spark, sample, name):
+    df = getattr(jobs, name)(spark, sample)
+    module = maintenance if name == "build_order_facts" else shipping
+    columns, theirs = rows_of_duck(duck_views(sample), getattr(module, f"{name.upper()}_SQL"))
+    assert df.columns == columns
+    assert same_multiset(rows_of_spark(df), theirs)
+
+
 @pytest.mark.parametrize("module_name,name", CASES, ids=[c[1] for c in CASES])
 def test_matches_duckdb(spark, sample, module_name, name):
     module = importlib.import_module(f"marketlens.plans.{module_name}")
