@@ -122,11 +122,9 @@ def monthly_satisfaction(t: Tables) -> DataFrame:
 
 def customer_growth(t: Tables) -> DataFrame:
     """Orders with a customers row per purchase month (not distinct or first-time buyers)."""
-    per_id = t.store_orders.groupBy("customer_id", month_start(PURCHASED).alias("month")).agg(
-        F.count(F.lit(1)).alias("_orders")
-    )
-    known = per_id.join(t.customers.select("customer_id"), "customer_id", "left_semi")
-    return known.groupBy("month").agg(F.sum("_orders").alias("num_customers"))
+    orders = t.store_orders.select("customer_id", month_start(PURCHASED).alias("month"))
+    known = orders.join(t.customers.select("customer_id"), "customer_id", "left_semi")
+    return known.groupBy("month").agg(F.count(F.lit(1)).alias("num_customers"))
 
 
 def person_repeat_rate(t: Tables) -> DataFrame:

@@ -65,6 +65,8 @@ SHUFFLE_BUDGET = {
     "monthly_kpi_trend": 5,
     "state_scorecard": 6,
     "rfm_metrics": 6,
+    "customer_growth": 3,
+    "approx_distinct_persons_by_month": 3,
     "payment_method_share": 2,
     "delivery_vs_estimate": 3,
 }
