@@ -15,7 +15,7 @@ from marketlens.llm.contamination import leaks
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import packed_documents
 from marketlens.llm.quality import quality_scores
-from marketlens.llm.repeated_text import without_repeats
+from marketlens.llm.repeated_text import repeated_passages, text_outside
 from marketlens.llm.tables import read_table, written
 
 
@@ -32,10 +32,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the long passages that also stand elsewhere; none is dropped."""
-    cut = without_repeats(docs).where("kept is not null").select("doc_id", "kept")
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("kept", "text"))
-    length = F.when(F.col("kept").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
+    """Documents without passages of over 50 words that also stand elsewhere; none is dropped."""
+    joined = docs.join(repeated_passages(docs).withColumnRenamed("spans", "_spans"), "doc_id", "left")
+    joined = joined.withColumn("text", text_outside("text", "_spans"))
+    length = F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
     return joined.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

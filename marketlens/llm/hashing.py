@@ -64,33 +64,41 @@ def fold_latin(raw: np.ndarray) -> np.ndarray:
     return raw + capital.astype(np.uint8) * np.uint8(32)
 
 
-def word_hashes(texts: pa.Array, parting: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in a row, and where each text's words begin and end.
-
-    A word is a longest run of bytes other than the ``parting`` ones, by default ASCII white
-    space, with A-Z as a-z.
-    """
-    raw, bounds = text_bytes(texts)
-    if parting is not _SPACE:
-        raw = fold_latin(raw)
+def word_spans(raw: np.ndarray, bounds: np.ndarray, parting: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts begin and end: longest runs of bytes other than ``parting``."""
     n = len(raw)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = ~parting[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = bounds[:-1][bounds[:-1] < n]
     begins[edges] = inside[edges]
-    starts = np.flatnonzero(begins)
     ends_at = inside.copy()
     ends_at[:-1] &= ~inside[1:]
     last = bounds[1:][bounds[1:] > 0] - 1
     ends_at[last] = inside[last]
-    ends = np.flatnonzero(ends_at) + 1
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[_FOLD[raw]] * powers(_BASE, n), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * powers(_INVERSE, n)[starts])
-    return hashes, np.searchsorted(starts, bounds)
+    return np.flatnonzero(begins), np.flatnonzero(ends_at) + 1
+
+
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its end."""
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE[raw] * powers(_BASE, len(raw)), out=total[1:])
+    return mix((total[ends] - total[starts]) * powers(_INVERSE, len(raw))[starts])
+
+
+def word_hashes(texts: pa.Array, parting: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in a row, and where each text's words begin and end.
+
+    A word is a longest run of bytes other than the ``parting`` ones, by default ASCII white
+    space, with A-Z as a-z.
+    """
+    raw, bounds = text_bytes(texts)
+    if parting is not _SPACE:
+        raw = fold_latin(raw)
+    starts, ends = word_spans(raw, bounds, parting)
+    return span_hashes(_FOLD[raw], starts, ends), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:

@@ -15,6 +15,8 @@ Of places that a step found equal, one goes on to the next step to be compared w
 
 Counts are summed up before they are shuffled, so a passage in a third of all documents is
 as cheap as any other. Documents' texts are shuffled only where something may be repeated.
+
+Windows may also be runs of words: then each word's hash takes the place of a byte.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.hashing import _BASE, _BYTE, _INVERSE, mix, powers, slices, text_bytes
+from marketlens.llm.hashing import _BASE, _BYTE, _INVERSE, mix, powers, slices, span_hashes, text_bytes, word_spans
 from marketlens.llm.tables import read_table, written
 
 BLOCK = 16
@@ -39,15 +41,32 @@ def gram_size(length: int) -> int:
     return max(1, length // 3)
 
 
+def _values(symbols: np.ndarray) -> np.ndarray:
+    """A random number for each byte; words' hashes are random already."""
+    return _BYTE[symbols] if symbols.dtype == np.uint8 else symbols
+
+
 class Windows:
-    """The anchors of all windows of some texts, and hashes of any of their substrings."""
+    """The anchors of all windows of some texts, and hashes of any of their substrings.
+
+    ``symbols`` are the texts' bytes, or with ``words`` the hashes of their words; all
+    places but ``begin`` and ``end``, the bytes of each word, count symbols.
+    """
 
-    def __init__(self, raw: np.ndarray, bounds: np.ndarray, length: int):
+    def __init__(self, texts: pa.Array, length: int, words: bool = False):
+        self.raw, self.byte_bounds = text_bytes(texts)
+        self.symbols, self.bounds = self.raw, self.byte_bounds
+        self.begin = self.end = None
+        if words:
+            self.begin, self.end = word_spans(self.raw, self.byte_bounds)
+            self.symbols = span_hashes(self.raw, self.begin, self.end)
+            self.bounds = np.searchsorted(self.begin, self.byte_bounds)
+        bounds = self.bounds
         self.gram = gram_size(length)
         self.length = length
-        n = len(raw)
+        n = len(self.symbols)
         self.total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE[raw] * powers(_BASE, n), out=self.total[1:])
+        np.cumsum(_values(self.symbols) * powers(_BASE, n), out=self.total[1:])
         self.inverse = powers(_INVERSE, n + 1)
         self.anchor = self.low = self.high = self.text = np.zeros(0, np.int64)
         starts = np.zeros(n + 1, np.int64)
@@ -74,6 +93,14 @@ class Windows:
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.total[end] - self.total[start]) * self.inverse[start]
 
+    def byte_spans(self, text: int, gone: np.ndarray) -> list[tuple[int, int]]:
+        """The runs of a text's symbols that are ``gone``, as starts and ends of bytes in it."""
+        steps = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).reshape(-1, 2)
+        if self.begin is not None:
+            steps = steps + self.bounds[text]
+            steps = np.column_stack([self.begin[steps[:, 0]], self.end[steps[:, 1] - 1]]) - self.byte_bounds[text]
+        return [(a, b) for a, b in steps.tolist()]
+
     def keys(self) -> np.ndarray:
         return mix(self.hash(self.anchor, self.anchor + self.gram))
 
@@ -91,16 +118,16 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
 
 
-def anchors(docs: DataFrame, length: int) -> DataFrame:
+def anchors(docs: DataFrame, length: int, words: bool = False) -> DataFrame:
     """Per document: n_bytes, sha256 of its text, and per anchor its gram's and cover's hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                raw, bounds = text_bytes(part.column(1))
-                found = Windows(raw, bounds, length)
+                found = Windows(part.column(1), length, words)
+                bounds = found.byte_bounds
                 counts = np.bincount(found.text, minlength=part.num_rows)
-                view = memoryview(raw)
+                view = memoryview(found.raw)
                 digests = [hashlib.sha256(view[a:b]).hexdigest() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -144,15 +171,14 @@ def marked_anchors(found: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(docs: DataFrame, length: int) -> DataFrame:
+def _blocks(docs: DataFrame, length: int, words: bool) -> DataFrame:
     """For anchors to look at closely: their text, and hashes for each block of windows."""
     fields = "doc_id long, start long, anchor int, excerpt binary, block int, core long, cover long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                raw, bounds = text_bytes(part.column(1))
-                found = Windows(raw, bounds, length)
+                found = Windows(part.column(1), length, words)
                 keys = found.keys()
                 base = np.searchsorted(found.text, np.arange(part.num_rows))
                 chosen = [base[k] + np.array(c, np.int64) for k, c in enumerate(part.column(2).to_pylist()) if c]
@@ -173,9 +199,9 @@ def _blocks(docs: DataFrame, length: int) -> DataFrame:
                 cover = np.zeros(len(row), np.uint64)
                 cover[full] = mix(found.hash((a - far)[full], (a - near + length)[full]) + mix(seed[full] + _BASE))
                 ids = part.column(0).to_numpy()[found.text[own]]
-                starts = low - bounds[found.text[own]]
-                text = raw.tobytes()
-                excerpts = [text[x:y] if z else None for x, y, z in zip(low, high + length, n)]
+                starts = low - found.bounds[found.text[own]]
+                text, size = found.symbols.tobytes(), found.symbols.itemsize
+                excerpts = [text[x:y] if z else None for x, y, z in zip(low * size, (high + length) * size, n)]
                 opening = np.append(True, row[1:] != row[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -193,17 +219,18 @@ def _blocks(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text", "close").where(F.size("close") > 0).mapInArrow(run, fields)
 
 
-def _single_windows(edges: DataFrame, length: int) -> DataFrame:
+def _single_windows(edges: DataFrame, length: int, words: bool) -> DataFrame:
     """The hash of each window in the blocks listed per excerpt, with its start in the document."""
+    kind = np.dtype(np.uint64 if words else np.uint8)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 3, 500_000):
-                raw = np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint8)
-                sizes = np.array([len(x) for x in part.column(3).to_pylist()], np.int64)
+                raw = np.frombuffer(b"".join(part.column(3).to_pylist()), kind)
+                sizes = np.array([len(x) for x in part.column(3).to_pylist()], np.int64) // kind.itemsize
                 base = np.cumsum(sizes) - sizes
                 total = np.zeros(len(raw) + 1, np.uint64)
-                np.cumsum(_BYTE[raw] * powers(_BASE, len(raw)), out=total[1:])
+                np.cumsum(_values(raw) * powers(_BASE, len(raw)), out=total[1:])
                 blocks = part.column(4).to_pylist()
                 row = np.repeat(np.arange(part.num_rows), [BLOCK * len(b) for b in blocks])
                 behind = (np.concatenate(blocks)[:, None] * BLOCK + np.arange(BLOCK)).ravel()
@@ -225,9 +252,9 @@ def _single_windows(edges: DataFrame, length: int) -> DataFrame:
     return edges.select(columns).mapInArrow(run, "doc_id long, start long, hash long")
 
 
-def repeated_windows(marked: DataFrame, length: int) -> DataFrame:
-    """Runs of repeated windows near the ends of repeated text: doc_id, start and end of bytes."""
-    blocks = written(_blocks(marked, length), "blocks")
+def repeated_windows(marked: DataFrame, length: int, words: bool = False) -> DataFrame:
+    """Runs of repeated windows near the ends of repeated text: doc_id, start and end in symbols."""
+    blocks = written(_blocks(marked, length, words), "blocks")
     hashes = blocks.drop("excerpt")
     alive = hashes.join(_repeated(hashes, "core"), "core")
     alive = written(alive.join(_repeated(hashes, "cover").withColumn("whole", F.lit(True)), "cover", "left"), "alive")
@@ -241,49 +268,58 @@ def repeated_windows(marked: DataFrame, length: int) -> DataFrame:
     unsure = unsure.select("doc_id", "start", "block").union(same)
     unsure = unsure.groupBy("doc_id", "start").agg(F.collect_set("block").alias("blocks"))
     edges = blocks.where("excerpt is not null").join(unsure, ["doc_id", "start"])
-    single = written(_single_windows(edges, length), "windows")
+    single = written(_single_windows(edges, length, words), "windows")
     again = single.join(_repeated(single, "hash"), "hash")
     return whole.union(again.select("doc_id", "start", (F.col("start") + length).alias("end")))
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_spans(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
+    """The bytes outside all spans, which may overlap."""
+    kept, at = [], 0
+    for start, end in sorted(spans):
+        kept.append(text[at:start])
+        at = max(at, end)
+    return b"".join([*kept, text[at:]])
+
+
+def without_repeats(docs: DataFrame, length: int = 400, words: bool = False) -> DataFrame:
     """Per document: n_bytes, removed spans, and what is left of a text that lost bytes.
 
     A byte is removed if it lies in a string of ``length`` bytes that also starts at another
     place in any document, the same one included. All texts are judged as they came.
+    With ``words`` the strings are runs of ``length`` words, whatever white space parts them.
     Returns doc_id, n_bytes, ``spans`` (array of start and end, ordered and apart), ``kept``
     (the remaining text without cut characters; null if nothing was removed) and
     ``kept_sha256`` (of all remaining bytes). Null texts
     count as empty. ``doc_id`` is a key; other columns are not read.
     """
-    found = written(anchors(docs, length), "anchors")
+    found = written(anchors(docs, length, words), "anchors")
     marks = marked_anchors(found)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length)
     marked = written(texts.join(marks, "doc_id"), "marked")
-    edges = repeated_windows(marked, length)
+    edges = repeated_windows(marked, length, words)
     edges = edges.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("edges"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                raw, bounds = text_bytes(part.column(1))
-                found = Windows(raw, bounds, length)
+                found = Windows(part.column(1), length, words)
                 base = np.searchsorted(found.text, np.arange(part.num_rows))
                 rows = []
                 for k, (doc, sure, more) in enumerate(zip(*(part.column(c).to_pylist() for c in (0, 2, 3)))):
-                    text = raw[bounds[k] : bounds[k + 1]]
-                    change = np.zeros(len(text) + 1, np.int64)
+                    first = found.bounds[k]
+                    change = np.zeros(found.bounds[k + 1] - first + 1, np.int64)
                     own = base[k] + np.array(sure, np.int64)
-                    np.add.at(change, found.low[own] - bounds[k], 1)
-                    np.add.at(change, found.high[own] + length - bounds[k], -1)
+                    np.add.at(change, found.low[own] - first, 1)
+                    np.add.at(change, found.high[own] + length - first, -1)
                     for run_ in more or ():
                         change[run_["start"]] += 1
                         change[run_["end"]] -= 1
                     gone = np.cumsum(change[:-1]) > 0
                     if gone.any():
-                        steps = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).reshape(-1, 2)
-                        kept = text[~gone].tobytes()
-                        spans = [{"start": a, "end": b} for a, b in steps.tolist()]
+                        cuts = found.byte_spans(k, gone)
+                        kept = without_spans(found.raw[found.byte_bounds[k] : found.byte_bounds[k + 1]].tobytes(), cuts)
+                        spans = [{"start": a, "end": b} for a, b in cuts]
                         rows.append({"doc_id": doc, "spans": spans, "kept": kept.decode("utf-8", "ignore"), "digest": hashlib.sha256(kept).hexdigest()})
                 yield pa.RecordBatch.from_pylist(rows, schema=cut_schema)
 
@@ -305,6 +341,49 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
+def holds_long_words(texts: pa.Array, words: int, length: int) -> np.ndarray:
+    """Whether some ``length`` bytes of each text hold fewer than ``words`` whole words."""
+    raw, bounds = text_bytes(texts)
+    begin, end = word_spans(raw, bounds)
+    cuts = np.searchsorted(begin, bounds)
+    out = np.zeros(len(bounds) - 1, bool)
+    for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
+        start = np.append(bounds[k], begin[lo:hi] + 1)
+        full = np.full(len(start), bounds[k + 1] + 1)
+        full[: max(hi - lo - words + 1, 0)] = end[lo + words - 1 : hi]
+        out[k] = ((start + length <= bounds[k + 1]) & (full > start + length)).any()
+    return out
+
+
+def repeated_passages(docs: DataFrame, words: int = 51, length: int = 400) -> DataFrame:
+    """Where documents hold passages of ``words`` words that also stand elsewhere.
+
+    Text of long words or without spaces has few words, so there a repeated string of
+    ``length`` bytes counts too. Returns doc_id and ``spans`` (starts and ends of bytes, which
+    may overlap) of the documents that have any; ``doc_id`` is a key.
+    """
+
+    @F.arrow_udf("boolean")
+    def long_words(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0)
+        return pa.array(np.concatenate([holds_long_words(p.column(0), words, length) for p in parts] or [np.zeros(0, bool)]))
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    few_words = written(texts.where(F.octet_length("text") >= length).where(long_words("text")), "long-words")
+    found = without_repeats(texts, words, words=True).select("doc_id", "spans")
+    found = found.union(without_repeats(few_words, length).select("doc_id", "spans")).where(F.size("spans") > 0)
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+
+def text_outside(text: str, spans: str) -> Column:
+    """The text without the bytes in ``spans`` and without characters cut in two; both name columns."""
+
+    def outside(whole: str | None, cuts: list | None) -> str | None:
+        return without_spans(whole.encode(), cuts).decode("utf-8", "ignore") if cuts else whole
+
+    return F.udf(outside, "string", useArrow=False)(text, spans)
+
+
 def removed_repeats(spark: SparkSession, folder: str, length: int = 400) -> DataFrame:
     """What removing repeated strings of 400 bytes leaves of every document, as counts and digest."""
     cut = without_repeats(read_table(spark, folder, "documents"), length)

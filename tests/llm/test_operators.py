@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketlens.llm import contamination, html_text, language, near_duplicates, packing, quality, repeated_text
 from marketlens.llm import resharding, token_counts, top_k
 from marketlens.llm.tables import tokenizer_file
@@ -138,6 +139,39 @@ def test_repeated_strings_are_removed_exactly(spark, texts):
     assert repeated_text.without_repeats(table(spark, []), size).count() == 0
 
 
+def test_repeated_runs_of_words_are_removed_exactly(spark, texts):
+    size = 12
+    words = [[m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", t or "")] for t in texts]
+    runs = lambda i: [tuple(texts[i][a:b] for a, b in words[i][k : k + size]) for k in range(len(words[i]) - size + 1)]
+    seen = Counter(r for i in range(len(texts)) for r in runs(i))
+    rows = {r.doc_id: r for r in repeated_text.without_repeats(table(spark, texts), size, words=True).collect()}
+    for i, text in enumerate(texts):
+        gone = bytearray(len(text or ""))
+        for k, run in enumerate(runs(i)):
+            if seen[run] > 1:
+                a, b = words[i][k][0], words[i][k + size - 1][1]
+                gone[a:b] = b"\1" * (b - a)
+        kept = "".join(c for c, g in zip(text or "", gone) if not g)
+        assert rows[i].kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
+
+
+def test_pipeline_cuts_short_words_and_unspaced_text(spark):
+    """A passage of 55 words under 400 bytes, 50 words, and 400 bytes without spaces; all invented."""
+    pick = random.Random(8)
+    text = lambda n: " ".join("".join(pick.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    passage, short, solid = text(55), text(50), "".join(pick.choice("汉字文本河石") for _ in range(140))
+    assert len(passage) < 400
+    docs = [f"{text(90)} {part} {text(70)}" for part in (passage, passage, short, short, solid, solid)] + [None, ""]
+    rows = [(i, t, "xx", "made up", len(t or "")) for i, t in enumerate(docs)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r for r in corpus_pipeline.cut_repeats(spark, frame, "").collect()}
+    for i, t in enumerate(docs):
+        gone = passage if i < 2 else solid if i in (4, 5) else None
+        want = t.replace(gone, "") if gone else t or ""
+        assert "".join((found[i].text or "").split()) == "".join(want.split())
+        assert found[i].n_chars == len(found[i].text or "")
+
+
 def test_largest_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.integers(-4, 5, 6)]) for i in range(300)] + [(300, []), (301, [1.0])]
