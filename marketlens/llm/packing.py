@@ -5,15 +5,16 @@ lengths as a sequence has tokens. So Spark counts pieces by length, the driver s
 packing for those counts, and Spark hands each piece its place by its number within its
 length. No step holds the documents themselves together.
 
-The packing is bin completion: around the largest piece left, fillings that no other
-filling dominates are tried from the least waste up. The first descent is the best-fit
-packing; the search then returns to earlier choices for as long as the waste that a full
-solution may have, by the lower bound on the number of sequences, is not exceeded.
+The packing is bin completion: around the largest piece left, a few fillings that are quick
+to find are tried first, then all that no other filling dominates, from the least waste up.
+The first descent is the best-fit packing; the search then returns to earlier choices for
+as long as a solution with fewer sequences than the best one may have the waste so far.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from marketlens.llm.tables import read_table, tokenizer_file, written
 NUMBERING_GROUPS = 64
 
 
-def fillings(room: int, left: np.ndarray, most: int = 4) -> Iterator[tuple[int, ...]]:
+def quick_fillings(room: int, left: np.ndarray, most: int = 4) -> Iterator[tuple[int, ...]]:
     """Sets of available lengths that fit into ``room``, the least waste first.
 
     One piece that fills the room dominates two that do, and so on, so fewer and larger
@@ -74,12 +75,79 @@ def fillings(room: int, left: np.ndarray, most: int = 4) -> Iterator[tuple[int,
         yield filling
 
 
+def fillings(room: int, left: np.ndarray, most_waste: int) -> Iterator[tuple[int, ...] | None]:
+    """All sets of available lengths that no other set dominates, the least waste first.
+
+    A set is dominated if one more piece fits, or if a piece outside it fits in place of a
+    smaller one or of several that are together no larger. None stands for a set that was
+    given up, so that the caller can bound the work. Sets of lengths are bits of integers.
+    """
+    sizes = np.flatnonzero(left[: room + 1]).tolist()
+    counts = [int(left[n]) for n in sizes]
+    #: reach[i] has the sums that pieces of the first i lengths can have.
+    reach = [1]
+    for n, count in zip(sizes, counts):
+        sums, count, step = reach[-1], min(count, room // n), 1
+        while count:
+            step = min(step, count)
+            sums |= sums << n * step & (2 << room) - 1
+            count -= step
+            step *= 2
+        reach.append(sums)
+
+    def replaceable(outside: int, spare: int) -> int:
+        """The lengths that a piece outside equals, or exceeds by at most ``spare``."""
+        width = 1
+        while width <= spare:
+            step = min(width, spare + 1 - width)
+            outside |= outside >> step
+            width += step
+        return outside
+
+    for spare in range(min(room, most_waste) + 1):
+        open_sets = [(room - spare, len(sizes) - 1, 0, (), 1, 0, sum(1 << n for n in sizes))]
+        while open_sets:
+            target, i, used, taken, sums, joined, outside = open_sets.pop()
+            if not target:
+                yield None if outside & (2 << spare) - 1 else taken
+                continue
+            fitting = bisect_right(sizes, target) - 1
+            if fitting < i:
+                i, used = fitting, 0
+            if not reach[i + 1] >> target & 1:
+                continue
+            open_sets.append((target, i - 1, 0, taken, sums, joined, outside))
+            if used == counts[i]:
+                continue
+            n, used = sizes[i], used + 1
+            if used == counts[i]:
+                outside ^= 1 << n
+            joined |= (sums & ~1) << n
+            sums |= sums << n
+            larger = replaceable(outside >> 1, spare - 1) if spare else 0
+            if joined & replaceable(outside, spare) or sums & ~1 & larger:
+                yield None
+            else:
+                open_sets.append((target - n, i, used, (*taken, n), sums, joined, outside))
+
+
 def complete_bins(counts: np.ndarray, capacity: int, steps: int = 20_000) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of lengths and how many sequences use each, for ``counts[n]`` pieces of length n.
 
+    Unless the quick fillings alone meet the lower bound, a second search tries all of them.
+    Each search ends after ``steps`` tries at the latest, and the better solution stands.
+    """
+    quick = _search(counts, capacity, steps, False)
+    if sum(n for _, n in quick) * capacity - int((counts * np.arange(len(counts))).sum()) < capacity:
+        return quick
+    return min(quick, _search(counts, capacity, steps, True), key=lambda found: sum(n for _, n in found))
+
+
+def _search(counts: np.ndarray, capacity: int, steps: int, thorough: bool) -> list[tuple[tuple[int, ...], int]]:
+    """The best solution found within ``steps`` tries, or the first one if that takes longer.
+
     A pattern is used as often as the pieces allow, so there are at most about as many
-    patterns as lengths. If no solution meets the lower bound within ``steps`` tries, the
-    best one found so far stands.
+    patterns as lengths; a ``thorough`` search then also tries to use it once.
     """
     left = np.asarray(counts, np.int64).copy()
     total = int((left * np.arange(len(left))).sum())
@@ -87,19 +155,30 @@ def complete_bins(counts: np.ndarray, capacity: int, steps: int = 20_000) -> lis
         return []
     bound = -(-total // capacity)
 
-    def options() -> Iterator[tuple[int, ...]]:
+    def options() -> Iterator[tuple[tuple[int, ...], bool]]:
+        """Patterns, and whether to use them once or as often as possible; () for a vain try."""
         top = int(np.flatnonzero(left)[-1])
         left[top] -= 1
-        found = [(top, *f) for f in fillings(capacity - top, left)]
+        quick = list(quick_fillings(capacity - top, left))
         left[top] += 1
-        return iter(found)
+        yield from (((top, *filling), once) for once in (False, True)[: 1 + thorough] for filling in quick)
+        if not thorough:
+            return
+        rest = left.copy()
+        rest[top] -= 1
+        known = {tuple(sorted(f, reverse=True)) for f in quick}
+        for filling in fillings(capacity - top, rest, (fewest - 1) * capacity - total - waste):
+            if filling is None:
+                yield (), False
+            elif filling not in known:
+                yield from (((top, *filling), False), ((top, *filling), True))
 
     best: list[tuple[tuple[int, ...], int]] = []
     fewest = used = waste = tries = 0
     path: list[tuple[tuple[int, ...], int]] = []
     open_choices = [options()]
     while open_choices:
-        pattern = next(open_choices[-1], None)
+        pattern, once = next(open_choices[-1], (None, False))
         if pattern is None:
             open_choices.pop()
             if path:
@@ -112,7 +191,10 @@ def complete_bins(counts: np.ndarray, capacity: int, steps: int = 20_000) -> lis
         tries += 1
         if best and tries > steps:
             break
-        times = min(int(left[x]) // pattern.count(x) for x in pattern)
+        times = min((int(left[x]) // pattern.count(x) for x in pattern), default=0)
+        if not times or once and times == 1:
+            continue
+        times = 1 if once else times
         spare = times * (capacity - sum(pattern))
         if best and waste + spare > (fewest - 1) * capacity - total:
             continue

@@ -98,6 +98,8 @@ def test_bins_are_as_few_as_an_exhaustive_search_finds():
         sizes = sorted((pick.randint(1, 12) for _ in range(7)), reverse=True)
         found = packing.complete_bins(np.bincount(sizes, minlength=13), 12)
         assert sum(n for _, n in found) == fewest(sizes, [])
+    found = packing.complete_bins(np.bincount([11, 10, 8, 5, 5, 4, 4, 4, 3, 3, 3], minlength=21), 20)
+    assert sum(n for _, n in found) == 3
 
 
 def shingles(text, n):
