@@ -34,7 +34,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Texts are taken in blocks of about this many bytes; only a longer piece makes a larger block.
-BLOCK = 4_000_000
+BLOCK = 1_500_000
 
 
 @dataclass
@@ -129,10 +129,33 @@ def _hash_counts(texts: DataFrame, longest: int, proposed: Filter | None = None)
     return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
+def _combined(batches: Iterator[pa.RecordBatch], most: int = 400_000) -> Iterator[pa.RecordBatch]:
+    """Counts added up by all other columns, so that a task hands over most phrases once."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size > most:
+            table = _added_up(held)
+            size = table.num_rows
+            held = table.to_batches()
+            if size > most // 2:
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from _added_up(held).to_batches()
+
+
+def _added_up(batches: list[pa.RecordBatch]) -> pa.Table:
+    table = pa.Table.from_batches(batches)
+    keys = [name for name in table.column_names if name != "n"]
+    return table.group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).select(table.column_names)
+
+
 def _named_counts(texts: DataFrame, longest: int, proposed: Filter, frequent: Filter) -> DataFrame:
     """Occurrences of all phrases without a part known to be rare, and of all words as phrase ''."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in (w for batch in batches for w in blocks(batch)):
             found, first, length, known, possible = [], [], [], None, None
             for k, (hashes, within) in enumerate(words.hashed(longest), 1):
@@ -152,6 +175,9 @@ def _named_counts(texts: DataFrame, longest: int, proposed: Filter, frequent: Fi
             for columns in (phrases, totals):
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _combined(named(batches))
+
     counts = texts.mapInArrow(count, "lang string, phrase string, words long, n long")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
