@@ -22,12 +22,14 @@ from marketlens.plans import (
     payments,
     products,
     quality,
+    reputation,
     reviews,
     rfm,
     sales,
     sellers,
     shipping,
     summary,
+    waiting,
 )
 from marketlens.schema import Tables
 from marketlens.sources import loading, publish
@@ -173,6 +175,11 @@ def delivery_by_distance(spark: SparkSession, source: str) -> DataFrame:
     return shipping.delivery_by_distance(read_tables(spark, source), spark.read.parquet(dataset_path(source, "sellers")))
 
 
+def nearest_product_seller(spark: SparkSession, source: str) -> DataFrame:
+    """Each item line's distance to its seller and to the nearest seller of the same product."""
+    return shipping.nearest_product_seller(read_tables(spark, source), spark.read.parquet(dataset_path(source, "sellers")))
+
+
 customer_rfm_clusters = over_tables(learning.customer_rfm_clusters)
 late_delivery_classifier = over_tables(learning.late_delivery_classifier)
 monthly_sales_forecast = over_tables(learning.monthly_sales_forecast)
@@ -182,3 +189,5 @@ seller_scorecard = over_tables(sellers.seller_scorecard)
 products_bought_together = over_tables(products.products_bought_together)
 customer_cohort_retention = over_tables(customers.customer_cohort_retention)
 review_word_scores = over_tables(reviews.review_word_scores)
+seller_reputation_at_purchase = over_tables(reputation.seller_reputation_at_purchase)
+delivery_time_with_open_orders = over_tables(waiting.delivery_time_with_open_orders)

@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.sources.storage import is_complete, list_children, move_into_place, remove_own
 
@@ -62,27 +62,43 @@ def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(version_path(table, versions[-1]))
 
 
-def commit_version(spark: SparkSession, table: str, version: int, df: DataFrame) -> bool:
+def commit_version(
+    spark: SparkSession, table: str, version: int, df: DataFrame, partition_by: tuple[str, ...] = ()
+) -> bool:
     """Write ``df`` as ``version`` of ``table`` unless that version is already committed.
 
     Returns True when this call committed it. The write goes to a staging folder made
     by this call and is renamed into place, so a version is absent or complete.
     """
-    return commit_folder(spark, table, version_path(table, version), df)
+    return commit_folder(spark, table, version_path(table, version), df, partition_by)
 
 
-def commit_folder(spark: SparkSession, table: str, final: str, df: DataFrame) -> bool:
+def commit_folder(
+    spark: SparkSession, table: str, final: str, df: DataFrame, partition_by: tuple[str, ...] = ()
+) -> bool:
     """Write ``df`` to ``final`` inside ``table`` by staging and renaming, unless already committed."""
     if is_complete(spark, final):
         return False
     staged = f"{table.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staged)
+    df.write.mode("errorifexists").parquet(staged, partitionBy=list(partition_by) or None)
     if not move_into_place(spark, staged, final):
         remove_own(spark, staged)
         return False
     return True
 
 
+def read_versions(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """All committed versions of ``table`` together; column ``v`` has each row's version number.
+
+    ``schema`` includes partition columns. Filters on them and on ``v`` skip whole folders.
+    """
+    full = StructType([*schema.fields, StructField("v", LongType())])
+    paths = [version_path(table, v) for v in committed_versions(spark, table)]
+    if not paths:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", table).parquet(*paths).select(*full.fieldNames())
+
+
 def log_paths(spark: SparkSession, table: str) -> list[str]:
     """Folders holding a merge-on-read table: its newest snapshot and every later version."""
     snapshots = committed_snapshots(spark, table)
