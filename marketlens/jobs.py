@@ -180,6 +180,13 @@ def nearest_product_seller(spark: SparkSession, source: str) -> DataFrame:
     return shipping.nearest_product_seller(read_tables(spark, source), spark.read.parquet(dataset_path(source, "sellers")))
 
 
+def approx_buyers_any_period(spark: SparkSession, source: str) -> DataFrame:
+    """Store a summary of each month's buyers, then estimate the buyers of every span of months from them."""
+    table = new_work_dir(spark, "buyers")
+    approx.store_buyer_summaries(spark, read_tables(spark, source), table)
+    return approx.approx_buyers_any_period(spark, table)
+
+
 customer_rfm_clusters = over_tables(learning.customer_rfm_clusters)
 late_delivery_classifier = over_tables(learning.late_delivery_classifier)
 monthly_sales_forecast = over_tables(learning.monthly_sales_forecast)

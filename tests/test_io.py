@@ -105,9 +105,9 @@ def test_publish_finishes_only_missing_datasets(spark, data_root, scratch):
     chosen = {name: publish.DASHBOARD_DATASETS[name] for name in ("payment_method_counts", "customer_growth", "kpi_summary")}
     # A run that stopped after its first dataset.
     publish.publish_dashboard_datasets(spark, t, target, "monday", {"payment_method_counts": chosen["payment_method_counts"]})
-    stamp = os.path.getmtime(os.path.join(target, "payment_method_counts", "_SUCCESS"))
+    stamp = os.path.getmtime(os.path.join(target, "payment_method_counts", "v=0000000001", "_SUCCESS"))
     counts = dict(map(tuple, publish.publish_dashboard_datasets(spark, t, target, "monday", chosen).collect()))
-    assert os.path.getmtime(os.path.join(target, "payment_method_counts", "_SUCCESS")) == stamp
+    assert os.path.getmtime(os.path.join(target, "payment_method_counts", "v=0000000001", "_SUCCESS")) == stamp
     for name, build in chosen.items():
         assert counts[name] == build(t).count()
     assert not [p for p in os.listdir(target) if "staging" in p]
@@ -122,12 +122,44 @@ def test_publish_replaces_an_earlier_run(spark, scratch):
     assert publish_types("tuesday", "boleto", "voucher", "debit_card") == 3
     # A repeated run keeps what it completed.
     assert publish_types("tuesday", "boleto") == 3
-    kept = spark.read.parquet(os.path.join(scratch, "types"))
+    kept = publish.read_published(spark, scratch, "types")
     assert sorted(r.payment_type for r in kept.collect()) == ["boleto", "debit_card", "voucher"]
-    assert len([name for name in os.listdir(scratch) if "replaced" in name]) == 1
-    # A run that stopped after it moved the old folder aside.
-    os.rename(os.path.join(scratch, "types"), os.path.join(scratch, "types.replaced-by-hand"))
     assert publish_types("wednesday", "boleto", "voucher") == 2
+    with pytest.raises(FileNotFoundError):
+        publish.read_published(spark, scratch, "other")
+
+
+def test_readers_find_the_old_result_until_the_new_one_is_whole(spark, scratch, monkeypatch):
+    datasets = lambda *types: {"types": lambda _: spark.createDataFrame([(kind,) for kind in types], "kind string")}
+    read = lambda: sorted(r.kind for r in publish.read_published(spark, scratch, "types").collect())
+    publish.publish_dashboard_datasets(spark, None, scratch, "monday", datasets("old"))
+    for step in ("mark", "move_into_place"):
+
+        def stop(*_):
+            raise KeyboardInterrupt
+
+        with monkeypatch.context() as patched:
+            patched.setattr(publish, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                publish.publish_dashboard_datasets(spark, None, scratch, "tuesday", datasets("new", "new"))
+        assert read() == ["old"]
+    publish.publish_dashboard_datasets(spark, None, scratch, "tuesday", datasets("new", "new"))
+    assert read() == ["new", "new"]
+
+
+def test_refresh_reports_changes_and_removes_what_it_replaced(spark, scratch):
+    def datasets(**columns):
+        return {k: lambda _, v=v: spark.createDataFrame([(x,) for x in v], "x int") for k, v in columns.items()}
+
+    made = []
+    publish.publish_dashboard_datasets(spark, None, scratch, "a", datasets(same=[1, 2, 2], swapped=[1, 1, 2], none=[]), made)
+    report = publish.refresh_dashboard_datasets(spark, None, scratch, "b", datasets(same=[2, 1, 2], swapped=[1, 2, 2], none=[None]), made)
+    assert {tuple(r) for r in report.collect()} == {("same", 3, 3, False), ("swapped", 3, 3, True), ("none", 0, 1, True)}
+    for name in ("same", "swapped", "none"):
+        assert os.listdir(os.path.join(scratch, name)) == ["v=0000000002"]
+    # Another process doesn't know who wrote a version, so it leaves it.
+    publish.refresh_dashboard_datasets(spark, None, scratch, "c", datasets(same=[5]))
+    assert len(os.listdir(os.path.join(scratch, "same"))) == 2
 
 
 def test_review_merge_is_idempotent_and_keeps_the_winner(spark, scratch):
