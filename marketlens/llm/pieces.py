@@ -80,7 +80,7 @@ class PieceMemo(dict):
     It starts afresh beyond ``limit`` pieces, so its memory is bounded.
     """
 
-    def __init__(self, tokenizer_json: str, keep: Callable[[np.ndarray], object], limit: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, keep: Callable[[np.ndarray], object], limit: int = 250_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
