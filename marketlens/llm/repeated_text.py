@@ -385,9 +385,15 @@ def text_outside(text: str, spans: str) -> Column:
 
 
 def removed_repeats(spark: SparkSession, folder: str, length: int = 400) -> DataFrame:
-    """What removing repeated strings of 400 bytes leaves of every document, as counts and digest."""
-    cut = without_repeats(read_table(spark, folder, "documents"), length)
+    """What removing repeated strings of 400 bytes leaves of every document: counts, digest and text."""
+    docs = read_table(spark, folder, "documents")
+    cut = without_repeats(docs, length).join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select(
-        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "kept_sha256",
+        F.coalesce("kept", "text").alias("text"),
     )
