@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
     approx,
+    baskets,
     customers,
     fulfilment,
     geography,
     learning,
+    levels,
     maintenance,
     payments,
     products,
@@ -198,3 +200,6 @@ customer_cohort_retention = over_tables(customers.customer_cohort_retention)
 review_word_scores = over_tables(reviews.review_word_scores)
 seller_reputation_at_purchase = over_tables(reputation.seller_reputation_at_purchase)
 delivery_time_with_open_orders = over_tables(waiting.delivery_time_with_open_orders)
+product_groups = over_tables(baskets.product_groups)
+category_groups = over_tables(baskets.category_groups)
+sales_levels = over_tables(levels.sales_levels)

@@ -7,11 +7,14 @@ nulls, ties and repeated rows.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.merge import committed_versions
 from marketlens.operators.nearest import nearest_places
 from marketlens.operators.running import totals_before
-from marketlens.plans import approx, history, reputation, waiting
+from marketlens.plans import approx, baskets, history, levels, reputation, waiting
 from marketlens.schema import SCHEMAS, Tables
 from marketlens.streaming import alerts
 
@@ -205,3 +208,50 @@ def test_late_payments_are_alerted_once_whichever_stream_leads(spark, scratch, s
     assert sorted(map(tuple, alerts.end_alerts(spark, folders[2]).collect())) == expected
     assert sorted(map(tuple, alerts.end_alerts(spark, folders[2]).collect())) == expected
     assert len(committed_versions(spark, folders[2])) == 3
+
+
+def test_product_groups_equal_counting_all_subsets(spark):
+    pick = random.Random(7)
+    orders = {f"o{i}": [pick.choice("aaabbcdefgh") for _ in range(pick.randrange(7))] for i in range(60)}
+    items = [{"order_id": o, "product_id": p, "order_item_id": i} for o, held in orders.items() for i, p in enumerate(held)]
+    counts = Counter(
+        group for held in orders.values() for k in range(3, 8) for group in itertools.combinations(sorted(set(held)), k)
+    )
+    t = Tables({"order_items": table(spark, "order_items", items + items[:20])})
+    for least in (1, 2, 4):
+        found = baskets.product_groups(t, min_orders=least).collect()
+        expected = {(group, len(group), n) for group, n in counts.items() if n >= least}
+        assert len(found) == len(expected) and {(tuple(r[0]), r[1], r[2]) for r in found} == expected
+    assert baskets.product_groups(Tables({"order_items": table(spark, "order_items", [])})).count() == 0
+
+
+def test_levels_equal_an_exhaustive_search():
+    pick = np.random.default_rng(8)
+    for n in range(1, 11):
+        for penalty, shortest in ((0.5, 1), (5.0, 1), (50.0, 1), (0.5, 3), (0.0, 4)):
+            values = pick.choice([0.0, 1.0, 5.0, 9.0], n) + pick.normal(size=n)
+            error = lambda cuts: sum(((p - p.mean()) ** 2).sum() for p in np.split(values, cuts)) + penalty * len(cuts)
+            ways = [list(c) for k in range(n) for c in itertools.combinations(range(1, n), k)]
+            long = [c for c in ways if not c or min(np.diff([0, *c, n])) >= shortest]
+            found = levels.best_segments(values, penalty, shortest)
+            assert found in long and error(found) == pytest.approx(min(map(error, long)))
+
+
+def test_sales_levels_find_the_week_of_a_change(spark):
+    orders, items = [], []
+    for week in [w for w in range(40) if w != 5]:
+        at = dt.datetime(2018, 1, 3) + dt.timedelta(days=7 * week)
+        orders.append({"order_id": f"o{week}", "order_purchase_timestamp": at})
+        items.append({"order_id": f"o{week}", "product_id": "p", "price": Decimal((500 if week >= 20 else 100) + week % 3)})
+    t = Tables({
+        "store_orders": table(spark, "store_orders", orders),
+        "order_items": table(spark, "order_items", items),
+        "products": table(spark, "products", [{"product_id": "p", "product_category_name": "c"}]),
+        "product_category_name_translation": table(
+            spark, "product_category_name_translation", [{"product_category_name": "c", "product_category_name_english": "toys"}]
+        ),
+    })
+    found = sorted(levels.sales_levels(t).collect(), key=lambda r: r.level)
+    assert [(r.category, r.level) for r in found] == [("toys", 1), ("toys", 2)]
+    assert found[0].last_week == dt.datetime(2018, 5, 14) and found[1].first_week == dt.datetime(2018, 5, 21)
+    assert found[0].first_week == dt.datetime(2018, 1, 1) and found[1].last_week == dt.datetime(2018, 10, 1)

@@ -286,3 +286,37 @@ def test_review_words_ignore_case_and_repeats(spark, t):
     ])
     got = sorted(rows(reviews.review_word_scores(t.replace(order_reviews=told))))
     assert got == [("chegou", 2, 3.0, 0.0), ("não", 1, 1.0, -2.0)]
+
+
+def test_approval_to_delivery_and_stage_days(t):
+    got = rows(fulfilment.approval_to_delivery(t))
+    # Without an approval or a delivery there is no duration, and such orders come first.
+    assert {r[:1] + r[3:] for r in got[:2]} == {("o2", None), ("o3", None)}
+    assert got[2:] == [("o1", "c1", "delivered", 47)]
+    # No order has a carrier date; approval took 26 hours for the first order and 1 hour for the third.
+    assert rows(fulfilment.avg_stage_days(t)) == [(None,)]
+    assert rows(fulfilment.avg_stage_days(t, "order_purchase_timestamp", "order_approved_at")) == [(27 / 48,)]
+
+
+def test_monthly_order_value_by_method_counts_delivered_orders(t):
+    jan, mar = ts("2018-01-01"), ts("2018-03-01")
+    got = rows(payments.payment_method_aov_monthly(t))
+    assert [r[1] for r in got] == [jan, jan, mar, mar]
+    assert sorted(got) == [("boleto", mar, 30.0), ("credit_card", jan, 70.0), ("credit_card", mar, 60.0), ("voucher", jan, 30.0)]
+
+
+def test_customers_and_categories_by_state(t):
+    # SP: two records of zip 01001 for the three lines of u1, and one record of 20000 for that of u2.
+    assert rows(geography.customer_density(t)) == [("SP", 7, 7, Decimal("270.00")), ("RJ", 1, 1, Decimal("60.00"))]
+    # Only the lines of o1 have a translated category; each meets both records of its zip.
+    assert rows(geography.state_category_sales(t)) == [("SP", "alpha", 4, Decimal("160.00"))]
+    assert rows(geography.top_zip_prefixes(t)) == [("SP", "01001", 4), ("RJ", "20000", 1), ("SP", "20000", 1)]
+
+
+def test_segments_count_the_orders_of_scored_customers(t):
+    """Three customers paid: c1 in January, c2 and c3 in March, once each and 100, 30 and 60.
+
+    Tiles 1 to 3 of five hold one customer each. With ties by id, c1 scores 1, 1, 3 for recency,
+    frequency and money, which no rule has; c2 scores 2, 2, 1 and c3 scores 3, 3, 2.
+    """
+    assert sorted(rows(rfm.rfm_segment_orders(t))) == [("About To Sleep", 1), ("Other", 1), ("Potential Loyalist", 1)]
