@@ -149,7 +149,7 @@ def _combined(batches: Iterator[pa.RecordBatch], most: int = 400_000) -> Iterato
 def _added_up(batches: list[pa.RecordBatch]) -> pa.Table:
     table = pa.Table.from_batches(batches)
     keys = [name for name in table.column_names if name != "n"]
-    return table.group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).select(table.column_names)
+    return table.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).select(table.column_names)
 
 
 def _named_counts(texts: DataFrame, longest: int, proposed: Filter, frequent: Filter) -> DataFrame:
