@@ -228,12 +228,14 @@ def places(patterns: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset"]).sort_values(["length", "first"])
 
 
-def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, memo_pieces: int = 1_000_000
+) -> DataFrame:
     """The pieces of every document's token ids, ended by ``end_id``.
 
     Returns doc_id, piece, start, length, ids_crc32 and ids (little-endian unsigned 32-bit).
     Only documents of more than ``capacity`` tokens have several pieces. Null and empty
-    texts have one piece, the end id alone.
+    texts have one piece, the end id alone. ``memo_pieces`` bounds the words that a worker remembers.
     """
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.array([end_id], dtype="<u4").tobytes()
@@ -254,7 +256,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
                 yield words.whole(pieces[0]) + b"".join(map(words.__getitem__, pieces[1:]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = memo(content.value, np.ndarray.tobytes)
+        words = memo(content.value, np.ndarray.tobytes, memo_pieces)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -303,10 +305,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def packed_documents(
-    spark: SparkSession, docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokenizers: str | None = None
+    spark: SparkSession,
+    docs: DataFrame,
+    capacity: int = 4096,
+    end_id: int = 1,
+    tokenizers: str | None = None,
+    memo_pieces: int = 1_000_000,
 ) -> DataFrame:
     """Every document's pieces with their places, without the token ids themselves."""
-    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizers), end_id, capacity)
+    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizers), end_id, capacity, memo_pieces)
     return pack(written(pieces.drop("ids"), "pieces"), capacity)
 
 

@@ -80,7 +80,7 @@ class PieceMemo(dict):
     It starts afresh beyond ``limit`` pieces, so its memory is bounded.
     """
 
-    def __init__(self, tokenizer_json: str, keep: Callable[[np.ndarray], object], limit: int = 250_000):
+    def __init__(self, tokenizer_json: str, keep: Callable[[np.ndarray], object], limit: int):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
@@ -121,9 +121,13 @@ class PieceMemo(dict):
 _memos: dict[tuple, PieceMemo] = {}
 
 
-def memo(tokenizer_json: str, keep: Callable[[np.ndarray], object]) -> PieceMemo:
-    """This Python worker's memo for a tokenizer, shared by the tasks that run in it."""
+def memo(tokenizer_json: str, keep: Callable[[np.ndarray], object], limit: int = 1_000_000) -> PieceMemo:
+    """This Python worker's memo for a tokenizer, shared by the tasks that run in it.
+
+    It stays in memory as long as the worker, so take a lower ``limit`` where other work follows.
+    """
     key = (hash(tokenizer_json), keep.__name__)
     if key not in _memos:
-        _memos[key] = PieceMemo(tokenizer_json, keep)
+        _memos[key] = PieceMemo(tokenizer_json, keep, limit)
+    _memos[key].limit = limit
     return _memos[key]
