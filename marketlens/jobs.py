@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.plans import (
     approx,
     baskets,
+    cities,
     customers,
     fulfilment,
     geography,
     learning,
     levels,
     maintenance,
+    offers,
     payments,
     products,
     quality,
@@ -182,6 +184,11 @@ def nearest_product_seller(spark: SparkSession, source: str) -> DataFrame:
     return shipping.nearest_product_seller(read_tables(spark, source), spark.read.parquet(dataset_path(source, "sellers")))
 
 
+def city_supply_and_demand(spark: SparkSession, source: str) -> DataFrame:
+    """What each city's people buy and what its sellers sell."""
+    return cities.city_supply_and_demand(read_tables(spark, source), spark.read.parquet(dataset_path(source, "sellers")))
+
+
 def approx_buyers_any_period(spark: SparkSession, source: str) -> DataFrame:
     """Store a summary of each month's buyers, then estimate the buyers of every span of months from them."""
     table = new_work_dir(spark, "buyers")
@@ -203,3 +210,5 @@ delivery_time_with_open_orders = over_tables(waiting.delivery_time_with_open_ord
 product_groups = over_tables(baskets.product_groups)
 category_groups = over_tables(baskets.category_groups)
 sales_levels = over_tables(levels.sales_levels)
+reconcile_order_payments = over_tables(payments.reconcile_order_payments)
+personal_product_offers = over_tables(offers.personal_product_offers)

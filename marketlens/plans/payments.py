@@ -132,3 +132,54 @@ SELECT payment_type,
        END AS value_share
 FROM order_payments GROUP BY 1
 """
+
+
+def reconcile_order_payments(t: Tables) -> DataFrame:
+    """Orders whose payments and item lines with freight don't add up to the same amount.
+
+    A payment that was loaded repeatedly counts once. Orders count whatever their status, also
+    those that only one of the two tables knows.
+    """
+    once = t.order_payments.groupBy("order_id", "payment_sequential").agg(F.max("payment_value").alias("value"))
+    paid = once.groupBy("order_id").agg(F.lit(True).alias("_paid"), money_sum("value").alias("payments_total"))
+    owed = t.order_items.groupBy("order_id").agg(
+        F.lit(True).alias("_owed"), money_sum(F.col("price") + F.col("freight_value")).alias("items_total")
+    )
+    total = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(22,2)").alias(c)
+    both = owed.join(paid, "order_id", "full").select("order_id", "_paid", "_owed", total("items_total"), total("payments_total"))
+    problem = (
+        F.when(F.col("_paid").isNull(), "no_payment")
+        .when(F.col("_owed").isNull(), "no_items")
+        .when(F.col("payments_total") < F.col("items_total"), "underpaid")
+        .otherwise("overpaid")
+    )
+    return (
+        both.where("payments_total <> items_total")
+        .join(t.store_orders.select("order_id", "order_status"), "order_id", "left")
+        .select(
+            "order_id",
+            "order_status",
+            "items_total",
+            "payments_total",
+            (F.col("payments_total") - F.col("items_total")).cast("decimal(22,2)").alias("difference"),
+            problem.alias("problem"),
+        )
+    )
+
+
+RECONCILE_ORDER_PAYMENTS_SQL = """
+WITH once AS (SELECT DISTINCT order_id, payment_sequential, payment_value FROM order_payments),
+paid AS (SELECT order_id, sum(payment_value) AS total FROM once GROUP BY order_id),
+owed AS (SELECT order_id, sum(price + freight_value) AS total FROM order_items GROUP BY order_id),
+sides AS (
+    SELECT order_id, paid.order_id AS payer, owed.order_id AS owner,
+        CAST(coalesce(owed.total, 0) AS DECIMAL(22,2)) AS items_total,
+        CAST(coalesce(paid.total, 0) AS DECIMAL(22,2)) AS payments_total
+    FROM owed FULL JOIN paid USING (order_id)
+)
+SELECT order_id, order_status, items_total, payments_total,
+    CAST(payments_total - items_total AS DECIMAL(22,2)) AS difference,
+    CASE WHEN payer IS NULL THEN 'no_payment' WHEN owner IS NULL THEN 'no_items'
+        WHEN payments_total < items_total THEN 'underpaid' ELSE 'overpaid' END AS problem
+FROM sides LEFT JOIN store_orders USING (order_id) WHERE payments_total <> items_total
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.merge import committed_versions
 from marketlens.operators.nearest import nearest_places
 from marketlens.operators.running import totals_before
-from marketlens.plans import approx, baskets, history, levels, reputation, waiting
+from marketlens.plans import approx, baskets, cities, history, levels, offers, payments, reputation, waiting
 from marketlens.schema import SCHEMAS, Tables
 from marketlens.streaming import alerts
 
@@ -255,3 +255,55 @@ def test_sales_levels_find_the_week_of_a_change(spark):
     assert [(r.category, r.level) for r in found] == [("toys", 1), ("toys", 2)]
     assert found[0].last_week == dt.datetime(2018, 5, 14) and found[1].first_week == dt.datetime(2018, 5, 21)
     assert found[0].first_week == dt.datetime(2018, 1, 1) and found[1].last_week == dt.datetime(2018, 10, 1)
+
+
+def test_offers_equal_scoring_every_product(spark):
+    pick = random.Random(9)
+    orders = [{"order_id": f"o{i}", "customer_id": f"c{i}"} for i in range(90)]
+    buyers = [{"customer_id": f"c{i}", "customer_unique_id": "p0" if i % 3 else f"p{i % 20}"} for i in range(85)]
+    items = [{"order_id": f"o{pick.randrange(95)}", "product_id": pick.choice("aaaaabbcdefghijklmnopqrstuvw")} for _ in range(170)]
+    t = Tables({"store_orders": table(spark, "store_orders", orders), "customers": table(spark, "customers", buyers),
+                "order_items": table(spark, "order_items", items + items[:30])})
+    held = defaultdict(set)
+    for i in items:
+        held[i["product_id"]].add(i["order_id"])
+    owned = defaultdict(set)
+    for b in buyers:
+        owned[b["customer_unique_id"]] |= {p for p, o in held.items() if "o" + b["customer_id"][1:] in o}
+    expected = set()
+    for person, mine in owned.items():
+        scores = {q: max((len(held[p] & held[q]) / len(held[p]) for p in mine), default=0) for q in held if q not in mine}
+        best = sorted((-s, -len(held[q]), q) for q, s in scores.items() if s)[:5]
+        expected |= {(person, k + 1, q, -s) for k, (s, _, q) in enumerate(best)}
+    found = offers.personal_product_offers(t).collect()
+    assert expected and len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_payments_are_held_against_items(spark):
+    pay = lambda o, k, v: {"order_id": o, "payment_sequential": k, "payment_value": Decimal(v)}
+    item = lambda o, price: {"order_id": o, "price": Decimal(price), "freight_value": Decimal("1.00")}
+    t = Tables({
+        "order_payments": table(spark, "order_payments", [pay("even", 1, "5"), pay("even", 1, "5"), pay("over", 1, "3"), pay("over", 2, "3"), pay("alone", 1, "2"), pay("zero", 1, "0")]),
+        "order_items": table(spark, "order_items", [item("even", "4"), item("over", "4.99"), item("free", "1"), item("free", "1")]),
+        "store_orders": table(spark, "store_orders", [{"order_id": o, "order_status": "sent"} for o in ("even", "over", "free")]),
+    })
+    found = {tuple(map(str, r)) for r in payments.reconcile_order_payments(t).collect()}
+    assert found == {
+        ("over", "sent", "5.99", "6.00", "0.01", "overpaid"),
+        ("free", "sent", "4.00", "0.00", "-4.00", "no_payment"),
+        ("alone", "None", "0.00", "2.00", "2.00", "no_items"),
+    }
+
+
+def test_cities_are_the_same_however_spelled(spark):
+    assert cities.plain_city("  S\u00c3O \t Jose\u0301 / SP / x") == "sao jose" and cities.plain_city("/") == ""
+    people = [("c1", "p1", "S\u00e3o Paulo", "SP"), ("c2", "p1", "sao  paulo/sp", "SP"), ("c3", "p2", "SAO PAULO", "RJ")]
+    buyers = [dict(zip(("customer_id", "customer_unique_id", "customer_city", "customer_state"), p)) for p in people]
+    orders = [{"order_id": f"o{i}", "customer_id": f"c{i}"} for i in (1, 2, 3, 4)]
+    lines = [("o1", "s1", 10), ("o1", "s1", 10), ("o2", "unknown", 5), ("o3", "s1", 7), ("o4", "s2", 3), ("o9", "s2", 1)]
+    items = [{"order_id": o, "seller_id": s, "price": Decimal(v)} for o, s, v in lines]
+    sellers = spark.createDataFrame([("s1", " Sa\u0303o Paulo ", "SP"), ("s2", "Bel\u00e9m", "PA")], "seller_id string, seller_city string, seller_state string")
+    t = Tables({"store_orders": table(spark, "store_orders", orders), "customers": table(spark, "customers", buyers),
+                "order_items": table(spark, "order_items", items)})
+    found = {tuple(r)[:2]: tuple(map(int, tuple(r)[2:])) for r in cities.city_supply_and_demand(t, sellers).collect()}
+    assert found == {("SP", "sao paulo"): (1, 1, 25, 27, 20), ("RJ", "sao paulo"): (1, 0, 7, 0, 0), ("PA", "belem"): (0, 1, 0, 4, 0)}

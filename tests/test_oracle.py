@@ -9,10 +9,10 @@ import pytest
 
 from compare import duck_views, rows_of_duck, rows_of_spark, same_multiset
 from marketlens import jobs
-from marketlens.plans import maintenance, shipping
+from marketlens.plans import cities, maintenance, shipping
 from marketlens.sources.files import read_tables
 
-MODULES = ["sales", "payments", "fulfilment", "products", "customers", "geography", "rfm", "summary", "quality", "sellers", "reviews"]
+MODULES = ["sales", "payments", "fulfilment", "products", "customers", "geography", "rfm", "summary", "quality", "sellers", "reviews", "offers"]
 WRITERS = {"quarantine_invalid_orders"}
 
 CASES = []
@@ -45,10 +45,10 @@ def sample(request, data_root):
     return folder
 
 
-@pytest.mark.parametrize("name", ["shipping_lanes", "delivery_by_distance", "build_order_facts"])
+@pytest.mark.parametrize("name", ["shipping_lanes", "delivery_by_distance", "build_order_facts", "city_supply_and_demand"])
 def test_jobs_match_duckdb(spark, sample, name):
     df = getattr(jobs, name)(spark, sample)
-    module = maintenance if name == "build_order_facts" else shipping
+    module = {"build_order_facts": maintenance, "city_supply_and_demand": cities}.get(name, shipping)
     columns, theirs = rows_of_duck(duck_views(sample), getattr(module, f"{name.upper()}_SQL"))
     assert df.columns == columns
     assert same_multiset(rows_of_spark(df), theirs)
