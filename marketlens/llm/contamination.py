@@ -11,6 +11,7 @@ the passage also holds most of its question and most of its answer in their orde
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import PUNCTUATION, mix, slices, word_hashes
-from marketlens.llm.tables import read_table
+from marketlens.llm.tables import read_table, written
 
 K1, B = 1.2, 0.75
 BLOCK = 16
@@ -40,33 +41,44 @@ def runs(words: np.ndarray) -> np.ndarray:
     return out
 
 
+class Statistics(NamedTuple):
+    """What the whole benchmark says about its words, whichever index an item is in."""
+
+    #: Items with words, their mean length and that of the longest.
+    items: int
+    mean: float
+    longest: int
+    #: Hashes of words in ascending order, and the items that each is in.
+    words: np.ndarray
+    spread: np.ndarray
+
+
 class Index:
     """BM25 weights of words in benchmark items, with the largest per block."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], whole: Statistics):
         hashes, bounds = word_hashes(pa.array(texts, pa.string()), PUNCTUATION)
         items = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         kept = sorted((i for i, w in enumerate(items) if len(w)), key=lambda i: (len(items[i]), i))
         self.ids = np.array([ids[i] for i in kept], np.int64)
         self.items = [items[i] for i in kept]
-        self.longest = max((len(w) for w in self.items), default=0)
         item = np.repeat(np.arange(len(kept)), [len(w) for w in self.items])
         every = np.concatenate(self.items) if kept else np.zeros(0, np.uint64)
         self.words, word = np.unique(every, return_inverse=True)
         pairs, count = np.unique(word * max(len(kept), 1) + item, return_counts=True)
         self.word, self.item = np.divmod(pairs, max(len(kept), 1))
-        spread = np.bincount(self.word, minlength=len(self.words))
-        idf = np.log(np.maximum((len(kept) - spread + 0.5) / (spread + 0.5), 1.1))
+        spread = whole.spread[np.searchsorted(whole.words, self.words)]
+        idf = np.log(np.maximum((whole.items - spread + 0.5) / (spread + 0.5), 1.1))
         length = np.bincount(self.item, count, len(kept))
-        norm = K1 * (1 - B + B * length / max(length.mean(), 1) if kept else length)
+        norm = K1 * (1 - B + B * length / max(whole.mean, 1))
         weight = idf[self.word] * count * (K1 + 1) / (count + norm[self.item])
         self.weight = weight / np.bincount(self.item, weight, len(kept))[self.item]
         blocks = -(-len(kept) // BLOCK)
         self.block_best = np.zeros((len(self.words) + 1, blocks), np.float32)
         np.maximum.at(self.block_best, (self.word, self.item // BLOCK), self.weight.astype(np.float32))
-        self.step = max(1, self.longest // 4)
-        lengths = [max(map(len, self.items[b * BLOCK : (b + 1) * BLOCK])) for b in range(blocks)]
-        self.steps = [-(-n // self.step) + 1 for n in lengths]
+        self.step = max(1, whole.longest // 4)
+        self.item_steps = [-(-len(w) // self.step) + 1 for w in self.items]
+        self.steps = [max(self.item_steps[b * BLOCK : (b + 1) * BLOCK]) for b in range(blocks)]
         self.blocks = []
         for block in range(blocks):
             own = self.item // BLOCK == block
@@ -123,34 +135,57 @@ def parts(text: str) -> tuple[str, str]:
     return " ".join(words[:cut]), " ".join(words[cut:])
 
 
+def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words of each item (with a null word), and each of its different words once."""
+    for batch in batches:
+        for part in slices(batch, 0):
+            hashes, bounds = word_hashes(part.column(0), PUNCTUATION)
+            items = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:]) if b > a]
+            distinct = [np.unique(w).view(np.int64) for w in items]
+            word = pa.concat_arrays([pa.nulls(len(items), pa.int64()), *map(pa.array, distinct)])
+            length = pa.concat_arrays([pa.array(map(len, items), pa.int64()), pa.nulls(sum(map(len, distinct)), pa.int64())])
+            yield pa.RecordBatch.from_arrays([word, length], ["word", "length"])
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
     Returns doc_id, item_id, the best passage's ``score``, and the shares of the question's
     and the answer's word runs found there. Case and punctuation don't matter. Items and
-    documents without words match nothing. Repeated items are found each.
+    documents without words match nothing. Repeated items are found each. How rare words are
+    and how long items are is counted over the whole benchmark, so results don't depend on the
+    number of indexes that it is searched with.
     """
     spark = docs.sparkSession
-    groups = max(1, -(-benchmark.count() // INDEX_ITEMS) * 2 - 1)
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
+    words = written(items.select("text").mapInArrow(item_words, "word long, length long"), "benchmark-words")
+    spread = words.where("word is not null").groupBy("word").agg(F.count("*").alias("spread"))
+    lengths = words.where("word is null").agg(F.count("*"), F.avg("length"), F.max("length")).first()
+    groups = max(1, -(-lengths[0] // INDEX_ITEMS) * 2 - 1)
     found = None
     for group in range(groups):
-        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).where("text is not null")
-        rows = own.select("item_id", "text").distinct().orderBy("item_id", "text").toPandas()
-        part = _leaks_of(docs, spark.sparkContext.broadcast((rows["item_id"].tolist(), rows["text"].tolist())))
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group)
+        rows = own.orderBy("item_id", "text").toPandas()
+        used = own.select("text").mapInArrow(item_words, "word long, length long").select("word").distinct()
+        known = spread.join(used, "word").toPandas()
+        hashes = known["word"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(hashes)
+        whole = Statistics(lengths[0], lengths[1] or 0.0, lengths[2] or 0, hashes[order], known["spread"].to_numpy()[order])
+        part = _leaks_of(docs, spark.sparkContext.broadcast((rows["item_id"].tolist(), rows["text"].tolist(), tuple(whole))))
         found = part if found is None else found.union(part)
     return found
 
 
 def _leaks_of(docs: DataFrame, items) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts = items.value
-        index = Index(ids, texts)
+        ids, texts, whole = items.value
+        index = Index(ids, texts, Statistics(*whole))
         wanted = {}
         for i, text in zip(ids, texts):
             hashes, cuts = word_hashes(pa.array(parts(text), pa.string()), PUNCTUATION)
             wanted.setdefault(i, []).append([runs(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
         schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64())] + [(c, pa.float64()) for c in ("score", "question", "answer")])
-        if not index.longest:
+        if not index.items:
             return
         for batch in batches:
             for part in slices(batch, 1):
@@ -163,8 +198,13 @@ def _leaks_of(docs: DataFrame, items) -> DataFrame:
                 rows: dict[tuple[int, int], dict] = {}
                 for p, block in index.candidates(known, starts):
                     lo, hi = starts[p], min(starts[p] + index.steps[block] * index.step, bounds[text[p] + 1])
-                    for item, score in index.scores(np.unique(known[lo:hi]), block):
-                        passage = runs(hashes[lo:hi])
+                    for item, _ in index.scores(np.unique(known[lo:hi]), block):
+                        # The block's longest item sets the bound; each item is judged on a passage of its own length.
+                        end = min(lo + index.item_steps[item] * index.step, hi)
+                        score = dict(index.scores(np.unique(known[lo:end]), block)).get(item, 0.0)
+                        if not score:
+                            continue
+                        passage = runs(hashes[lo:end])
                         for question, answer in wanted[int(index.ids[item])]:
                             shares = [float(np.isin(x, passage).mean()) if len(x) else 1.0 for x in (question, answer)]
                             key = (part.column(0)[int(text[p])].as_py(), int(index.ids[item]))

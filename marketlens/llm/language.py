@@ -8,6 +8,7 @@ suffix, and these towards those of all pages, the more the fewer pages there are
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ TEXT_WEIGHT = 40.0
 #: Pages that the shares above a host or suffix count for.
 PRIOR_WEIGHT = 5.0
 
+_COMMENT_OR_HTML = re.compile(r"<!--.*?(?:-->|$)|<html\b[^>]*>", re.I | re.S)
+
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of each byte trigram of all texts, and the number of the text it is in."""
@@ -81,7 +84,7 @@ def text_evidence(pages: DataFrame, languages: list[str], model: np.ndarray) ->
                 for k in range(len(languages)):
                     scores[:, k] = np.bincount(row, shared.value[bucket, k], part.num_rows)
                 scores *= (np.minimum(n, TEXT_WEIGHT) / np.maximum(n, 1))[:, None]
-                evidence = pa.array(list(scores - scores.max(axis=1, keepdims=True)), pa.list_(pa.float64()))
+                evidence = pa.array(list(scores - scores.max(axis=1, keepdims=True, initial=-np.inf)), pa.list_(pa.float64()))
                 declared = [_declared(p or "") for p in part.column(2).to_pylist()]
                 columns = [part.column(0), part.column(1), pa.array(declared, pa.string()), evidence]
                 yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "declared", "evidence"])
@@ -91,9 +94,11 @@ def text_evidence(pages: DataFrame, languages: list[str], model: np.ndarray) ->
 
 
 def _declared(page: str) -> str | None:
-    """The primary part of the lang attribute of the html element, in lower case."""
-    at = page[:4096].lower().find("<html")
-    tag = page[at : page.find(">", at) + 1] if at >= 0 else ""
+    """The primary part of the lang attribute of the html element, in lower case.
+
+    The element counts wherever it stands in the page, but not inside a comment.
+    """
+    tag = next((m[0] for m in _COMMENT_OR_HTML.finditer(page) if m[0][1] != "!"), "")
     for part in tag.replace("'", '"').split()[1:]:
         name, _, value = part.partition("=")
         if name.lower() in ("lang", "xml:lang"):
@@ -122,9 +127,15 @@ def page_languages(pages: DataFrame, languages: list[str], model: np.ndarray) ->
 
     Pages without text are judged by markup and address, pages without these by the shares
     of all pages. A null address counts as a host of its own. Ties go to the language first
-    in the alphabet.
+    in the alphabet. If no language is known, as without documents, pages have the declared one only.
     """
     size = len(languages)
+    if not size:
+        unknown = F.lit(None).cast("string")
+        return text_evidence(pages, languages, model).select(
+            "page_id", "url", unknown.alias("language"), F.lit(None).cast("double").alias("probability"),
+            unknown.alias("text_language"), F.col("declared").alias("declared_language"),
+        )
     names = F.array(*map(F.lit, languages))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#:]*)", 1))
     read = text_evidence(pages, languages, model).withColumn("host", host)

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from marketlens.llm.pieces import PieceMemo, memo
-from marketlens.llm.tables import read_table, tokenizer_file, written
+from marketlens.llm.tables import read_table, tokenizer_file, unused, written
 
 #: Pieces of one length are numbered in this many groups, so that no task numbers them all.
 NUMBERING_GROUPS = 64
@@ -278,10 +278,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` is read three times and must give the same rows each time. Lengths run from
     1 to ``capacity``. Pieces of one length take their places in the order of their
-    documents within hashed groups; repeated rows get a place each.
+    documents within hashed groups; repeated rows get a place each. Other columns are kept;
+    those with the new names are replaced.
     """
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(NUMBERING_GROUPS)).cast("int"))
-    sizes = grouped.groupBy("length", "_group").count().toPandas()
+    pieces = pieces.drop("sequence_id", "offset")
+    part, position, target = (unused(pieces, name) for name in ("_group", "_number", "_place"))
+    grouped = pieces.withColumn(part, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(NUMBERING_GROUPS)).cast("int"))
+    sizes = grouped.groupBy("length", F.col(part).alias("_group")).agg(F.count("*").alias("count")).toPandas()
     table = np.zeros((capacity + 1, NUMBERING_GROUPS), np.int64)
     table[sizes["length"], sizes["_group"]] = sizes["count"]
     before = np.cumsum(table, axis=1) - table
@@ -298,10 +301,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         at = np.searchsorted(starts, length.to_numpy() * span + rank, side="right") - 1
         return pd.DataFrame({"sequence_id": sequences[at] + rank - firsts[at], "offset": offsets[at]})
 
-    order = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
-    numbered = grouped.withColumn("_number", F.row_number().over(order))
-    placed = numbered.withColumn("_place", place("length", "_group", "_number"))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    order = Window.partitionBy("length", part).orderBy("doc_id", "piece")
+    numbered = grouped.withColumn(position, F.row_number().over(order))
+    placed = numbered.withColumn(target, place("length", part, position))
+    return placed.select(*pieces.columns, f"{target}.sequence_id", f"{target}.offset")
 
 
 def packed_documents(

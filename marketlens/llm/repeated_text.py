@@ -22,10 +22,11 @@ Windows may also be runs of words: then each word's hash takes the place of a by
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -378,10 +379,17 @@ def repeated_passages(docs: DataFrame, words: int = 51, length: int = 400) -> Da
 def text_outside(text: str, spans: str) -> Column:
     """The text without the bytes in ``spans`` and without characters cut in two; both name columns."""
 
-    def outside(whole: str | None, cuts: list | None) -> str | None:
-        return without_spans(whole.encode(), cuts).decode("utf-8", "ignore") if cuts else whole
-
-    return F.udf(outside, "string", useArrow=False)(text, spans)
+    @F.arrow_udf("string")
+    def outside(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        changed = pc.fill_null(pc.greater(pc.list_value_length(cuts), 0), False)
+        at = pc.indices_nonzero(changed)
+        kept = [
+            without_spans(t.as_py().encode(), [(s["start"], s["end"]) for s in c.as_py()]).decode("utf-8", "ignore")
+            for t, c in zip(texts.take(at), cuts.take(at))
+        ]
+        return pc.replace_with_mask(texts, changed, pa.array(kept, texts.type))
+
+    return outside(text, spans)
 
 
 def removed_repeats(spark: SparkSession, folder: str, length: int = 400) -> DataFrame:

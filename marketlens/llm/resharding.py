@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlens.llm.tables import read_table
+from marketlens.llm.tables import read_table, unused
 
 #: Blocks that the driver deals out in total, and the least number per old shard.
 BLOCKS = 2**16
@@ -83,15 +83,18 @@ def reshard(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     The largest old shards stay where they are, as far as there are new ones; sizes in
     bytes become as equal as whole rows allow. ``key`` is unique; slots number the rows of
     a shard from 0 without gaps. ``old_shard`` may be of any type and isn't null. An empty
-    table stays empty. ``rows`` is read three times and must be the same each time.
+    table stays empty. ``rows`` is read three times and must be the same each time. Other columns
+    are kept; those with the new names are replaced.
     """
+    rows = rows.drop("new_shard", "slot")
     spark = rows.sparkSession
     old = F.xxhash64("old_shard")
     sizes = rows.groupBy(old.alias("old")).agg(F.sum("row_bytes").alias("size")).toPandas()
     sizes = sizes.sort_values(["size", "old"], ascending=[False, True], ignore_index=True)
     per_shard = max(LEAST_BLOCKS, BLOCKS // max(1, len(sizes)))
-    blocked = rows.withColumn("_old", old).withColumn("_block", F.pmod(F.xxhash64(key), F.lit(per_shard)))
-    blocks = blocked.groupBy("_old", "_block").agg(F.sum("row_bytes").alias("size"), F.count("*").alias("n")).toPandas()
+    home, block, first, place = (unused(rows, name) for name in ("_old", "_block", "_first", "_number"))
+    blocked = rows.withColumn(home, old).withColumn(block, F.pmod(F.xxhash64(key), F.lit(per_shard)))
+    blocks = blocked.groupBy(F.col(home).alias("_old"), F.col(block).alias("_block")).agg(F.sum("row_bytes").alias("size"), F.count("*").alias("n")).toPandas()
     blocks = blocks.sort_values(["_old", "_block"], ignore_index=True)
     blocks["old"] = blocks["_old"].map(pd.Series(sizes.index, index=sizes["old"]))
     total = int(sizes["size"].sum())
@@ -100,11 +103,11 @@ def reshard(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     blocks["new_shard"] = deal(blocks, minimum_cost_flow(sizes["size"].tolist(), capacity, moved))
     blocks["_first"] = blocks.groupby("new_shard")["n"].cumsum() - blocks["n"]
     table = spark.createDataFrame(
-        blocks[["_old", "_block", "new_shard", "_first"]], "_old long, _block long, new_shard int, _first long"
+        blocks[["_old", "_block", "new_shard", "_first"]], f"{home} long, {block} long, new_shard int, {first} long"
     )
-    number = F.row_number().over(Window.partitionBy("_old", "_block").orderBy(key)) - 1
-    placed = blocked.withColumn("_number", number).join(F.broadcast(table), ["_old", "_block"])
-    return placed.select(*rows.columns, "new_shard", (F.col("_first") + F.col("_number")).cast("long").alias("slot"))
+    number = F.row_number().over(Window.partitionBy(home, block).orderBy(key)) - 1
+    placed = blocked.withColumn(place, number).join(F.broadcast(table), [home, block])
+    return placed.select(*rows.columns, "new_shard", (F.col(first) + F.col(place)).cast("long").alias("slot"))
 
 
 def rewrite_affected(placed: DataFrame, path: str, home: dict[object, int], files: int = 64) -> DataFrame:

@@ -61,6 +61,21 @@ def test_token_prefixes_equal_the_tokenizer(spark, texts, tokenizers_folder):
     assert token_counts.with_token_prefixes(table(spark, []), content).count() == 0
 
 
+def test_budgets_cut_unspaced_texts_and_special_tokens(spark, tokenizers_folder):
+    """Invented texts: Chinese clauses, one letter run, and a text that names a special token."""
+    content = tokenizer_file("byte_bpe_50k.json", tokenizers_folder)
+    texts = ["汉字文本，河石。" * 40, "文" * 900, "x" * 500 + "y z", "one two  three <|endoftext|> four 'five" * 5, "汉字" * 50 + " and 河石，" * 30 + "  "]
+    whole = Tokenizer.from_str(content)
+    size = lambda t: len(whole.encode(t, add_special_tokens=False).ids)
+    prefixes = token_counts.with_token_prefixes(table(spark, texts), content)
+    cut = token_counts.cut_for_budget(F.col("ends"), F.col("tokens"), size(texts[0]) // 8)
+    for r in prefixes.withColumn("cut", cut).collect():
+        text = texts[r.doc_id]
+        assert r.ends == sorted(set(r.ends)) and r.ends[-1] == len(text)
+        assert r.tokens == [size(text[:end]) for end in r.ends]
+        assert r.cut > 0
+
+
 def test_packed_pieces_are_whole_and_few(spark, texts, tokenizers_folder):
     content = tokenizer_file("word_bpe_49k.json", tokenizers_folder)
     pieces = packing.token_pieces(table(spark, texts), content, 1, 256).cache()
@@ -80,6 +95,10 @@ def test_packed_pieces_are_whole_and_few(spark, texts, tokenizers_folder):
     large = sum(r.length > 128 for r in rows)
     assert len(ends) <= max(large, -(-sum(ends.values()) // 256)) + 1
     assert packing.pack(pieces.limit(0), 256).count() == 0
+    clashing = pieces.drop("ids").withColumns({c: F.lit(-5) for c in ("offset", "_group", "_number", "_place")})
+    again = packing.pack(clashing, 256)
+    assert sorted(again.columns) == sorted([*pieces.drop("ids").columns, "_group", "_number", "_place", "sequence_id", "offset"])
+    assert again.where("_group = -5 and _number = -5 and _place = -5 and offset >= 0").count() == len(rows)
 
 
 def test_bins_are_as_few_as_an_exhaustive_search_finds():
@@ -172,6 +191,10 @@ def test_pipeline_cuts_short_words_and_unspaced_text(spark):
         want = t.replace(gone, "") if gone else t or ""
         assert "".join((found[i].text or "").split()) == "".join(want.split())
         assert found[i].n_chars == len(found[i].text or "")
+    clashing = frame.drop("n_chars").withColumns({"spans": F.lit(1), "_spans": F.lit(2)})
+    again = corpus_pipeline.cut_repeats(spark, clashing, "")
+    assert again.columns == clashing.columns
+    assert {r.doc_id: (r.text, r.spans, r._spans) for r in again.collect()} == {i: (r.text, 1, 2) for i, r in found.items()}
 
 
 def test_largest_products_equal_brute_force(spark):
@@ -192,7 +215,10 @@ def test_largest_products_equal_brute_force(spark):
 
 def test_resharding_balances_and_moves_the_least(spark):
     rows = [(i, 10 + i % 7, "a" if i < 500 else "b" if i < 800 else "c") for i in range(1000)]
-    placed = resharding.reshard(spark.createDataFrame(rows, "doc_id long, row_bytes long, old_shard string"), 4).toPandas()
+    frame = spark.createDataFrame(rows, "doc_id long, row_bytes long, old_shard string")
+    clashing = frame.withColumns({c: F.lit(-5) for c in ("_block", "_old", "_first", "_number", "slot")})
+    placed = resharding.reshard(clashing, 4).toPandas()
+    assert (placed[["_block", "_old", "_first", "_number"]] == -5).all(axis=None)
     sizes = placed.groupby("new_shard")["row_bytes"].sum()
     assert len(placed) == 1000 and len(sizes) == 4 and sizes.max() - sizes.min() <= 16
     for _, part in placed.groupby("new_shard"):
@@ -203,6 +229,17 @@ def test_resharding_balances_and_moves_the_least(spark):
     assert resharding.reshard(spark.createDataFrame([], "doc_id long, row_bytes long, old_shard string"), 4).count() == 0
 
 
+def test_only_changed_shards_are_written(spark, tmp_path):
+    rows = [(i, 10, "a" if i < 600 else "b" if i < 1000 else "c") for i in range(1500)]
+    placed = resharding.reshard(spark.createDataFrame(rows, "doc_id long, row_bytes long, old_shard string"), 3).cache()
+    shard_of = {r.old_shard: r.new_shard for r in placed.groupBy("old_shard", "new_shard").count().orderBy("count").collect()}
+    affected = {r.new_shard for r in resharding.rewrite_affected(placed, str(tmp_path / "shards"), shard_of).collect()}
+    assert affected == {shard_of["a"], shard_of["b"]}
+    again = spark.read.parquet(str(tmp_path / "shards"))
+    expected = [(r.doc_id, r.new_shard, r.slot) for r in placed.collect() if r.new_shard in affected]
+    assert sorted((r.doc_id, r.new_shard, r.slot) for r in again.collect()) == sorted(expected)
+
+
 def test_main_text_leaves_boilerplate_out():
     page = """<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class="sidebar">More</div>
     <article><h1>Caf&eacute;</h1><p>First <b>par</b>agraph<p>second &lt;one&gt;<div class="comments">Nice post!</div></article>
@@ -224,6 +261,14 @@ def test_page_languages_weigh_text_markup_and_host(spark):
     assert found == {i: "aa" for i in (*range(9), 41)} | {i: "bb" for i in (*range(20, 29), 40, 42)}
 
 
+def test_page_languages_without_documents_and_with_late_markup(spark):
+    languages, model = language.trigram_model(spark.createDataFrame([], "text string, lang string"))
+    page = "<!-- <html lang=xx> " + "made up " * 900 + "--><html class='a' lang='BB-x'><p>zik"
+    pages = spark.createDataFrame([(1, None, page), (2, "http://h.aa/", None)], "page_id long, url string, html string")
+    found = {r.page_id: (r.language, r.declared_language) for r in language.page_languages(pages, languages, model).collect()}
+    assert found == {1: (None, "bb"), 2: (None, None)}
+
+
 def test_quality_scores_part_held_out_documents(spark):
     """Clean and symbol-ridden texts are made up; every third document has no label."""
     pick = random.Random(1)
@@ -237,7 +282,7 @@ def test_quality_scores_part_held_out_documents(spark):
     assert quality.quality_scores(docs, labels.limit(0)).where("accepted").count() == 302
 
 
-def test_leaks_are_found_and_clean_documents_left_alone(spark):
+def test_leaks_are_found_and_clean_documents_left_alone(spark, monkeypatch):
     """Benchmark items and documents are random words made up for the test."""
     pick = random.Random(4)
     text = lambda n: " ".join("".join(pick.choice("abcdefgh") for _ in range(4)) for _ in range(n))
@@ -250,3 +295,6 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     rows = contamination.leaks(table(spark, docs), bench).collect()
     assert sorted((r.doc_id, r.item_id) for r in rows) == [(k, k) for k in range(10)]
     assert contamination.leaks(table(spark, docs), bench.limit(0)).count() == 0
+    with monkeypatch.context() as patched:
+        patched.setattr(contamination, "INDEX_ITEMS", 15)
+        assert sorted(map(tuple, contamination.leaks(table(spark, docs), bench).collect())) == sorted(map(tuple, rows))
