@@ -16,7 +16,7 @@ from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import packed_documents
 from marketlens.llm.quality import quality_scores
 from marketlens.llm.repeated_text import repeated_passages, text_outside
-from marketlens.llm.tables import read_table, written
+from marketlens.llm.tables import read_table, unused, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,10 +33,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of over 50 words that also stand elsewhere; none is dropped."""
-    joined = docs.join(repeated_passages(docs).withColumnRenamed("spans", "_spans"), "doc_id", "left")
-    joined = joined.withColumn("text", text_outside("text", "_spans"))
-    length = F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
-    return joined.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    spans = unused(docs, "spans")
+    joined = docs.join(repeated_passages(docs).withColumnRenamed("spans", spans), "doc_id", "left")
+    joined = joined.withColumn("text", text_outside("text", spans))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col(spans).isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
+        joined = joined.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return joined.select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
