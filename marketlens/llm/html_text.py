@@ -1,9 +1,14 @@
 """The main text of web pages, separated from boilerplate by a minimum cut.
 
 A page is a row of text blocks. Blocks with the same ancestors form one node. How its place,
-class names, links and length speak for or against content gives the two capacities to the
+class names and text speak for or against content gives the two capacities to the
 terminals; neighbours and blocks of one container are tied together, the stronger the closer
 they are in the document tree. The cheapest cut puts each node on one side.
+
+What the text says is learned from the pages themselves: blocks in elements with a clear
+meaning, such as articles, menus and footers, are the examples, and the words, links and
+length of blocks are the features. So a copyright line or a reader's comment is known by its
+words where neither element nor class name tells.
 """
 
 from __future__ import annotations
@@ -13,11 +18,16 @@ import math
 import re
 from collections import deque
 from collections.abc import Iterator
+from typing import NamedTuple
+from zlib import crc32
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.hashing import PUNCTUATION, slices, word_hashes
 from marketlens.llm.tables import read_table
 
 _MARKUP = re.compile(
@@ -48,13 +58,24 @@ MAIN = frozenset("article main".split())
 MAIN_NAMES = frozenset("article body content entry main post story text".split())
 
 
+#: Pages that text evidence is learned from, at most; the choice is by a hash.
+TRAINING_PAGES = 4_000
+WORD_BUCKETS = 2**14
+#: Text speaks for or against content at most this strongly, less than a clear element or name.
+TEXT_LIMIT = 2.5
+
+
 class Node:
-    """Blocks of text with the same ancestors: (path, class evidence, text, linked characters)."""
+    """Blocks of text with the same ancestors: (path, class evidence, text, linked characters).
 
-    __slots__ = ("path", "verdict", "blocks", "chars", "linked", "at")
+    ``container`` is the outermost element around it that only a class name speaks against (0
+    if none), and ``otherwise`` the evidence without that name.
+    """
 
-    def __init__(self, path: tuple[int, ...], verdict: float):
-        self.path, self.verdict = path, verdict
+    __slots__ = ("path", "verdict", "otherwise", "container", "blocks", "chars", "linked", "at")
+
+    def __init__(self, path: tuple[int, ...], verdict: float, otherwise: float, container: int):
+        self.path, self.verdict, self.otherwise, self.container = path, verdict, otherwise, container
         self.blocks: list[str] = []
         self.at: list[int] = []
         self.chars = self.linked = 0
@@ -78,7 +99,7 @@ def place_evidence(tag: str, attributes: str, above: float) -> float:
 def nodes_of(page: str) -> list[Node]:
     """The page's text blocks in order, grouped by their ancestors."""
     nodes: dict[tuple[int, ...], Node] = {}
-    stack: list[tuple[str, int, float]] = []
+    stack: list[tuple[str, int, float, float, int]] = []
     text: list[str] = []
     serial = order = links = linked = last = 0
 
@@ -87,8 +108,8 @@ def nodes_of(page: str) -> list[Node]:
         words = " ".join("".join(text).split())
         text.clear()
         if words:
-            path = tuple(s for t, s, _ in stack if t not in ("p", "li"))
-            node = nodes.get(path) or nodes.setdefault(path, Node(path, stack[-1][2] if stack else 0.0))
+            path = tuple(s for t, s, *_ in stack if t not in ("p", "li"))
+            node = nodes.get(path) or nodes.setdefault(path, Node(path, *(stack[-1][2:] if stack else (0.0, 0.0, 0))))
             node.blocks.append(words)
             node.at.append(order)
             node.chars += len(words)
@@ -128,20 +149,120 @@ def nodes_of(page: str) -> list[Node]:
             continue
         if stack and stack[-1][0] == "p" or tag == "li" and stack and stack[-1][0] == "li":
             stack.pop()
-        if tag == "body" and stack and any(t == "head" for t, _, _ in stack):
+        if tag == "body" and stack and any(t == "head" for t, *_ in stack):
             del stack[next(d for d, s in enumerate(stack) if s[0] == "head") :]
         serial += 1
-        stack.append((tag, serial, place_evidence(tag, m[3], stack[-1][2] if stack else 0.0)))
+        above, otherwise, container = stack[-1][2:] if stack else (0.0, 0.0, 0)
+        verdict = place_evidence(tag, m[3], above)
+        if container:
+            otherwise = place_evidence(tag, m[3], otherwise)
+        elif verdict < 0 <= above and tag not in ASIDE:
+            container = serial
+        else:
+            otherwise = verdict
+        stack.append((tag, serial, verdict, otherwise, container))
     if last < len(page):
         add(page[last:])
     close_block()
-    return list(nodes.values())
+    return without_misnomers(list(nodes.values()))
+
+
+def without_misnomers(nodes: list[Node]) -> list[Node]:
+    """Passes over a class name that speaks against the container of most of the page's prose.
+
+    It stands if anything outside is marked as content, as an article with many comments is.
+    """
+    prose: dict[int, int] = {}
+    for n in nodes:
+        prose[n.container] = prose.get(n.container, 0) + n.chars - n.linked
+    largest = max(prose, key=prose.__getitem__, default=0)
+    if largest and 2 * prose[largest] > sum(prose.values()):
+        if not any(n.verdict > 0 for n in nodes if n.container != largest):
+            for n in nodes:
+                if n.container == largest:
+                    n.verdict = n.otherwise
+    return nodes
+
+
+class TextModel(NamedTuple):
+    """How strongly words speak for content, and how that, links and length are weighed."""
+
+    words: np.ndarray
+    weights: np.ndarray
+
 
+def word_buckets(nodes: list[Node]) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each word of all nodes, and where each node's words begin and end."""
+    texts = pa.array([" ".join(n.blocks) for n in nodes], pa.string())
+    hashes, bounds = word_hashes(texts, PUNCTUATION)
+    return (hashes >> np.uint64(50)).astype(np.int64), np.asarray(bounds)
 
-def evidence(node: Node) -> float:
-    """The log odds that a node is content: its place, its links and its length."""
-    words = node.chars / 6
-    return node.verdict - 4.0 * node.linked / max(node.chars, 1) + min(words / 15, 2.0) + 0.5
+
+def node_features(said: np.ndarray, words: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Per node: what its words say in all (``said``), its share of linked text and its length."""
+    mean = said / np.maximum(words, 1)
+    return np.column_stack([mean, mean * np.sqrt(np.minimum(words, 50)), linked, np.log1p(words), np.ones(len(words))])
+
+
+def fit_text_model(nodes: pd.DataFrame) -> TextModel | None:
+    """A model from nodes of known side: columns content, second, linked and buckets.
+
+    Word counts come from one half of the pages and the weights from the other (``second``), so
+    rare words aren't trusted too much. None without examples of both sides in each half.
+    """
+    counted, weighed = nodes[~nodes["second"]], nodes[nodes["second"]]
+    if min(counted["content"].nunique(), weighed["content"].nunique()) < 2:
+        return None
+    seen = [np.ones(WORD_BUCKETS), np.ones(WORD_BUCKETS)]
+    for content, buckets in zip(counted["content"], counted["buckets"]):
+        seen[int(content)] += np.bincount(np.unique(buckets), minlength=WORD_BUCKETS)
+    sides = counted["content"].value_counts()
+    words = np.log(seen[1] / (sides[True] + 2)) - np.log(seen[0] / (sides[False] + 2))
+    words[seen[0] + seen[1] == 2] = 0.0
+    said = np.array([words[b].sum() for b in weighed["buckets"]])
+    x = node_features(said, weighed["buckets"].map(len).to_numpy(), weighed["linked"].to_numpy())
+    y = weighed["content"].to_numpy(float)
+    balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / len(y)
+    weights = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        curve = (x * (balance * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(weights))
+        weights += np.clip(np.linalg.solve(curve, x.T @ (balance * (y - p)) - 1e-3 * weights), -2, 2)
+    return TextModel(words, weights)
+
+
+def learn_text_model(pages: DataFrame, html_column: str = "html", training_pages: int = TRAINING_PAGES) -> TextModel | None:
+    """What text says about content, from the blocks whose element or class name is clear."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 0):
+                own = [(n, crc32(page.encode("utf-8", "replace")) % 2 == 1) for page in part.column(0).to_pylist() for n in nodes_of(page)]
+                own = [(n, second) for n, second in own if abs(n.verdict) >= 3]
+                buckets, bounds = word_buckets([n for n, _ in own])
+                columns = [
+                    pa.array([n.verdict > 0 for n, _ in own], pa.bool_()),
+                    pa.array([second for _, second in own], pa.bool_()),
+                    pa.array([n.linked / max(n.chars, 1) for n, _ in own], pa.float64()),
+                    pa.array([buckets[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["content", "second", "linked", "buckets"])
+
+    text = F.col(html_column)
+    chosen = pages.select(text, F.xxhash64(text).alias("_order")).where(text.isNotNull()).orderBy("_order").limit(training_pages)
+    schema = "content boolean, second boolean, linked double, buckets array<long>"
+    return fit_text_model(chosen.select(html_column).mapInArrow(run, schema).toPandas())
+
+
+def text_evidence(nodes: list[Node], model: TextModel | None) -> np.ndarray:
+    """The log odds that nodes are content by their text; without a model by links and length."""
+    linked = np.array([n.linked / max(n.chars, 1) for n in nodes])
+    if model is None:
+        return 0.5 - 4.0 * linked + np.minimum(np.array([n.chars for n in nodes]) / 90, 2.0)
+    buckets, bounds = word_buckets(nodes)
+    upto = np.append(0.0, np.cumsum(model.words[buckets]))
+    odds = node_features(upto[bounds[1:]] - upto[bounds[:-1]], np.diff(bounds), linked) @ model.weights
+    return np.clip(odds, -TEXT_LIMIT, TEXT_LIMIT)
 
 
 def minimum_cut(source: list[float], sink: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:
@@ -182,12 +303,23 @@ def closeness(a: Node, b: Node) -> float:
     return 1 / (1 + len(a.path) + len(b.path) - 2 * common)
 
 
-def main_text(page: str) -> str:
+def main_text(page: str, model: TextModel | None = None) -> str:
     """The content blocks of a page in their order, joined by spaces."""
     nodes = nodes_of(page)
-    if not nodes:
-        return ""
-    odds = [evidence(n) for n in nodes]
+    return content_of(nodes, text_evidence(nodes, model)) if nodes else ""
+
+
+def main_texts(pages: list[str], model: TextModel | None) -> list[str]:
+    """``main_text`` of many pages, whose words are looked up together."""
+    split = [nodes_of(p) for p in pages]
+    ends = np.cumsum([0, *map(len, split)])
+    said = text_evidence([n for nodes in split for n in nodes], model)
+    return [content_of(nodes, said[a:b]) for nodes, a, b in zip(split, ends[:-1], ends[1:])]
+
+
+def content_of(nodes: list[Node], said: np.ndarray) -> str:
+    """The text of the nodes on the content side of the cheapest cut."""
+    odds = [n.verdict + float(s) for n, s in zip(nodes, said)]
     content = [math.log1p(math.exp(min(o, 50.0))) for o in odds]
     clutter = [math.log1p(math.exp(min(-o, 50.0))) for o in odds]
     ties: dict[tuple[int, int], float] = {}
@@ -210,15 +342,18 @@ def main_text(page: str) -> str:
 def with_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Adds ``main_text`` to pages; null and empty pages have an empty one.
 
-    All other columns are kept as they are; a column of the new name is replaced.
+    What text says is learned from at most ``TRAINING_PAGES`` of them first. All other columns
+    are kept as they are; a column of the new name is replaced.
     """
+    model = learn_text_model(pages, html_column)
+    shared = pages.sparkSession.sparkContext.broadcast(model and tuple(model))
     kept = [c for c in pages.columns if c not in (html_column, "main_text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value and TextModel(*shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                texts = pa.array([main_text(p or "") for p in part.column(1).to_pylist()], pa.string())
+            for part in slices(batch, 1):
+                texts = pa.array(main_texts([p or "" for p in part.column(1).to_pylist()], model), pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), texts], ["kept", "main_text"])
 
     rows = pages.select(F.struct(*kept).alias("kept"), F.col(html_column))
