@@ -237,21 +237,29 @@ def learn_text_model(pages: DataFrame, html_column: str = "html", training_pages
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0):
-                own = [(n, crc32(page.encode("utf-8", "replace")) % 2 == 1) for page in part.column(0).to_pylist() for n in nodes_of(page)]
-                own = [(n, second) for n, second in own if abs(n.verdict) >= 3]
-                buckets, bounds = word_buckets([n for n, _ in own])
+                own = [
+                    (n, crc32(page.encode("utf-8", "replace")), place)
+                    for page in part.column(0).to_pylist()
+                    for place, n in enumerate(nodes_of(page))
+                    if abs(n.verdict) >= 3
+                ]
+                buckets, bounds = word_buckets([n for n, *_ in own])
                 columns = [
-                    pa.array([n.verdict > 0 for n, _ in own], pa.bool_()),
-                    pa.array([second for _, second in own], pa.bool_()),
-                    pa.array([n.linked / max(n.chars, 1) for n, _ in own], pa.float64()),
+                    pa.array([page for _, page, _ in own], pa.int64()),
+                    pa.array([place for *_, place in own], pa.int64()),
+                    pa.array([n.verdict > 0 for n, *_ in own], pa.bool_()),
+                    pa.array([n.linked / max(n.chars, 1) for n, *_ in own], pa.float64()),
                     pa.array([buckets[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["content", "second", "linked", "buckets"])
-
-    text = F.col(html_column)
-    chosen = pages.select(text, F.xxhash64(text).alias("_order")).where(text.isNotNull()).orderBy("_order").limit(training_pages)
-    schema = "content boolean, second boolean, linked double, buckets array<long>"
-    return fit_text_model(chosen.select(html_column).mapInArrow(run, schema).toPandas())
+                yield pa.RecordBatch.from_arrays(columns, ["page", "place", "content", "linked", "buckets"])
+
+    # Hashes alone are sorted and find the sample's limit, so only its pages move, one of equal ones.
+    hashed = pages.select(F.col(html_column).alias("html"), F.xxhash64(html_column).alias("hash")).where("html is not null")
+    limit = hashed.select("hash").distinct().orderBy("hash").limit(training_pages).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(limit)).groupBy("hash").agg(F.first("html").alias("html"))
+    schema = "page long, place long, content boolean, linked double, buckets array<long>"
+    nodes = sample.select("html").mapInArrow(run, schema).toPandas().sort_values(["page", "place"], ignore_index=True)
+    return fit_text_model(nodes.assign(second=nodes["page"] % 2 == 1))
 
 
 def text_evidence(nodes: list[Node], model: TextModel | None) -> np.ndarray:
