@@ -2,9 +2,12 @@
 
 The model is Bradley and Terry's: the odds that one document is preferred to another are
 the exponential of the difference of their scores, and a score is a weighted sum of text
-features. The weights minimise the logistic loss over pairs of one good and one bad
+features. The weights minimise the logistic loss over all pairs of one good and one bad
 document. A document is accepted if its score lies above the quantile of the labelled
 documents' scores that equals the share of bad ones among them.
+
+There are too many pairs to list, so each step of the fit groups documents by score and
+weighs the pairs of groups. Only sums per group leave the executors.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import slices, text_bytes, word_hashes
-from marketlens.llm.tables import read_table
+from marketlens.llm.tables import read_table, written
 
-#: Labelled documents that the weights are fitted on, at most; the choice is by a hash.
-TRAINING_ROWS = 20_000
-PAIRS_PER_ROW = 8
+#: Groups of documents by score, and their width; the outermost hold all scores beyond.
+GROUPS = 256
+WIDTH = 0.25
 
 _CLASSES = ["lower", "upper", "digit", "space", "line", "stop", "comma", "shout", "bar", "sign", "other", "wide"]
 
@@ -79,60 +82,103 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([shares, np.sqrt(shares), *extra]) * (words > 0)[:, None]
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, steps: int = 40) -> tuple[np.ndarray, float]:
-    """Weights of the features and the score to reach, from labelled documents.
+def _group_sums(labelled: DataFrame, weights: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Per label (bad, good) and group of scores: the summed products of all pairs of features.
+
+    Feature 0 is the constant 1, so counts and plain sums are among the products.
+    """
+    size = len(weights) + 1
 
-    Each document is paired with ``PAIRS_PER_ROW`` documents of the other label. The loss
-    is convex and solved by Newton's method with a small penalty. Without both labels there
-    are no pairs: all weights are 0, and every score lies on the side of the one label.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2 * GROUPS, size, size))
+        for batch in batches:
+            x = (batch.column(1).flatten().to_numpy().reshape(-1, size - 1) - centre) / spread
+            group = np.clip(np.floor(x @ weights / WIDTH) + GROUPS // 2, 0, GROUPS - 1).astype(np.int64)
+            group += GROUPS * batch.column(0).to_numpy(zero_copy_only=False)
+            order = np.argsort(group, kind="stable")
+            x = np.column_stack([np.ones(len(x)), x])
+            for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                if len(rows):
+                    sums[group[rows[0]]] += x[rows].T @ x[rows]
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], ["sums"])
+
+    parts = labelled.select("good", "features").mapInArrow(run, "sums binary").rdd
+    if parts.isEmpty():
+        return np.zeros((2, GROUPS, size, size))
+    return parts.map(lambda row: np.frombuffer(row[0])).treeReduce(np.add).reshape(2, GROUPS, size, size)
+
+
+def exact_quantile(values: DataFrame, name: str, share: float, total: int) -> float:
+    """The value below which ``share`` of the ``total`` rows lie, between rows by interpolation."""
+    margin = 0.002 + 2 / total
+    low, high = values.approxQuantile(name, [max(share - margin, 0.0), min(share + margin, 1.0)], 0.001)
+    near = F.col(name).between(low, high)
+    below, size = values.agg(F.count_if(F.col(name) < low), F.count_if(near)).first()
+    place = (share * (total - 1) - below) / max(size - 1, 1)
+    return values.where(near).agg(F.percentile(name, float(min(max(place, 0.0), 1.0))).alias("value")).first()[0]
+
+
+def fit_preferences(labelled: DataFrame, steps: int = 40) -> tuple[np.ndarray, float]:
+    """Weights of the features and the score to reach, from all rows of ``good`` and ``features``.
+
+    Every good document is paired with every bad one. The loss is convex and solved by
+    Newton's method with a small penalty; a group of documents stands at its mean score.
+    Without both labels there are no pairs: all weights are 0, and every score lies on the
+    side of the one label.
     """
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return np.zeros(features.shape[1]), -1.0 if len(better) or not len(good) else 1.0
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-9
-    x = (features - centre) / spread
-    rng = np.random.default_rng(11)
-    n = PAIRS_PER_ROW * len(good)
-    difference = x[rng.choice(better, n)] - x[rng.choice(worse, n)]
-    weights = np.zeros(x.shape[1])
+    size = len(text_features(pa.array([""]))[0])
+    weights, centre, spread = np.zeros(size), np.zeros(size), np.ones(size)
+    sums = _group_sums(labelled, weights, centre, spread).sum(axis=1)
+    bad, good = sums[:, 0, 0]
+    if not good or not bad:
+        return weights, -1.0 if good or not bad else 1.0
+    centre = sums.sum(axis=0)[0, 1:] / (good + bad)
+    spread = np.sqrt(np.maximum(np.diag(sums.sum(axis=0))[1:] / (good + bad) - centre**2, 0)) + 1e-6
     for _ in range(steps):
-        p = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        gradient = difference.T @ p / n - 1e-3 * weights
-        curve = (difference * (p * (1 - p))[:, None]).T @ difference / n + 1e-3 * np.eye(len(weights))
-        step = np.linalg.solve(curve, gradient)
-        weights += step * min(1.0, 2.0 / np.abs(step).max())
-        if np.abs(step).max() < 1e-6:
+        sums = _group_sums(labelled, weights, centre, spread)
+        counts, totals, products = sums[:, :, 0, 0], sums[:, :, 0, 1:], sums[:, :, 1:, 1:]
+        means = totals @ weights / np.maximum(counts, 1)
+        p = 1 / (1 + np.exp(np.clip(means[1][:, None] - means[0], -30, 30)))
+        curved = p * (1 - p)
+        gradient = (p @ counts[0]) @ totals[1] - (counts[1] @ p) @ totals[0]
+        across = totals[1].T @ curved @ totals[0]
+        curve = np.tensordot(curved @ counts[0], products[1], 1) + np.tensordot(counts[1] @ curved, products[0], 1)
+        curve = (curve - across - across.T) / (good * bad) + 1e-3 * np.eye(size)
+        step = np.linalg.solve(curve, gradient / (good * bad) - 1e-3 * weights)
+        weights = weights + step * min(1.0, 2.0 / max(np.abs(step).max(), 1e-9))
+        # Smaller steps only follow documents that change groups.
+        if np.abs(step).max() < 1e-2:
             break
-    weights /= spread
-    scores = features @ weights
-    threshold = float(np.quantile(scores, len(worse) / len(good)))
-    return weights, threshold
+    # Sums differ in their last digits from run to run, the rounded weights don't.
+    weights = np.round(weights / spread, 6)
+
+    @F.arrow_udf("double")
+    def score(features: pa.Array) -> pa.Array:
+        return pa.array(features.flatten().to_numpy().reshape(-1, size) @ weights)
+
+    scores = labelled.select(score("features").alias("score"))
+    return weights, exact_quantile(scores, "score", bad / (good + bad), int(good + bad))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with ``score``, from 0 to 1, and whether it is ``accepted``, added.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad); rows with a null quality or without a
-    document are passed over, and of labels beyond ``training_rows`` a hash picks as many.
-    Only the text is scored, a null one as an empty one. Without labels every document is
-    accepted. Other columns are kept; columns with the new names are replaced.
+    ``labels`` has doc_id and quality (1 good, 0 bad); all of them are learned from but rows
+    with a null quality or without a document. Only the text is scored, a null one as an
+    empty one. Without labels every document is accepted. Other columns are kept; columns
+    with the new names are replaced.
     """
-    known = labels.select(F.col("doc_id").alias("_id"), "quality").where("quality is not null")
-    chosen = known.orderBy(F.xxhash64("_id"), "_id", "quality").limit(training_rows)
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 2):
-                numbers = pa.array(list(text_features(part.column(2))), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), numbers], ["doc_id", "quality", "features"])
-
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    labelled = labelled.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
-    sample = labelled.mapInArrow(features, "doc_id long, quality int, features array<double>").toPandas()
-    sample = sample.sort_values(["doc_id", "quality"])
-    size = len(text_features(pa.array([""]))[0])
-    x = np.array(sample["features"].tolist()).reshape(len(sample), size)
-    shared = docs.sparkSession.sparkContext.broadcast(fit_preferences(x, sample["quality"].to_numpy() == 1))
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0)
+        return pa.array([row for p in parts for row in text_features(p.column(0))], pa.list_(pa.float64()))
+
+    known = labels.where("quality is not null").select(F.col("doc_id").alias("_id"), (F.col("quality").cast("int") == 1).alias("good"))
+    # Numbers are joined rather than texts, which are many times larger.
+    numbers = docs.select("doc_id", features("text").alias("features"))
+    labelled = written(numbers.join(known, F.col("doc_id") == F.col("_id")).select("good", "features"), "labelled")
+    shared = docs.sparkSession.sparkContext.broadcast(fit_preferences(labelled))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

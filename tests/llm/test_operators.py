@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -282,6 +283,21 @@ def test_quality_scores_part_held_out_documents(spark):
     assert quality.quality_scores(docs, labels.limit(0)).where("accepted").count() == 302
 
 
+def test_quality_model_learns_from_every_label(spark):
+    """The fitted weights leave no slope of the loss over all pairs, computed one by one."""
+    rng = np.random.default_rng(3)
+    size = len(quality.text_features(pa.array([""]))[0])
+    good = np.arange(400) % 4 > 0
+    x = rng.normal(size=(400, size)) + 0.3 * good[:, None] * (np.arange(size) % 3)
+    rows = [(bool(g), [float(v) for v in r]) for g, r in zip(good, x)]
+    weights, threshold = quality.fit_preferences(spark.createDataFrame(rows, "good boolean, features array<double>"))
+    scaled, w = (x - x.mean(axis=0)) / x.std(axis=0), weights * x.std(axis=0)
+    pairs = (scaled[good][:, None] - scaled[~good]).reshape(-1, size)
+    slope = pairs.T @ (1 / (1 + np.exp(pairs @ w))) / len(pairs) - 1e-3 * w
+    assert np.abs(slope).max() < 1e-3
+    assert threshold == pytest.approx(np.quantile(x @ weights, 0.25), abs=1e-9)
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark, monkeypatch):
     """Benchmark items and documents are random words made up for the test."""
     pick = random.Random(4)
