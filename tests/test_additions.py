@@ -19,6 +19,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from marketlens import jobs
 from marketlens.operators.merge import committed_versions
 from marketlens.operators.nearest import nearest_places
 from marketlens.operators.running import totals_before
@@ -148,6 +149,11 @@ def test_nearest_places_equal_all_pairs(spark):
         assert (round(r.km, 6), r["name"]) == best
 
 
+def test_lines_are_located_once_for_search_and_result(spark, data_root):
+    files = jobs.nearest_product_seller(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert files and not [f for f in files if "store_orders" in f or "geolocation" in f]
+
+
 def test_buyers_of_a_span_count_once(spark, scratch):
     pick = random.Random(6)
     people = [f"p{i}" for i in range(3000)]
