@@ -30,21 +30,26 @@ def kpi_summary(t: Tables) -> DataFrame:
     whose product has a category (translated or not).
     """
     paid = payment_totals(t.order_payments.select("order_id", "payment_value"))
-    orders = t.store_orders.select("order_id", "customer_id").join(
-        t.customers.select("customer_id"), "customer_id", "left_semi"
-    )
     items = t.order_items.select("order_id", "product_id", (F.col("price") + F.col("freight_value")).alias("_value"))
-    # Lines are summed per order and product while they lie together by order, before they move to their product.
-    bought = items.join(orders.join(paid, "order_id"), "order_id").groupBy(
-        "order_id", "product_id", "customer_id", "paid", "payment_rows"
-    ).agg(F.count(F.lit(1)).alias("_items"), F.sum("_value").alias("_value"))
-    pairs = F.col("payment_rows") * F.col("_items")
-    totals = with_category(bought, t.products).agg(
-        F.sum(F.col("paid") * F.col("_items")).cast(SUM_MONEY).alias("total_sales"),
-        F.sum(pairs).alias("num_orders"),
-        F.count_distinct("customer_id").alias("num_customers"),
+    # Lines meet their product first, so that from then on one row per order and per customer moves.
+    bought = with_category(items, t.products).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_items"),
+        F.count("product_category_name").alias("_named"),
+        F.sum("_value").alias("_value"),
+    )
+    orders = t.store_orders.select("order_id", "customer_id").join(paid, "order_id").join(bought, "order_id")
+    per_customer = orders.groupBy("customer_id").agg(
+        F.sum(F.col("paid") * F.col("_items")).alias("total_sales"),
+        F.sum(F.col("payment_rows") * F.col("_items")).alias("num_orders"),
         F.sum(F.col("_value") * F.col("payment_rows")).alias("_value"),
-        F.sum(F.when(F.col("product_category_name").isNotNull(), pairs)).alias("total_products"),
+        F.sum(F.col("payment_rows") * F.col("_named")).alias("total_products"),
+    )
+    totals = per_customer.join(t.customers.select("customer_id"), "customer_id", "left_semi").agg(
+        F.sum("total_sales").cast(SUM_MONEY).alias("total_sales"),
+        F.sum("num_orders").alias("num_orders"),
+        F.count(F.lit(1)).alias("num_customers"),
+        F.sum("_value").alias("_value"),
+        F.sum("total_products").alias("total_products"),
     )
     return totals.select(
         "total_sales",

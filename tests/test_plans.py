@@ -82,3 +82,10 @@ def test_shuffle_budget(spark, data_root, name, budget):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     shuffles = len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition)", text))
     assert shuffles <= budget, (name, shuffles)
+
+
+def test_headline_figures_never_move_customers_with_products(spark, data_root):
+    summary = jobs.kpi_summary(spark, os.path.join(data_root, "sf0.001"))
+    steps = summary._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert any("product_id" in step for step in steps)
+    assert not [step for step in steps if "product_id" in step and "customer_id" in step]
