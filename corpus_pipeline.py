@@ -50,8 +50,8 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each remaining document's pieces with their places in training sequences."""
-    # The workers go on to other stages, so they keep fewer words in memory than packing alone would.
-    return packed_documents(spark, docs, memo_pieces=250_000)
+    # The workers go on to other stages, so they hold fewer words than packing alone would, and none afterwards.
+    return packed_documents(spark, docs, memo_pieces=250_000, remember=False)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -20,7 +20,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
@@ -62,7 +63,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, 500_000):
                 sets = shingle_sets(part.column(1), words)
                 ids, signs, bands = [], [], []
                 for s in sets:
@@ -90,45 +91,57 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>")
 
 
-def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: n_shingles and all its shingles, as sorted hashes of 32 bits.
+def map_place() -> Column:
+    """Where a row's doc_id stands in an :func:`id_map`."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+
+
+def id_map(ids: DataFrame) -> Broadcast:
+    """The ids as a map of hashed bits for all tasks, two megabytes however many there are."""
+    spots = ids.select((map_place() + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part"))
+    found = spots.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect()
+    bits = np.zeros(MAP_BITS, bool)
+    for row in found:
+        part = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
+        first = (row["part"] - 1) * len(part)
+        bits[first : first + len(part)] = part
+    return ids.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+
+def in_map(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def full_sets(docs: DataFrame, words: int, ids: DataFrame) -> DataFrame:
+    """Per document in ``ids``, and a few others: n_shingles and all its shingles, as sorted hashes of 32 bits.
 
     A pair of documents with a thousand shingles each has one clash in 4,000 pairs, which
     changes its similarity by a thousandth.
     """
+    bits = id_map(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1):
+            chosen = batch.filter(pa.array(in_map(bits.value, batch.column(2).to_numpy())))
+            for part in slices(chosen, 1, 500_000):
                 sets = shingle_sets(part.column(1), words)
                 short = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
                 columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(short, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "shingles"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, shingles binary")
+    # One step picks and hashes, so a task needs one Python worker.
+    return docs.select("doc_id", "text", map_place()).mapInArrow(run, "doc_id long, n_shingles long, shingles binary")
 
 
 def only_needed(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose doc_id is in ``ids``, and a few others, without a shuffle.
-
-    The ids travel as a map of hashed bits, two megabytes however many there are.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
-    spots = ids.select((place + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part"))
-    found = spots.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect()
-    bits = np.zeros(MAP_BITS, bool)
-    for row in found:
-        part = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
-        first = (row["part"] - 1) * len(part)
-        bits[first : first + len(part)] = part
-    shared = table.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    """The rows of ``table`` whose doc_id is in ``ids``, and a few others, without a shuffle."""
+    bits = id_map(ids)
 
     @F.pandas_udf("boolean")
     def needed(at: pd.Series) -> pd.Series:
-        at = at.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+        return pd.Series(in_map(bits.value, at.to_numpy()))
 
-    return table.where(needed(place))
+    return table.where(needed(map_place()))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -248,7 +261,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     shared = written(every.groupBy("band").count().where("count > 1").select("band"), "shared")
     buckets = written(every.join(shared, "band"), "buckets")
     # Most documents share no bucket; only the others' full sets are ever compared.
-    sets = written(full_sets(only_needed(texts, buckets), words), "shingles")
+    sets = written(full_sets(texts, words, buckets), "shingles")
     links = written(confirmed(written(pivot_pairs(buckets), "pairs"), sets, similarity), "confirmed")
     groups = written(components(links), "groups")
     rest = written(remaining_links(buckets, sketched, sets, groups, similarity), "confirmed")

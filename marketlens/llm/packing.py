@@ -229,13 +229,20 @@ def places(patterns: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, memo_pieces: int = 1_000_000
+    docs: DataFrame,
+    tokenizer_json: str,
+    end_id: int,
+    capacity: int,
+    memo_pieces: int = 1_000_000,
+    remember: bool = True,
 ) -> DataFrame:
     """The pieces of every document's token ids, ended by ``end_id``.
 
     Returns doc_id, piece, start, length, ids_crc32 and ids (little-endian unsigned 32-bit).
     Only documents of more than ``capacity`` tokens have several pieces. Null and empty
     texts have one piece, the end id alone. ``memo_pieces`` bounds the words that a worker remembers.
+    It keeps them, and the tokenizer, for its later tasks, unless ``remember`` is false: then
+    each task gives that memory back for other work.
     """
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.array([end_id], dtype="<u4").tobytes()
@@ -256,7 +263,7 @@ def token_pieces(
                 yield words.whole(pieces[0]) + b"".join(map(words.__getitem__, pieces[1:]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = memo(content.value, np.ndarray.tobytes, memo_pieces)
+        words = (memo if remember else PieceMemo)(content.value, np.ndarray.tobytes, memo_pieces)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -314,9 +321,11 @@ def packed_documents(
     end_id: int = 1,
     tokenizers: str | None = None,
     memo_pieces: int = 1_000_000,
+    remember: bool = True,
 ) -> DataFrame:
     """Every document's pieces with their places, without the token ids themselves."""
-    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizers), end_id, capacity, memo_pieces)
+    content = tokenizer_file("word_bpe_49k.json", tokenizers)
+    pieces = token_pieces(docs, content, end_id, capacity, memo_pieces, remember)
     return pack(written(pieces.drop("ids"), "pieces"), capacity)
 
 

@@ -171,7 +171,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0)
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, 500_000)
         return pa.array([row for p in parts for row in text_features(p.column(0))], pa.list_(pa.float64()))
 
     known = labels.where("quality is not null").select(F.col("doc_id").alias("_id"), (F.col("quality").cast("int") == 1).alias("good"))
@@ -183,7 +183,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         weights, threshold = shared.value
-        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0)
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, 500_000)
         values = np.concatenate([text_features(p.column(0)) @ weights for p in parts] or [np.zeros(0)])
         return pa.array(1 / (1 + np.exp(-np.clip(values - threshold, -500, 500))))
 

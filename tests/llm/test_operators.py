@@ -102,6 +102,23 @@ def test_packed_pieces_are_whole_and_few(spark, texts, tokenizers_folder):
     assert again.where("_group = -5 and _number = -5 and _place = -5 and offset >= 0").count() == len(rows)
 
 
+def test_packing_can_leave_no_words_in_the_workers(spark, texts, tokenizers_folder):
+    content = tokenizer_file("word_bpe_49k.json", tokenizers_folder) + "\n"
+
+    def kept(batches):
+        from marketlens.llm import pieces
+
+        held = sum(key[0] == hash(content) for key in pieces._memos)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([held] * batch.num_rows)], ["held"])
+
+    workers = spark.range(64, numPartitions=16)
+    for remember in (False, True):
+        found = packing.token_pieces(table(spark, texts), content, 1, 256, remember=remember)
+        assert found.where("piece = 0").count() == len(texts)
+        assert (workers.mapInArrow(kept, "held long").agg(F.sum("held")).first()[0] > 0) == remember
+
+
 def test_bins_are_as_few_as_an_exhaustive_search_finds():
     pick = random.Random(2)
 
